@@ -4,7 +4,8 @@ Spark's own ``from_protobuf`` needs an extra package that is not always
 installed, so batches are decoded with the standard ``google.protobuf``
 runtime inside an Arrow-batched UDF.  The message classes are built once per
 Python worker from a descriptor passed as bytes; no wire format is parsed by
-hand.  Only clinical rows carry a payload into the UDF: callers pass null for
+hand.  The UDF carries all of its code, so executors need only
+``google.protobuf``, not this package.  Only clinical rows carry a payload into the UDF: callers pass null for
 every other row, which crosses to Python as an empty Arrow slot.
 
 The default schema is a small stand-in: a batch has field 1 ``samples``,
@@ -14,8 +15,6 @@ repeated ``Sample``; a sample has field 1 ``primaryId`` and field 2
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -57,41 +56,36 @@ def default_descriptor() -> bytes:
     return fdp.SerializeToString()
 
 
-@lru_cache(maxsize=4)
-def _batch_class(descriptor: bytes, message: str):
-    from google.protobuf import descriptor_pb2, descriptor_pool, message_factory
+def decode_clinical(payload: Column, descriptor: bytes | None = None, message: str = BATCH_MESSAGE) -> Column:
+    """``struct<ok, samples>`` for a protobuf batch column; null where ``payload`` is null."""
+    desc = descriptor or default_descriptor()
+    arrow_type = _ARROW_TYPE
+    cache = {}
 
-    pool = descriptor_pool.DescriptorPool()
-    pool.Add(descriptor_pb2.FileDescriptorProto.FromString(descriptor))
-    return message_factory.GetMessageClass(pool.FindMessageTypeByName(message))
+    def batch_class():
+        # Built once per Python worker from the descriptor bytes.
+        if "cls" not in cache:
+            from google.protobuf import descriptor_pb2, descriptor_pool, message_factory
 
+            pool = descriptor_pool.DescriptorPool()
+            pool.Add(descriptor_pb2.FileDescriptorProto.FromString(desc))
+            cache["cls"] = message_factory.GetMessageClass(pool.FindMessageTypeByName(message))
+        return cache["cls"]
 
-def decode_batches(payloads: list, descriptor: bytes, message: str) -> list:
-    """Decode each payload; ``None`` in gives ``None`` out, a bad encoding gives ok=False."""
-    cls = _batch_class(descriptor, message)
-    out = []
-    for p in payloads:
+    def decode_one(p):
         if p is None:
-            out.append(None)
-            continue
-        msg = cls()
+            return None
+        msg = batch_class()()
         try:
             msg.ParseFromString(p)
         except Exception:
-            out.append({"ok": False, "samples": None})
-            continue
-        out.append({"ok": True, "samples": [
-            {"primaryId": s.primaryId, "cmoSampleName": s.cmoSampleName} for s in msg.samples]})
-    return out
-
-
-def decode_clinical(payload: Column, descriptor: bytes | None = None, message: str = BATCH_MESSAGE) -> Column:
-    """``struct<ok, samples>`` for a protobuf batch column; null where ``payload`` is null."""
-    desc = descriptor or default_descriptor()
+            return {"ok": False, "samples": None}
+        return {"ok": True, "samples": [
+            {"primaryId": s.primaryId, "cmoSampleName": s.cmoSampleName} for s in msg.samples]}
 
     @F.arrow_udf(DECODED_TYPE)
     def _decode(col: pa.Array) -> pa.Array:
-        return pa.array(decode_batches(col.to_pylist(), desc, message), type=_ARROW_TYPE)
+        return pa.array([decode_one(p) for p in col.to_pylist()], type=arrow_type)
 
     # Marked nondeterministic so the optimizer evaluates it exactly once per row
     # instead of copying it into every filter that reads its result.

@@ -78,11 +78,12 @@ def suffix_kind(name: Column) -> Column:
             .when(name.endswith(SAMPLE_FILE_SUFFIX), F.lit("sample")))
 
 
-def bronze_raw(versions: DataFrame, datasource: str) -> DataFrame:
+def bronze_raw(versions: DataFrame, datasource: str, extra: tuple = ()) -> DataFrame:
     """Raw rows: lineage, landing path, ingest clock and whole text of each file version.
 
     ``fileMetadata`` keeps the file metadata struct; ``file_size`` and
-    ``file_modification_time`` are its two fields most queries need.
+    ``file_modification_time`` are its two fields most queries need.  ``extra``
+    columns of ``versions`` are carried along.
     """
     path, mtime = F.col("path"), F.col("modification_time")
     name = file_name(path)
@@ -103,6 +104,7 @@ def bronze_raw(versions: DataFrame, datasource: str) -> DataFrame:
             F.col("length").alias("file_block_length"),
             mtime.alias("file_modification_time"),
         ).alias("fileMetadata"),
+        *extra,
     )
 
 

@@ -39,11 +39,19 @@ def shared_dir(spark: SparkSession) -> str:
 
     Streaming checkpoints, object logs and other intermediate tables of the
     jobs live below it, so they survive the loss of any executor.  The setting
-    is read from the session and must be set by the deployment.
+    is read from the session and must be set by the deployment.  Only a
+    local-mode session (one machine, as in development and tests) without the
+    setting gets a fresh folder of its own.
     """
-    d = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    d = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not d:
-        raise RuntimeError("spark.checkpoint.dir is not set; the jobs need a shared folder for their state")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; the jobs need a shared folder for their state")
+        import tempfile
+        d = tempfile.mkdtemp(prefix="labcdc-")
+        sc.setCheckpointDir(d)
+        d = sc.getCheckpointDir() or d
     return d.rstrip("/")
 
 
