@@ -420,3 +420,94 @@ def roundtrip_reconcile(spark: SparkSession, d: str) -> DataFrame:
         F.col("object_key").endswith("_request.json") | F.col("object_key").endswith("_sample.json")
         | F.col("object_key").endswith("_clinical.json"))
     return O.reconcile(written, O.latest_stored(objs), REQUEST, SAMPLE)
+
+
+# ---------------------------------------------------------------- SQL statements of some results
+#
+# DuckDB SQL over the same tables (registered as views under their names)
+# that states what the jobs above return; the tests compare the two.
+
+REDELIVERY_DEDUP_SQL = """
+SELECT seq, any_value(subject) AS subject, any_value(payload) AS payload,
+       timezone('UTC', min(received_at)) AS first_received_at,
+       timezone('UTC', max(received_at)) AS last_received_at,
+       count(*) AS deliveries
+FROM messages GROUP BY seq
+"""
+
+ROUTE_BY_SUBJECT_SQL = """
+WITH m AS (SELECT seq, any_value(subject) AS subject FROM messages GROUP BY seq),
+     r AS (SELECT subject, arg_min(route, priority) AS route, arg_min(payload_format, priority) AS payload_format
+           FROM subject_routes GROUP BY subject)
+SELECT m.seq, m.subject, r.route, r.payload_format FROM m LEFT JOIN r ON m.subject = r.subject
+"""
+
+SKIP_UNROUTED_SQL = """
+SELECT seq, any_value(subject) AS subject, count(*) AS deliveries
+FROM messages WHERE subject NOT IN (SELECT subject FROM subject_routes)
+GROUP BY seq
+"""
+
+INGEST_TIME_SQL = """
+SELECT path, timezone('UTC', modification_time) AS modification_time,
+       strftime(timezone('UTC', modification_time) - INTERVAL 5 HOUR, '%Y-%m-%d %H:%M:%S') AS ingestTime
+FROM (SELECT DISTINCT path, modification_time FROM landing_files)
+"""
+
+INGEST_DATE_SQL = """
+SELECT path, timezone('UTC', modification_time) AS modification_time,
+       CAST(timezone('UTC', modification_time) - INTERVAL 5 HOUR AS DATE) AS ingestDate
+FROM (SELECT DISTINCT path, modification_time FROM landing_files)
+"""
+
+_VISIBLE_VERSIONS_SQL = """
+(SELECT path, modification_time, any_value(length) AS length, regexp_extract(path, '[^/]*$') AS name
+ FROM landing_files
+ WHERE octet_length(content) > 0
+   AND NOT starts_with(regexp_extract(path, '[^/]*$'), '_')
+   AND NOT starts_with(regexp_extract(path, '[^/]*$'), '.')
+ GROUP BY path, modification_time, content)
+"""
+
+FILE_LINEAGE_SQL = f"""
+SELECT path AS fullFilePath, name AS inputFileName, length AS file_size,
+       timezone('UTC', modification_time) AS file_modification_time
+FROM {_VISIBLE_VERSIONS_SQL}
+"""
+
+FILTER_BY_SUFFIX_SQL = f"""
+SELECT path, timezone('UTC', modification_time) AS modification_time, name AS inputFileName,
+       CASE WHEN ends_with(name, 'request.json') THEN 'request'
+            WHEN ends_with(name, 'sample.json') THEN 'sample' END AS kind
+FROM {_VISIBLE_VERSIONS_SQL}
+"""
+
+DELETE_OBJECTS_SQL = f"""
+WITH v AS (
+  SELECT DISTINCT split_part(substr(path, {len(LANDING_ROOT) + 2}), '/', 1) AS destination,
+         regexp_extract(path, '[^/]*$') AS object_key, modification_time AS t, 0 AS is_delete, content, length
+  FROM landing_files
+  WHERE starts_with(path, '{LANDING_ROOT}/') AND contains(substr(path, {len(LANDING_ROOT) + 2}), '/')),
+d AS (
+  SELECT destination, object_key, requested_at AS t, 1 AS is_delete, NULL::BLOB AS content, NULL::BIGINT AS length
+  FROM object_requests WHERE action = 'delete'),
+e AS (SELECT * FROM v UNION ALL SELECT * FROM d),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY destination, object_key
+                               ORDER BY t DESC, is_delete DESC, content DESC NULLS LAST) AS rn,
+         max(1 - is_delete) OVER (PARTITION BY destination, object_key) AS has_version
+  FROM e)
+SELECT destination, object_key, timezone('UTC', t) AS modification_time, length
+FROM ranked WHERE rn = 1 AND is_delete = 0 AND has_version = 1
+"""
+
+ORACLE_SQL = {
+    "redelivery_dedup": REDELIVERY_DEDUP_SQL,
+    "route_by_subject": ROUTE_BY_SUBJECT_SQL,
+    "skip_unrouted": SKIP_UNROUTED_SQL,
+    "ingest_time": INGEST_TIME_SQL,
+    "ingest_date": INGEST_DATE_SQL,
+    "file_lineage": FILE_LINEAGE_SQL,
+    "filter_by_suffix": FILTER_BY_SUFFIX_SQL,
+    "delete_objects": DELETE_OBJECTS_SQL,
+}
