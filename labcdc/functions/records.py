@@ -4,7 +4,11 @@ All expressions are generated from the record model in :mod:`labcdc.schemas`
 and evaluate inside the JVM: JSON is parsed once with ``from_json`` into a
 shape whose scalars are VARIANT, the JSON kind of every value is checked with
 ``schema_of_variant``, and the typed, normalized record is built with
-``struct``/``transform``/``coalesce``.  No Python runs per row.
+``named_struct``/``transform``/``coalesce``.  No Python runs per row.
+
+The expressions are generated as Spark SQL text (cached per schema) and
+handed to the JVM in one call, rather than assembled node by node from
+Python, which keeps planning time small even for the nested record model.
 
 Rules enforced (they match what the producing service accepts):
 
@@ -17,16 +21,22 @@ Rules enforced (they match what the producing service accepts):
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from labcdc.functions.uuids import canonical_uuid, is_valid_uuid
+from labcdc.functions.uuids import UUID_PATTERN
 from labcdc.schemas import ZERO_UUID, Field, parse_shape
 
 # JSON kinds, as reported by schema_of_variant, accepted for each scalar kind.
-_INTEGER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
-_STRING_KINDS = ("STRING", "VOID")
-_BOOLEAN_KINDS = ("BOOLEAN", "VOID")
+_INTEGER_KINDS = "'BIGINT', 'INT', 'SMALLINT', 'TINYINT'"
+_KINDS = {
+    "string": "'STRING', 'VOID'",
+    "uuid": "'STRING', 'VOID'",
+    "boolean": "'BOOLEAN', 'VOID'",
+    "double": f"'VOID', 'DOUBLE', 'FLOAT', {_INTEGER_KINDS}",
+}
 
 # Options that make from_json as strict as a standard JSON decoder.
 STRICT_JSON_OPTIONS = {
@@ -41,136 +51,163 @@ STRICT_JSON_OPTIONS = {
     "allowUnquotedControlChars": "false",
 }
 
+_EMPTY_STRINGS = "CAST(array() AS array<string>)"
 
-def _no_strings() -> Column:
-    return F.array().cast("array<string>")
 
+def sql_literal(s: str) -> str:
+    """``s`` as a Spark SQL string literal."""
+    return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
-def _each(fn, of):
-    """One-argument lambda for higher-order functions, closing over ``of``."""
-    return lambda e: fn(e, of)
 
+def _field(x: str, name: str) -> str:
+    return f"({x}).{name}"
 
-def _kind(v: Column) -> Column:
-    return F.schema_of_variant(v)
 
+def _var(depth: int) -> str:
+    return f"x{depth}"
 
-def _scalar_ok(v: Column, kind: str) -> Column:
-    k = _kind(v)
-    if kind in ("string", "uuid"):
-        ok = k.isin(*_STRING_KINDS)
-    elif kind == "boolean":
-        ok = k.isin(*_BOOLEAN_KINDS)
-    elif kind == "double":
-        ok = k.isin("VOID", "DOUBLE", "FLOAT", *_INTEGER_KINDS) | k.startswith("DECIMAL")
-    else:
-        raise ValueError(kind)
-    return v.isNull() | ok
+
+def _has_uuid(fields: tuple[Field, ...]) -> bool:
+    return any(f.kind == "uuid" or (f.of and _has_uuid(f.of)) for f in fields)
 
 
-def _all(conds: list[Column]) -> Column:
-    out = F.lit(True)
-    for c in conds:
-        out = out & c
-    return out
+def _and(conds: list[str]) -> str:
+    return " AND ".join(f"({c})" for c in conds) if conds else "true"
 
 
-def types_ok(c: Column, fields: tuple[Field, ...]) -> Column:
-    """True when every scalar under ``c`` (a parse-shape struct) has its declared JSON kind.
+@lru_cache(maxsize=None)
+def types_ok_sql(x: str, fields: tuple[Field, ...], depth: int = 0) -> str:
+    """SQL: every scalar under parse-shape struct ``x`` has its declared JSON kind.
 
     Container mismatches (a string where an object or array belongs) are caught
     by the parser itself and reported through the corrupt-record column.
     """
     conds = []
+    e = _var(depth)
     for f in fields:
-        v = c.getField(f.name)
-        if f.kind in ("string", "uuid", "boolean", "double"):
-            conds.append(_scalar_ok(v, f.kind))
+        v = _field(x, f.name)
+        if f.kind in _KINDS:
+            extra = f" OR schema_of_variant({v}) LIKE 'DECIMAL%'" if f.kind == "double" else ""
+            conds.append(f"{v} IS NULL OR schema_of_variant({v}) IN ({_KINDS[f.kind]}){extra}")
         elif f.kind == "longs":
-            conds.append(v.isNull() | F.forall(
-                v, lambda e: e.isNull() | _kind(e).isin("VOID", *_INTEGER_KINDS)))
+            conds.append(f"{v} IS NULL OR forall({v}, {e} -> {e} IS NULL OR "
+                         f"schema_of_variant({e}) IN ('VOID', {_INTEGER_KINDS}))")
         elif f.kind == "strings":
-            conds.append(v.isNull() | F.forall(v, lambda e: e.isNull() | _kind(e).isin(*_STRING_KINDS)))
+            conds.append(f"{v} IS NULL OR forall({v}, {e} -> {e} IS NULL OR "
+                         f"schema_of_variant({e}) IN ('STRING', 'VOID'))")
         elif f.kind in ("struct", "optional_struct"):
-            conds.append(v.isNull() | types_ok(v, f.of))
+            conds.append(f"{v} IS NULL OR ({types_ok_sql(v, f.of, depth)})")
         else:
-            conds.append(v.isNull() | F.forall(v, _each(lambda e, of: e.isNull() | types_ok(e, of), f.of)))
-    return _all(conds)
+            conds.append(f"{v} IS NULL OR forall({v}, {e} -> {e} IS NULL OR "
+                         f"({types_ok_sql(e, f.of, depth + 1)}))")
+    return _and(conds)
+
 
+def _string_of(v: str) -> str:
+    return f"try_variant_get({v}, '$', 'string')"
 
-def _as_string(v: Column) -> Column:
-    return F.try_variant_get(v, "$", "string")
 
+def uuid_valid_sql(s: str) -> str:
+    return f"coalesce({s} RLIKE {sql_literal(UUID_PATTERN)}, false)"
 
-def uuids_ok(c: Column, fields: tuple[Field, ...]) -> Column:
-    """True when every UUID field under ``c`` is null or a string in a valid form."""
+
+def canonical_uuid_sql(s: str) -> str:
+    hex32 = (f"regexp_replace(lower(regexp_replace({s}, {sql_literal('(?i)^urn:uuid:')}, '')), "
+             f"{sql_literal('[{}-]')}, '')")
+    return (f"CASE WHEN {uuid_valid_sql(s)} THEN regexp_replace({hex32}, "
+            f"{sql_literal('^(.{8})(.{4})(.{4})(.{4})(.{12})$')}, '$1-$2-$3-$4-$5') END")
+
+
+@lru_cache(maxsize=None)
+def uuids_ok_sql(x: str, fields: tuple[Field, ...], depth: int = 0) -> str:
+    """SQL: every UUID field under ``x`` is null or a string in a valid form."""
     conds = []
+    e = _var(depth)
     for f in fields:
-        v = c.getField(f.name)
+        v = _field(x, f.name)
         if f.kind == "uuid":
-            s = _as_string(v)
-            conds.append(s.isNull() | F.coalesce(is_valid_uuid(s), F.lit(False)))
+            conds.append(f"{_string_of(v)} IS NULL OR {uuid_valid_sql(_string_of(v))}")
         elif f.kind in ("struct", "optional_struct") and _has_uuid(f.of):
-            conds.append(v.isNull() | uuids_ok(v, f.of))
+            conds.append(f"{v} IS NULL OR ({uuids_ok_sql(v, f.of, depth)})")
         elif f.kind in ("structs", "optional_structs") and _has_uuid(f.of):
-            conds.append(v.isNull() | F.forall(v, _each(lambda e, of: e.isNull() | uuids_ok(e, of), f.of)))
-    return _all(conds)
-
-
-def _has_uuid(fields: tuple[Field, ...]) -> bool:
-    return any(f.kind == "uuid" or (f.of and _has_uuid(f.of)) for f in fields)
+            conds.append(f"{v} IS NULL OR forall({v}, {e} -> {e} IS NULL OR ({uuids_ok_sql(e, f.of, depth + 1)}))")
+    return _and(conds)
 
 
-def uuid_strings(c: Column, fields: tuple[Field, ...]) -> Column:
-    """Array of every UUID field value under ``c`` that is a JSON string, at any depth."""
+@lru_cache(maxsize=None)
+def uuid_strings_sql(x: str, fields: tuple[Field, ...], depth: int = 0) -> str:
+    """SQL: array of every UUID field value under ``x`` that is a JSON string, at any depth."""
     parts = []
+    e = _var(depth)
     for f in fields:
-        v = c.getField(f.name)
+        v = _field(x, f.name)
         if f.kind == "uuid":
-            parts.append(F.array(F.when(_kind(v) == "STRING", _as_string(v))))
+            parts.append(f"array(CASE WHEN schema_of_variant({v}) = 'STRING' THEN {_string_of(v)} END)")
         elif f.kind in ("struct", "optional_struct") and _has_uuid(f.of):
-            parts.append(F.coalesce(uuid_strings(v, f.of), _no_strings()))
+            parts.append(f"coalesce({uuid_strings_sql(v, f.of, depth)}, {_EMPTY_STRINGS})")
         elif f.kind in ("structs", "optional_structs") and _has_uuid(f.of):
-            parts.append(F.coalesce(F.flatten(F.transform(
-                v, _each(lambda e, of: F.coalesce(uuid_strings(e, of), _no_strings()), f.of))),
-                _no_strings()))
+            parts.append(f"coalesce(flatten(transform({v}, {e} -> "
+                         f"coalesce({uuid_strings_sql(e, f.of, depth + 1)}, {_EMPTY_STRINGS}))), {_EMPTY_STRINGS})")
     if not parts:
-        return _no_strings()
-    out = F.concat(*parts) if len(parts) > 1 else parts[0]
-    return F.filter(out, lambda s: s.isNotNull())
+        return _EMPTY_STRINGS
+    joined = f"concat({', '.join(parts)})" if len(parts) > 1 else parts[0]
+    return f"filter({joined}, s{depth} -> s{depth} IS NOT NULL)"
 
 
-def normalize(c: Column, fields: tuple[Field, ...]) -> Column:
-    """Typed record with every declared field in order and zero values for absent ones.
+@lru_cache(maxsize=None)
+def normalize_sql(x: str, fields: tuple[Field, ...], depth: int = 0) -> str:
+    """SQL: typed record with every declared field in order and zero values for absent ones.
 
-    ``c`` is a parse-shape struct and may be null, which yields the all-zero record.
+    ``x`` is a parse-shape struct and may be null, which yields the all-zero record.
     """
     out = []
+    e = _var(depth)
     for f in fields:
-        v = c.getField(f.name)
-        if f.kind == "string":
-            x = F.coalesce(_as_string(v), F.lit(""))
-        elif f.kind == "uuid":
-            s = _as_string(v)
-            x = F.when(s.isNull(), F.lit(ZERO_UUID)).otherwise(canonical_uuid(s))
-        elif f.kind == "boolean":
-            x = F.coalesce(F.try_variant_get(v, "$", "boolean"), F.lit(False))
-        elif f.kind == "double":
-            x = F.coalesce(F.try_variant_get(v, "$", "double"), F.lit(0.0))
-        elif f.kind == "longs":
-            x = F.transform(v, lambda e: F.coalesce(F.try_variant_get(e, "$", "bigint"), F.lit(0).cast("bigint")))
-        elif f.kind == "strings":
-            x = F.transform(v, lambda e: F.coalesce(_as_string(e), F.lit("")))
-        elif f.kind == "struct":
-            x = normalize(v, f.of)
-        elif f.kind == "optional_struct":
-            x = F.when(v.isNotNull(), normalize(v, f.of))
-        elif f.kind == "structs":
-            x = F.transform(v, _each(normalize, f.of))
+        v = _field(x, f.name)
+        k = f.kind
+        if k == "string":
+            s = f"coalesce({_string_of(v)}, '')"
+        elif k == "uuid":
+            s = f"CASE WHEN {_string_of(v)} IS NULL THEN '{ZERO_UUID}' ELSE {canonical_uuid_sql(_string_of(v))} END"
+        elif k == "boolean":
+            s = f"coalesce(try_variant_get({v}, '$', 'boolean'), false)"
+        elif k == "double":
+            s = f"coalesce(try_variant_get({v}, '$', 'double'), CAST(0 AS DOUBLE))"
+        elif k == "longs":
+            s = f"transform({v}, {e} -> coalesce(try_variant_get({e}, '$', 'bigint'), CAST(0 AS BIGINT)))"
+        elif k == "strings":
+            s = f"transform({v}, {e} -> coalesce({_string_of(e)}, ''))"
+        elif k == "struct":
+            s = normalize_sql(v, f.of, depth)
+        elif k == "optional_struct":
+            s = f"CASE WHEN {v} IS NOT NULL THEN {normalize_sql(v, f.of, depth)} END"
+        elif k == "structs":
+            s = f"transform({v}, {e} -> {normalize_sql(e, f.of, depth + 1)})"
         else:
-            x = F.transform(v, _each(lambda e, of: F.when(e.isNotNull(), normalize(e, of)), f.of))
-        out.append(x.alias(f.name))
-    return F.struct(*out)
+            s = f"transform({v}, {e} -> CASE WHEN {e} IS NOT NULL THEN {normalize_sql(e, f.of, depth + 1)} END)"
+        out.append(f"'{f.name}', {s}")
+    return f"named_struct({', '.join(out)})"
+
+
+def types_ok(x: str, fields: tuple[Field, ...]) -> Column:
+    return F.expr(types_ok_sql(x, fields))
+
+
+def uuids_ok(x: str, fields: tuple[Field, ...]) -> Column:
+    return F.expr(uuids_ok_sql(x, fields))
+
+
+def uuid_strings(x: str, fields: tuple[Field, ...]) -> Column:
+    return F.expr(uuid_strings_sql(x, fields))
+
+
+def normalize(x: str, fields: tuple[Field, ...]) -> Column:
+    """Normalized typed record of the parse-shape struct named by SQL expression ``x``."""
+    return F.expr(normalize_sql(x, fields))
+
+
+def _shape_ddl(fields: tuple[Field, ...]) -> str:
+    return "struct" + parse_shape(fields).simpleString()[len("struct"):]
 
 
 def parse_object(text: Column, fields: tuple[Field, ...]) -> Column:
@@ -180,7 +217,7 @@ def parse_object(text: Column, fields: tuple[Field, ...]) -> Column:
     value of a field, so a non-object at the top level is reported through
     ``_corrupt`` like any nested container mismatch.
     """
-    schema = "d struct" + parse_shape(fields).simpleString()[len("struct"):] + ", _corrupt string"
+    schema = f"d {_shape_ddl(fields)}, _corrupt string"
     return F.from_json(F.concat(F.lit('{"d":'), text, F.lit("}")), schema, STRICT_JSON_OPTIONS)
 
 
@@ -190,23 +227,21 @@ def parse_array(text: Column, fields: tuple[Field, ...]) -> Column:
     Wrapping the text stops the parser from accepting a lone object where the
     array belongs.
     """
-    schema = "d array<struct" + parse_shape(fields).simpleString()[len("struct"):] + ">, _corrupt string"
+    schema = f"d array<{_shape_ddl(fields)}>, _corrupt string"
     return F.from_json(F.concat(F.lit('{"d":'), text, F.lit("}")), schema, STRICT_JSON_OPTIONS)
 
 
-def object_ok(parsed: Column, fields: tuple[Field, ...]) -> Column:
-    """True when ``parsed`` (from :func:`parse_object`) is one object obeying the type rules."""
-    d = parsed.getField("d")
-    return F.coalesce(parsed.getField("_corrupt").isNull() & d.isNotNull() & types_ok(d, fields), F.lit(False))
+def object_ok_sql(parsed: str, fields: tuple[Field, ...]) -> str:
+    """SQL: ``parsed`` (from :func:`parse_object`) is one object obeying the type rules."""
+    d = f"({parsed}).d"
+    return f"coalesce(({parsed})._corrupt IS NULL AND {d} IS NOT NULL AND ({types_ok_sql(d, fields)}), false)"
 
 
-def array_ok(parsed: Column, fields: tuple[Field, ...]) -> Column:
-    """True when ``parsed`` (from :func:`parse_array`) is an array of objects obeying the type rules."""
-    d = parsed.getField("d")
-    return F.coalesce(
-        parsed.getField("_corrupt").isNull() & d.isNotNull()
-        & F.forall(d, lambda e: e.isNotNull() & types_ok(e, fields)),
-        F.lit(False))
+def array_ok_sql(parsed: str, fields: tuple[Field, ...]) -> str:
+    """SQL: ``parsed`` (from :func:`parse_array`) is an array of objects obeying the type rules."""
+    d = f"({parsed}).d"
+    return (f"coalesce(({parsed})._corrupt IS NULL AND {d} IS NOT NULL AND "
+            f"forall({d}, h -> h IS NOT NULL AND ({types_ok_sql('h', fields, 0)})), false)")
 
 
 def to_compact_json(record: Column) -> Column:

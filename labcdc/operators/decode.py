@@ -19,12 +19,14 @@ Checks, in order:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import lru_cache
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labcdc.functions.protobuf import decode_clinical
 from labcdc.functions.records import (
-    array_ok, normalize, object_ok, parse_array, parse_object, uuids_ok,
+    array_ok_sql, normalize_sql, object_ok_sql, parse_array, parse_object, uuids_ok_sql,
 )
 from labcdc.functions.text import unquote
 from labcdc.schemas import CLINICAL_ROUTES, REQUEST, SAMPLE
@@ -34,12 +36,8 @@ UPDATE_REQUEST = "update_request"
 UPDATE_SAMPLE = "update_sample"
 
 
-def _raw_string(v: Column) -> Column:
-    return F.coalesce(F.try_variant_get(v, "$", "string"), F.lit(""))
-
-
-def _last(arr: Column) -> Column:
-    return F.try_element_at(arr, F.lit(-1))
+def _raw_string(v: str) -> str:
+    return f"coalesce(try_variant_get({v}, '$', 'string'), '')"
 
 
 def parse_payloads(df: DataFrame, clinical_descriptor: bytes | None = None) -> DataFrame:
@@ -61,45 +59,46 @@ def parse_payloads(df: DataFrame, clinical_descriptor: bytes | None = None) -> D
     )
 
 
-def _reason(route: Column) -> Column:
-    text = F.col("text")
-    req, req_hist, smp_hist, clin = F.col("req"), F.col("req_hist"), F.col("smp_hist"), F.col("clin")
-    is_new, is_ureq, is_usmp = route == NEW_REQUEST, route == UPDATE_REQUEST, route == UPDATE_SAMPLE
-    is_clin = route.isin(*CLINICAL_ROUTES)
-    quoted = F.col("payload_format") == "quoted_json"
+_IS_NEW = f"route = '{NEW_REQUEST}'"
+_IS_UREQ = f"route = '{UPDATE_REQUEST}'"
+_IS_USMP = f"route = '{UPDATE_SAMPLE}'"
+_IS_CLIN = "route IN (" + ", ".join(f"'{r}'" for r in CLINICAL_ROUTES) + ")"
 
-    bad_json = (
-        (is_new & ~object_ok(req, REQUEST))
-        | (is_ureq & ~array_ok(req_hist, REQUEST))
-        | (is_usmp & ~array_ok(smp_hist, SAMPLE))
-    )
-    bad_uuid = (
-        (is_new & ~uuids_ok(req.getField("d"), REQUEST))
-        | (is_ureq & ~F.forall(req_hist.getField("d"), lambda e: uuids_ok(e, REQUEST)))
-        | (is_usmp & ~F.forall(smp_hist.getField("d"), lambda e: uuids_ok(e, SAMPLE)))
-    )
-    empty_history = (
-        (is_ureq & (F.size(req_hist.getField("d")) == 0))
-        | (is_usmp & (F.size(smp_hist.getField("d")) == 0))
-    )
-    d_new = req.getField("d")
+
+@lru_cache(maxsize=None)
+def reason_sql() -> str:
+    """SQL of the quarantine reason: the first check that fails, null when none does."""
+    bad_json = (f"({_IS_NEW} AND NOT {object_ok_sql('req', REQUEST)})"
+                f" OR ({_IS_UREQ} AND NOT {array_ok_sql('req_hist', REQUEST)})"
+                f" OR ({_IS_USMP} AND NOT {array_ok_sql('smp_hist', SAMPLE)})")
+    bad_uuid = (f"({_IS_NEW} AND NOT ({uuids_ok_sql('req.d', REQUEST)}))"
+                f" OR ({_IS_UREQ} AND NOT forall(req_hist.d, h -> {uuids_ok_sql('h', REQUEST)}))"
+                f" OR ({_IS_USMP} AND NOT forall(smp_hist.d, h -> {uuids_ok_sql('h', SAMPLE)}))")
+    empty_history = (f"({_IS_UREQ} AND size(req_hist.d) = 0) OR ({_IS_USMP} AND size(smp_hist.d) = 0)")
     empty_key = (
-        (is_new & ((_raw_string(d_new.getField("igoRequestId")) == "")
-                   | F.exists(d_new.getField("samples"),
-                              lambda s: _raw_string(s.getField("primaryId")) == "")))
-        | (is_ureq & (_raw_string(_last(req_hist.getField("d")).getField("igoRequestId")) == ""))
-        | (is_usmp & (_raw_string(_last(smp_hist.getField("d")).getField("primaryId")) == ""))
-        | (is_clin & F.exists(clin.getField("samples"), lambda s: s.getField("primaryId") == ""))
-    )
+        f"({_IS_NEW} AND ({_raw_string('req.d.igoRequestId')} = ''"
+        f" OR exists(req.d.samples, s -> {_raw_string('s.primaryId')} = '')))"
+        f" OR ({_IS_UREQ} AND {_raw_string('try_element_at(req_hist.d, -1).igoRequestId')} = '')"
+        f" OR ({_IS_USMP} AND {_raw_string('try_element_at(smp_hist.d, -1).primaryId')} = '')"
+        f" OR ({_IS_CLIN} AND exists(clin.samples, s -> s.primaryId = ''))")
     return (
-        F.when(route.isNull(), F.lit(None))
-        .when(quoted & text.isNull(), F.lit("bad_quoting"))
-        .when(bad_json, F.lit("bad_json"))
-        .when(is_clin & ~F.coalesce(clin.getField("ok"), F.lit(False)), F.lit("bad_protobuf"))
-        .when(bad_uuid, F.lit("bad_uuid"))
-        .when(empty_history, F.lit("empty_history"))
-        .when(empty_key, F.lit("empty_key"))
-    )
+        "CASE WHEN route IS NULL THEN NULL"
+        " WHEN payload_format = 'quoted_json' AND text IS NULL THEN 'bad_quoting'"
+        f" WHEN {bad_json} THEN 'bad_json'"
+        f" WHEN {_IS_CLIN} AND NOT coalesce(clin.ok, false) THEN 'bad_protobuf'"
+        f" WHEN {bad_uuid} THEN 'bad_uuid'"
+        f" WHEN {empty_history} THEN 'empty_history'"
+        f" WHEN {empty_key} THEN 'empty_key' END")
+
+
+@lru_cache(maxsize=None)
+def records_sql() -> tuple[str, str]:
+    """SQL of the normalized request and sample a valid message stores."""
+    ok = "route IS NOT NULL AND reason IS NULL"
+    request = (f"CASE WHEN {ok} AND {_IS_NEW} THEN {normalize_sql('req.d', REQUEST)}"
+               f" WHEN {ok} AND {_IS_UREQ} THEN {normalize_sql('try_element_at(req_hist.d, -1)', REQUEST)} END")
+    sample = f"CASE WHEN {ok} AND {_IS_USMP} THEN {normalize_sql('try_element_at(smp_hist.d, -1)', SAMPLE)} END"
+    return request, sample
 
 
 def decode_messages(df: DataFrame, clinical_descriptor: bytes | None = None) -> DataFrame:
@@ -118,7 +117,8 @@ def decode_messages(df: DataFrame, clinical_descriptor: bytes | None = None) ->
     """
     route = F.col("route")
     parsed = parse_payloads(df, clinical_descriptor)
-    checked = parsed.withColumn("reason", _reason(route))
+    checked = parsed.withColumn("reason", F.expr(reason_sql()))
+    request_sql, sample_sql = records_sql()
     ok = route.isNotNull() & F.col("reason").isNull()
     return checked.select(
         "*",
@@ -128,10 +128,7 @@ def decode_messages(df: DataFrame, clinical_descriptor: bytes | None = None) ->
         F.when((route == UPDATE_REQUEST) & F.col("req_hist.d").isNotNull(), F.size(F.col("req_hist.d")))
         .when((route == UPDATE_SAMPLE) & F.col("smp_hist.d").isNotNull(), F.size(F.col("smp_hist.d")))
         .alias("versions"),
-        F.when(ok & (route == NEW_REQUEST), normalize(F.col("req.d"), REQUEST))
-        .when(ok & (route == UPDATE_REQUEST), normalize(_last(F.col("req_hist.d")), REQUEST))
-        .alias("request_record"),
-        F.when(ok & (route == UPDATE_SAMPLE), normalize(_last(F.col("smp_hist.d")), SAMPLE))
-        .alias("sample_record"),
+        F.expr(request_sql).alias("request_record"),
+        F.expr(sample_sql).alias("sample_record"),
         F.when(ok & route.isin(*CLINICAL_ROUTES), F.col("clin.samples")).alias("clinical_samples"),
     )

@@ -89,7 +89,7 @@ def decode_request(spark: SparkSession, d: str) -> DataFrame:
     status = F.when(F.col("reason").isin("bad_json", "bad_uuid"), F.col("reason")).otherwise(F.lit("ok"))
     ok = status == "ok"
     from labcdc.functions.records import normalize
-    rec = normalize(F.col("req.d"), REQUEST)
+    rec = normalize("req.d", REQUEST)
     samples = F.col("req.d.samples")
     return dec.select(
         "seq", status.alias("status"),

@@ -199,8 +199,8 @@ def test_normalizing_twice_changes_nothing(spark, tables):
 
     recs = (Q.gateway_ingest(spark, tables).where(F.col("object_key").endswith("_sample.json"))
             .select(F.col("body").alias("record")))
-    again = recs.select("record", to_compact_json(normalize(parse_object(F.col("record"), SAMPLE).getField("d"),
-                                                            SAMPLE)).alias("again"))
+    again = (recs.withColumn("_p", parse_object(F.col("record"), SAMPLE))
+             .select("record", to_compact_json(normalize("_p.d", SAMPLE)).alias("again")))
     rows = again.collect()
     assert rows and all(r.record == r.again for r in rows)
 
