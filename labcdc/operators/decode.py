@@ -120,7 +120,7 @@ def decode_messages(df: DataFrame, clinical_descriptor: bytes | None = None) ->
     checked = parsed.withColumn("reason", F.expr(reason_sql()))
     request_sql, sample_sql = records_sql()
     ok = route.isNotNull() & F.col("reason").isNull()
-    return checked.select(
+    decoded = checked.select(
         "*",
         F.when(route.isNull(), F.lit("ignored"))
         .when(F.col("reason").isNotNull(), F.lit("quarantined"))
@@ -132,3 +132,15 @@ def decode_messages(df: DataFrame, clinical_descriptor: bytes | None = None) ->
         F.expr(sample_sql).alias("sample_record"),
         F.when(ok & route.isin(*CLINICAL_ROUTES), F.col("clin.samples")).alias("clinical_samples"),
     )
+    return evaluate_once(decoded)
+
+
+def evaluate_once(df: DataFrame) -> DataFrame:
+    """Pass every row through a one-element ``inline`` so each column is computed once.
+
+    Without it, a later filter such as ``status = 'ok'`` is pushed below the
+    decode projection with the decode expressions copied into the condition,
+    and every payload is parsed again for each reference.  Filters on
+    generator output stay above the generator.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
