@@ -4,7 +4,10 @@ Messages are read as a stream with the fixed envelope schema.  Each
 micro-batch is handled by :class:`GatewayBatch` inside ``foreachBatch``:
 
 1. collapse deliveries per ``seq`` and drop messages an earlier committed
-   batch already handled (a redelivery writes nothing);
+   batch already handled (a redelivery writes nothing).  Handled seqs are
+   kept in a compact index partitioned by seq range; sequence numbers rise
+   with publication, so a batch reads only the ranges its own seqs fall in,
+   and the cost of the check follows the batch, not the stream's history;
 2. decode once and persist the decoded batch;
 3. write the object log, the per-batch latest object changes, quarantine and
    audit, then the outbox, then the batch's commit marker.
@@ -35,25 +38,36 @@ OBJECT_CHANGES = "object_changes"
 QUARANTINE = "quarantine"
 AUDIT = "audit"
 OUTBOX = "outbox"
+SEEN = "_seen"
+SNAPSHOTS = "_object_snapshots"
 
-AUDIT_SEQ_SCHEMA = "seq bigint, batch_id long"
+# Width of one seq range of the handled-seq index, as a power of two.
+SEQ_RANGE_BITS = 40
 
 
 class GatewayBatch:
     """``foreachBatch`` handler writing all gateway tables below ``root``."""
 
-    def __init__(self, routes: DataFrame, root: str, clinical_descriptor: bytes | None = None):
+    def __init__(self, routes: DataFrame, root: str, clinical_descriptor: bytes | None = None,
+                 seq_range_bits: int = SEQ_RANGE_BITS):
         self.routes = routes
         self.root = root
         self.clinical_descriptor = clinical_descriptor
+        self.seq_range_bits = seq_range_bits
+
+    def _seq_range(self) -> F.Column:
+        return F.shiftright(F.col("seq"), self.seq_range_bits)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        msgs = distinct_messages(batch)
-        seen = read_committed(spark, self.root, AUDIT, before=batch_id)
+        msgs = distinct_messages(batch).withColumn("seq_range", self._seq_range()).persist()
+        # The seq ranges of one batch: a short list, bounded by the time the batch spans.
+        ranges = [r[0] for r in msgs.select("seq_range").distinct().collect()]
+        seen = read_committed(spark, self.root, SEEN, before=batch_id)
         if seen is not None:
-            msgs = msgs.join(seen.select("seq"), "seq", "left_anti")
-        decoded = decode_messages(assign_routes(msgs, self.routes), self.clinical_descriptor)
+            seen = seen.where(F.col("seq_range").isin(ranges)).select("seq")
+            msgs = msgs.join(seen, "seq", "left_anti")
+        decoded = decode_messages(assign_routes(msgs.drop("seq_range"), self.routes), self.clinical_descriptor)
         decoded = decoded.persist()
         try:
             writes = G.object_writes(decoded)
@@ -64,10 +78,13 @@ class GatewayBatch:
             write_batch(A.quarantine(decoded), self.root, QUARANTINE, batch_id)
             write_batch(A.audit(decoded).join(decoded.select("seq", "reason", "deliveries"), "seq"),
                         self.root, AUDIT, batch_id)
+            write_batch(decoded.select("seq", self._seq_range().alias("seq_range")), self.root, SEEN, batch_id,
+                        partition_by=["seq_range"])
             write_batch(A.outbox(decoded), self.root, OUTBOX, batch_id)
             mark_committed(spark, self.root, batch_id)
         finally:
             decoded.unpersist()
+            msgs.unpersist()
 
 
 def start(messages: DataFrame, routes: DataFrame, root: str, checkpoint: str,
@@ -87,16 +104,60 @@ def object_log(spark: SparkSession, root: str) -> DataFrame | None:
     return read_committed(spark, root, OBJECT_LOG)
 
 
-def current_objects(spark: SparkSession, root: str) -> DataFrame | None:
-    """Latest object per key, merged from the per-batch changes; equals the batch result for any split."""
-    ch = read_committed(spark, root, OBJECT_CHANGES)
-    if ch is None:
-        return None
-    return ch.groupBy("destination", "object_key").agg(
+def _merge_objects(changes: DataFrame) -> DataFrame:
+    return changes.groupBy("destination", "object_key").agg(
         F.max_by(F.struct("seq", "pos", "body", "route"), F.struct("seq", "pos")).alias("w"),
         F.sum("writes").alias("writes"),
     ).select("destination", "object_key", "w.seq", "w.pos", "writes", "w.body", "w.route")
 
 
+def current_objects(spark: SparkSession, root: str) -> DataFrame | None:
+    """Latest object per key: the newest snapshot merged with the change slices after it.
+
+    Equals the batch result for any split of the input, because the merge
+    (latest by ``(seq, pos)``, writes summed) is associative.
+    """
+    changes = read_committed(spark, root, OBJECT_CHANGES)
+    if changes is None:
+        return None
+    snap = _latest_snapshot(spark, root)
+    if snap is not None:
+        path, upto = snap
+        base = spark.read.parquet(path)
+        changes = changes.where(F.col("batch_id") > upto)
+        cols = ["destination", "object_key", "seq", "pos", "body", "route", "writes"]
+        return _merge_objects(base.select(*cols).unionByName(changes.select(*cols)))
+    return _merge_objects(changes)
+
+
+def _latest_snapshot(spark: SparkSession, root: str) -> tuple[str, int] | None:
+    marks = read_committed(spark, root, f"{SNAPSHOTS}_done")
+    if marks is None:
+        return None
+    row = marks.agg(F.max("upto").alias("upto")).collect()[0]
+    if row["upto"] is None:
+        return None
+    return f"{root}/{SNAPSHOTS}/upto={row['upto']}", int(row["upto"])
+
+
+def compact_objects(spark: SparkSession, root: str) -> int | None:
+    """Write the current objects as a snapshot covering every committed batch so far.
+
+    The snapshot goes to a new folder, never one being read, and is recorded
+    only after it is complete; later reads start from it instead of merging
+    every change slice.  Returns the last batch id it covers.
+    """
+    changes = read_committed(spark, root, OBJECT_CHANGES)
+    if changes is None:
+        return None
+    upto = changes.agg(F.max("batch_id")).collect()[0][0]
+    current = current_objects(spark, root)
+    current.write.mode("overwrite").parquet(f"{root}/{SNAPSHOTS}/upto={upto}")
+    marker = spark.createDataFrame([(int(upto),)], "upto long")
+    # Recorded under the id of a committed batch, so readers accept it as soon as it exists.
+    write_batch(marker, root, f"{SNAPSHOTS}_done", int(upto))
+    return int(upto)
+
+
 def table(spark: SparkSession, root: str, name: str) -> DataFrame | None:
     return read_committed(spark, root, name)

@@ -51,6 +51,9 @@ def test_gateway_stream_with_restarts_equals_batch(spark, data_dir, scratch):
     _same(GS.table(spark, root, GS.OUTBOX).select("seq", "text"), Q.notification_outbox(spark, d).select("seq", "text"))
     cur = ["destination", "object_key", "seq", "pos", "writes", "body"]
     _same(GS.current_objects(spark, root).select(*cur), Q.object_latest_state(spark, d).select(*cur))
+    # Compacting into a snapshot does not change the current objects.
+    assert GS.compact_objects(spark, root) is not None
+    _same(GS.current_objects(spark, root).select(*cur), Q.object_latest_state(spark, d).select(*cur))
 
 
 def test_replayed_batch_changes_nothing(spark, data_dir, scratch):
@@ -68,6 +71,9 @@ def test_replayed_batch_changes_nothing(spark, data_dir, scratch):
     assert sorted(before) == sorted(after)
     audit = read_committed(spark, handler.root, GS.AUDIT)
     assert audit.count() == audit.select("seq").distinct().count() == msgs.select("seq").distinct().count()
+    # Redelivering everything in a later batch writes nothing new.
+    handler(msgs, 2)
+    assert sorted(GS.object_log(spark, handler.root).collect()) == sorted(after)
 
 
 def test_landing_stream_equals_batch(spark, data_dir, scratch):
