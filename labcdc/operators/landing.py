@@ -187,14 +187,12 @@ def silver_samples(bronze: DataFrame) -> DataFrame:
 def unseen_versions(files: DataFrame, ledger: DataFrame) -> DataFrame:
     """File versions with no ledger entry of equal ``(path, modification_time, length)``.
 
-    Only the listing columns take part in the anti-join; content is attached
-    afterwards, so it is read only for versions that are new or overwritten.
-    Hidden names and empty files are included; content is not compared.
+    One anti-join against the ledger's listing columns (repeated ledger rows
+    change nothing), then the distinct versions; the dedupe reuses the
+    join's partitioning, so content crosses the network once.  Hidden names
+    and empty files are included; content is not compared with the ledger.
     """
     key = ["path", "modification_time", "length"]
-    seen = ledger.select(*key).dropDuplicates()
-    listing = files.select(*key).dropDuplicates()
-    new = listing.join(seen, key, "left_anti")
-    return (files.join(new, key, "left_semi")
-            .dropDuplicates(["path", "modification_time", "length", "content"])
+    new = files.join(ledger.select(*key), key, "left_anti")
+    return (new.dropDuplicates([*key, "content"])
             .select(*key, utf8_text(F.col("content")).alias("value")))

@@ -5,9 +5,10 @@ micro-batch is handled by :class:`GatewayBatch` inside ``foreachBatch``:
 
 1. collapse deliveries per ``seq`` and drop messages an earlier committed
    batch already handled (a redelivery writes nothing).  Handled seqs are
-   kept in a compact index partitioned by seq range; sequence numbers rise
-   with publication, so a batch reads only the ranges its own seqs fall in,
-   and the cost of the check follows the batch, not the stream's history;
+   kept in a compact index sorted by seq; sequence numbers rise with
+   publication, so a filter on the seq ranges of the batch lets the Parquet
+   reader skip every file and row group outside them, and the cost of the
+   check follows the batch, not the stream's history;
 2. decode once and persist the decoded batch;
 3. write the object log, the per-batch latest object changes, quarantine and
    audit, then the outbox, then the batch's commit marker.
@@ -78,8 +79,10 @@ class GatewayBatch:
             write_batch(A.quarantine(decoded), self.root, QUARANTINE, batch_id)
             write_batch(A.audit(decoded).join(decoded.select("seq", "reason", "deliveries"), "seq"),
                         self.root, AUDIT, batch_id)
-            write_batch(decoded.select("seq", self._seq_range().alias("seq_range")), self.root, SEEN, batch_id,
-                        partition_by=["seq_range"])
+            # Sorted by seq, so each file and row group covers one narrow seq interval
+            # and the range filter of later batches skips the rest by Parquet statistics.
+            write_batch(decoded.select("seq", self._seq_range().alias("seq_range")).orderBy("seq"),
+                        self.root, SEEN, batch_id)
             write_batch(A.outbox(decoded), self.root, OUTBOX, batch_id)
             mark_committed(spark, self.root, batch_id)
         finally:
