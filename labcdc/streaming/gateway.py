@@ -28,6 +28,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from labcdc.operators import audit as A
 from labcdc.operators.decode import decode_messages
+from labcdc.operators.entities import records_written
+from labcdc.operators.objects import export_paths, write_object_files
 from labcdc.operators.latest import latest_per_key
 from labcdc.operators.messages import distinct_messages
 from labcdc.operators.routing import assign_routes
@@ -39,6 +41,7 @@ OBJECT_CHANGES = "object_changes"
 QUARANTINE = "quarantine"
 AUDIT = "audit"
 OUTBOX = "outbox"
+DELIVERIES = "deliveries"
 SEEN = "_seen"
 SNAPSHOTS = "_object_snapshots"
 
@@ -50,17 +53,20 @@ class GatewayBatch:
     """``foreachBatch`` handler writing all gateway tables below ``root``."""
 
     def __init__(self, routes: DataFrame, root: str, clinical_descriptor: bytes | None = None,
-                 seq_range_bits: int = SEQ_RANGE_BITS):
+                 seq_range_bits: int = SEQ_RANGE_BITS, export_root: str | None = None):
         self.routes = routes
         self.root = root
         self.clinical_descriptor = clinical_descriptor
         self.seq_range_bits = seq_range_bits
+        self.export_root = export_root
 
     def _seq_range(self) -> F.Column:
         return F.shiftright(F.col("seq"), self.seq_range_bits)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        # Every delivery counts, including redeliveries of messages handled earlier.
+        write_batch(batch.groupBy("seq").agg(F.count(F.lit(1)).alias("deliveries")), self.root, DELIVERIES, batch_id)
         msgs = distinct_messages(batch).withColumn("seq_range", self._seq_range()).persist()
         # The seq ranges of one batch: a short list, bounded by the time the batch spans.
         ranges = [r[0] for r in msgs.select("seq_range").distinct().collect()]
@@ -77,7 +83,8 @@ class GatewayBatch:
                                        ["destination", "object_key"], ["seq", "pos"], count_as="writes"),
                         self.root, OBJECT_CHANGES, batch_id)
             write_batch(A.quarantine(decoded), self.root, QUARANTINE, batch_id)
-            write_batch(A.audit(decoded).join(decoded.select("seq", "reason", "deliveries"), "seq"),
+            written = F.when(F.col("status") == "ok", records_written(F.col("route"))).otherwise(F.lit(0))
+            write_batch(A.audit(decoded).join(decoded.select("seq", "reason", written.alias("records_written")), "seq"),
                         self.root, AUDIT, batch_id)
             # Sorted by seq, so each file and row group covers one narrow seq interval
             # and the range filter of later batches skips the rest by Parquet statistics.
@@ -85,6 +92,10 @@ class GatewayBatch:
                         self.root, SEEN, batch_id)
             write_batch(A.outbox(decoded), self.root, OUTBOX, batch_id)
             mark_committed(spark, self.root, batch_id)
+            if self.export_root:
+                # Files follow the commit: each object changed in this batch, replaced whole.
+                changed = read_committed(spark, self.root, OBJECT_CHANGES).where(F.col("batch_id") == batch_id)
+                write_object_files(export_paths(changed), self.export_root)
         finally:
             decoded.unpersist()
             msgs.unpersist()
@@ -92,9 +103,14 @@ class GatewayBatch:
 
 def start(messages: DataFrame, routes: DataFrame, root: str, checkpoint: str,
           available_now: bool = True, processing_time: str | None = None,
-          clinical_descriptor: bytes | None = None) -> StreamingQuery:
-    """Start the gateway over a streaming DataFrame of deliveries."""
-    writer = (messages.writeStream.foreachBatch(GatewayBatch(routes, root, clinical_descriptor))
+          clinical_descriptor: bytes | None = None, export_root: str | None = None) -> StreamingQuery:
+    """Start the gateway over a streaming DataFrame of deliveries.
+
+    With ``export_root``, every object a batch changes is also written as one
+    named JSON file below it, after the batch's tables commit.
+    """
+    handler = GatewayBatch(routes, root, clinical_descriptor, export_root=export_root)
+    writer = (messages.writeStream.foreachBatch(handler)
               .option("checkpointLocation", checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -164,3 +180,30 @@ def compact_objects(spark: SparkSession, root: str) -> int | None:
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame | None:
     return read_committed(spark, root, name)
+
+
+def outcome_totals(spark: SparkSession, root: str) -> DataFrame | None:
+    """Running totals per ``(route, status, reason)`` over every committed batch.
+
+    ``deliveries`` sums the per-batch delivery counts of each message,
+    redeliveries in later batches included, so the result equals the batch
+    job over the same input however it was split.
+    """
+    audit = read_committed(spark, root, AUDIT)
+    if audit is None:
+        return None
+    deliveries = (read_committed(spark, root, DELIVERIES).groupBy("seq")
+                  .agg(F.sum("deliveries").alias("deliveries")))
+    return (audit.join(deliveries, "seq", "left")
+            .groupBy("route", "status", "reason")
+            .agg(F.count(F.lit(1)).alias("messages"), F.sum("deliveries").cast("bigint").alias("deliveries"),
+                 F.sum("records_written").cast("bigint").alias("records_written")))
+
+
+def hourly_outcomes(spark: SparkSession, root: str) -> DataFrame | None:
+    """Messages per UTC hour of first delivery, route and status, over every committed batch."""
+    audit = read_committed(spark, root, AUDIT)
+    if audit is None:
+        return None
+    return (audit.groupBy(F.date_trunc("hour", F.col("received_at")).alias("hour"), "route", "status")
+            .agg(F.count(F.lit(1)).alias("messages")))

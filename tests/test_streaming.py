@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -38,7 +40,7 @@ def test_gateway_stream_with_restarts_equals_batch(spark, data_dir, scratch):
     for i, p in enumerate(parts):
         spark.read.schema(MESSAGE_SCHEMA).parquet(p).write.mode("append").parquet(source)
         stream = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", 1).parquet(source)
-        GS.start(stream, routes, root, f"{root}/_checkpoint").awaitTermination()
+        GS.start(stream, routes, root, f"{root}/_checkpoint", export_root=f"{scratch}/export").awaitTermination()
         if i == 1:
             # A second restart with no new input changes nothing.
             GS.start(spark.readStream.schema(MESSAGE_SCHEMA).parquet(source), routes, root,
@@ -51,6 +53,10 @@ def test_gateway_stream_with_restarts_equals_batch(spark, data_dir, scratch):
     _same(GS.table(spark, root, GS.OUTBOX).select("seq", "text"), Q.notification_outbox(spark, d).select("seq", "text"))
     cur = ["destination", "object_key", "seq", "pos", "writes", "body"]
     _same(GS.current_objects(spark, root).select(*cur), Q.object_latest_state(spark, d).select(*cur))
+    _same(GS.outcome_totals(spark, root), Q.outcome_totals(spark, d))
+    exported = {f"{dest}/{name}" for dest in ("igo", "clinical") for name in os.listdir(f"{scratch}/export/{dest}")}
+    assert exported == {r.file_path for r in Q.object_file_export(spark, d).collect()}
+    _same(GS.hourly_outcomes(spark, root), Q.hourly_outcomes(spark, d))
     # Compacting into a snapshot does not change the current objects.
     assert GS.compact_objects(spark, root) is not None
     _same(GS.current_objects(spark, root).select(*cur), Q.object_latest_state(spark, d).select(*cur))
@@ -71,9 +77,14 @@ def test_replayed_batch_changes_nothing(spark, data_dir, scratch):
     assert sorted(before) == sorted(after)
     audit = read_committed(spark, handler.root, GS.AUDIT)
     assert audit.count() == audit.select("seq").distinct().count() == msgs.select("seq").distinct().count()
-    # Redelivering everything in a later batch writes nothing new.
+    # Redelivering everything in a later batch writes nothing new, but its deliveries count.
     handler(msgs, 2)
     assert sorted(GS.object_log(spark, handler.root).collect()) == sorted(after)
+    totals = {(r.route, r.status, r.reason): r for r in GS.outcome_totals(spark, handler.root).collect()}
+    batch = {(r.route, r.status, r.reason): r for r in Q.outcome_totals(spark, d).collect()}
+    assert set(totals) == set(batch)
+    assert sum(r.deliveries for r in totals.values()) == 2 * sum(r.deliveries for r in batch.values())
+    assert all(totals[k].messages == batch[k].messages for k in batch)
 
 
 def test_landing_stream_equals_batch(spark, data_dir, scratch):
