@@ -324,6 +324,11 @@ def messages_to_silver_samples(spark: SparkSession, d: str) -> DataFrame:
     return G.silver_samples_from_bronze(G.bronze_samples_from_writes(_writes(spark, d)))
 
 
+def late_overwrites(spark: SparkSession, d: str) -> DataFrame:
+    """Sample rows of the latest-state table kept from a write older than the newest one published."""
+    return R.late_overwrites(G.bronze_samples_from_writes(_writes(spark, d)), ["IGO_REQUEST_ID", "IGO_PRIMARY_ID"])
+
+
 def messages_to_silver_requests(spark: SparkSession, d: str) -> DataFrame:
     """Request writes → raw request rows → latest per request ID."""
     return G.silver_requests_from_bronze(G.bronze_requests_from_writes(_writes(spark, d)))

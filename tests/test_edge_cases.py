@@ -69,6 +69,9 @@ MESSAGES = [
     message(25, "sample.update", quoted([sample("S-25", libraries=[{"runs": [{"flowCellLanes": [1.5]}]}])])),
     # 26: null element in a new request's samples becomes an all-zero sample, whose empty ID is rejected
     message(26, "request.new", quoted(request("RQ-26", [None]))),
+    # 28, 29: sample S-LATE: seq 29 is published later, but seq 28 arrives an hour later and wins the upsert
+    message(28, "sample.update", quoted([sample("S-LATE", "RQ-1", sampleName="old")]), minutes=70),
+    message(29, "sample.update", quoted([sample("S-LATE", "RQ-1", sampleName="new")]), minutes=5),
     # 27: braced and urn forms are valid
     message(27, "sample.update", quoted([sample("S-27", smileSampleId="{" + UUID + "}",
                                                 smilePatientId="URN:UUID:" + UUID.upper())])),
@@ -102,9 +105,9 @@ def test_quarantine_reasons(quarantine):
 
 
 def test_statuses_add_up(audit):
-    assert len(audit) == 26
+    assert len(audit) == 28
     assert audit[22].status == "ignored" and audit[22].route is None
-    assert sum(1 for r in audit.values() if r.status == "ok") == 15
+    assert sum(1 for r in audit.values() if r.status == "ok") == 17
 
 
 def test_text_survives(writes):
@@ -205,6 +208,13 @@ def test_normalizing_twice_changes_nothing(spark, tables):
     assert rows and all(r.record == r.again for r in rows)
 
 
+def test_late_overwrites(spark, tables):
+    silver = {r.IGO_PRIMARY_ID: r for r in Q.messages_to_silver_samples(spark, tables).collect()}
+    assert silver["S-LATE"].IGO_SAMPLE_NAME == "old"
+    late = Q.late_overwrites(spark, tables).collect()
+    assert [(r.IGO_PRIMARY_ID, r.kept_seq, r.newest_seq) for r in late] == [("S-LATE", 28, 29)]
+
+
 def test_canonical_uuid_is_idempotent(spark):
     forms = [UUID, UUID.upper(), UUID.replace("-", ""), "{" + UUID + "}", "urn:uuid:" + UUID, "URN:UUID:" + UUID,
              "", " " + UUID, UUID[:-1], "{" + UUID, UUID.replace("-", "", 1)]
