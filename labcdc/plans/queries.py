@@ -506,7 +506,22 @@ SELECT destination, object_key, timezone('UTC', t) AS modification_time, length
 FROM ranked WHERE rn = 1 AND is_delete = 0 AND has_version = 1
 """
 
+UNQUOTE_PAYLOAD_SQL = r"""
+WITH m AS (SELECT seq, any_value(subject) AS subject, any_value(payload) AS payload FROM messages GROUP BY seq),
+r AS (SELECT subject, arg_min(route, priority) AS route, arg_min(payload_format, priority) AS payload_format
+      FROM subject_routes GROUP BY subject),
+q AS (SELECT m.seq, r.route, TRY(decode(m.payload)) AS s FROM m JOIN r ON m.subject = r.subject
+      WHERE r.payload_format = 'quoted_json'),
+v AS (SELECT seq, route, s,
+             s IS NOT NULL AND regexp_full_match(s, '"(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*"', 's') AS ok
+      FROM q)
+SELECT seq, route, CASE WHEN ok THEN 'ok' ELSE 'bad_quoting' END AS status,
+       CASE WHEN ok THEN json_extract_string(s, '$') END AS text
+FROM v
+"""
+
 ORACLE_SQL = {
+    "unquote_payload": UNQUOTE_PAYLOAD_SQL,
     "redelivery_dedup": REDELIVERY_DEDUP_SQL,
     "route_by_subject": ROUTE_BY_SUBJECT_SQL,
     "skip_unrouted": SKIP_UNROUTED_SQL,
