@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labcdc.functions.clock import ingest_time
-from labcdc.operators import audit as A
 from labcdc.operators.decode import decode_messages
 from labcdc.operators.entities import writes_of
 from labcdc.operators.landing import BRONZE_REQUEST_COLUMNS, BRONZE_SAMPLE_COLUMNS, sample_identifiers
@@ -78,15 +77,3 @@ def silver_requests_from_bronze(bronze: DataFrame) -> DataFrame:
     """Latest request row per ``IGO_REQUEST_ID`` by ``(INGEST_TIME, seq, pos)``."""
     return latest_per_key(bronze, ["IGO_REQUEST_ID"], ["INGEST_TIME", "seq", "pos"]) \
         .select(*BRONZE_REQUEST_COLUMNS)
-
-
-def quarantine(decoded_df: DataFrame) -> DataFrame:
-    return A.quarantine(decoded_df)
-
-
-def audit(decoded_df: DataFrame) -> DataFrame:
-    return A.audit(decoded_df)
-
-
-def outbox(decoded_df: DataFrame) -> DataFrame:
-    return A.outbox(decoded_df)

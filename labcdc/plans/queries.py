@@ -79,10 +79,6 @@ def unquote_payload(spark: SparkSession, d: str) -> DataFrame:
                     text.alias("text"))
 
 
-def _decode_status(reason_col: str = "reason") -> F.Column:
-    return F.coalesce(F.col(reason_col), F.lit("ok"))
-
-
 def decode_request(spark: SparkSession, d: str) -> DataFrame:
     """New-request payloads decoded into typed requests with their samples."""
     dec = _decoded(spark, d).where((F.col("route") == NEW_REQUEST) & F.col("text").isNotNull())

@@ -20,23 +20,11 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(tables_dir, name))
-
-
 def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Broker deliveries: ``seq, received_at, subject, payload``."""
     return spark.read.schema(MESSAGE_SCHEMA).parquet(table_path(tables_dir, "messages"))
 
 
-def messages_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Broker deliveries as a stream of Parquet files with the envelope schema."""
-    reader = spark.readStream.schema(MESSAGE_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
-
-
 def subject_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(ROUTE_SCHEMA).parquet(table_path(tables_dir, "subject_routes"))
 

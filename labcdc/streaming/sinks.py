@@ -9,8 +9,6 @@ batches whose marker exists, i.e. batches whose writes all finished.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -60,12 +58,3 @@ def read_committed(spark: SparkSession, root: str, name: str, schema: T.StructTy
         df = df.where(F.col("batch_id") < before)
         done = done.where(F.col("batch_id") < before)
     return df.join(done, "batch_id", "left_semi")
-
-
-def local_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def ensure_dir(path: str) -> None:
-    if "://" not in path:
-        os.makedirs(local_path(path), exist_ok=True)
