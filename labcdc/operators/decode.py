@@ -108,7 +108,7 @@ def decode_messages(df: DataFrame, clinical_descriptor: bytes | None = None) ->
 
     * ``reason``: first failed check, or null;
     * ``status``: ``ignored`` (no route), ``quarantined`` or ``ok``;
-    * ``versions``: history length for update routes;
+    * ``versions``: history length for update routes (null unless the content is a JSON array);
     * ``request_record``: the normalized request to store (new requests, and
       the last version of request updates), only when ok;
     * ``sample_record``: the last version of a sample update, only when ok;
@@ -125,9 +125,8 @@ def decode_messages(df: DataFrame, clinical_descriptor: bytes | None = None) ->
         F.when(route.isNull(), F.lit("ignored"))
         .when(F.col("reason").isNotNull(), F.lit("quarantined"))
         .otherwise(F.lit("ok")).alias("status"),
-        F.when((route == UPDATE_REQUEST) & F.col("req_hist.d").isNotNull(), F.size(F.col("req_hist.d")))
-        .when((route == UPDATE_SAMPLE) & F.col("smp_hist.d").isNotNull(), F.size(F.col("smp_hist.d")))
-        .alias("versions"),
+        # Length of the history array, also when a version fails the type rules.
+        F.when(route.isin(UPDATE_REQUEST, UPDATE_SAMPLE), F.json_array_length(F.col("text"))).alias("versions"),
         F.expr(request_sql).alias("request_record"),
         F.expr(sample_sql).alias("sample_record"),
         F.when(ok & route.isin(*CLINICAL_ROUTES), F.col("clin.samples")).alias("clinical_samples"),

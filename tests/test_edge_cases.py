@@ -231,6 +231,10 @@ def test_decode_views(spark, tables):
     req = {r.seq: r for r in Q.decode_request(spark, tables).collect()}
     assert set(req) == {3, 9, 16, 26}
     assert req[9].sample_count is None and req[3].sample_count == 0 and req[26].status == "ok"
+    rhist = {r.seq: r for r in Q.decode_request_history(spark, tables).collect()}
+    assert (rhist[4].status, rhist[4].versions, rhist[4].last_request_id) == ("bad_json", 2, None)
+    assert (rhist[10].status, rhist[10].versions) == ("empty_history", 0)
+    assert (rhist[12].status, rhist[12].versions, rhist[12].first_request_id) == ("ok", 1, "RQ-12")
     hist = {r.seq: r for r in Q.decode_sample_history(spark, tables).collect()}
     assert hist[5].status == "bad_json" and hist[8].status == "bad_uuid" and hist[11].last_request_id is None
     clin = {r.seq: r for r in Q.decode_clinical_batch(spark, tables).collect()}
