@@ -49,8 +49,11 @@ def quarantine(decoded: DataFrame) -> DataFrame:
             .select("seq", F.col("first_received_at").alias("received_at"), "subject", "reason", "payload"))
 
 
-def audit(decoded: DataFrame) -> DataFrame:
-    """One row per message: route, outcome, stored entity ID, samples written, clinical names."""
+def audit(decoded: DataFrame, extra: tuple = ()) -> DataFrame:
+    """One row per message: route, outcome, stored entity ID, samples written, clinical names.
+
+    ``extra`` columns of ``decoded`` are appended.
+    """
     route = F.col("route")
     ok = F.col("status") == "ok"
     return decoded.select(
@@ -61,6 +64,7 @@ def audit(decoded: DataFrame) -> DataFrame:
         F.when(ok, stored_entity_id(route)).alias("entity_id"),
         F.when(ok, samples_written(route)).cast("int").alias("samples_written"),
         F.when(ok & route.isin(*CLINICAL_ROUTES), clinical_names(F.col("clinical_samples"))).alias("sample_names"),
+        *extra,
     )
 
 

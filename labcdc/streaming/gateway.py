@@ -76,15 +76,16 @@ class GatewayBatch:
             msgs = msgs.join(seen, "seq", "left_anti")
         decoded = decode_messages(assign_routes(msgs.drop("seq_range"), self.routes), self.clinical_descriptor)
         decoded = decoded.persist()
+        writes = None
         try:
-            writes = G.object_writes(decoded)
+            writes = G.object_writes(decoded).persist()
             write_batch(G.object_log_rows(writes), self.root, OBJECT_LOG, batch_id)
             write_batch(latest_per_key(writes.select("destination", "object_key", "seq", "pos", "body", "route"),
                                        ["destination", "object_key"], ["seq", "pos"], count_as="writes"),
                         self.root, OBJECT_CHANGES, batch_id)
             write_batch(A.quarantine(decoded), self.root, QUARANTINE, batch_id)
             written = F.when(F.col("status") == "ok", records_written(F.col("route"))).otherwise(F.lit(0))
-            write_batch(A.audit(decoded).join(decoded.select("seq", "reason", written.alias("records_written")), "seq"),
+            write_batch(A.audit(decoded, extra=(F.col("reason"), written.alias("records_written"))),
                         self.root, AUDIT, batch_id)
             # Sorted by seq, so each file and row group covers one narrow seq interval
             # and the range filter of later batches skips the rest by Parquet statistics.
@@ -99,6 +100,8 @@ class GatewayBatch:
         finally:
             decoded.unpersist()
             msgs.unpersist()
+            if writes is not None:
+                writes.unpersist()
 
 
 def start(messages: DataFrame, routes: DataFrame, root: str, checkpoint: str,
