@@ -162,3 +162,41 @@ def run_all(spark: SparkSession, versions: DataFrame, layout: LandingLayout, lan
         q.awaitTermination()
     for q in (start_silver_requests(spark, layout), start_silver_samples(spark, layout)):
         q.awaitTermination()
+
+
+LEDGER = "ingest_ledger"
+RESCANNED_RAW = "bronze_raw_rescanned"
+
+
+def rescan(spark: SparkSession, files: DataFrame, ledger: DataFrame | None, layout: LandingLayout,
+           landing_root: str, run_id: int) -> DataFrame:
+    """Ingest every listed file version the ledger does not hold, then record it in the ledger.
+
+    ``files`` is a listing of the landing folder with content (for a real
+    folder, ``spark.read.format("binaryFile")`` with ``modificationTime``
+    renamed); ``ledger`` holds versions recorded by earlier runs outside this
+    layout, if any.  This catches files overwritten in place, which a
+    streaming file source would skip.  Raw rows are written first, then the
+    ledger entries, each into this run's own slice (replaced if the run is
+    repeated), and a run marker last, so a failed run is simply run again and
+    a second run finds nothing new.  Returns the new raw rows.
+    """
+    from labcdc.operators.landing import unseen_versions
+
+    key = ["path", "modification_time", "length"]
+    seen = read_committed(spark, layout.path("rescan"), LEDGER, before=run_id)
+    known = ledger.select(*key) if ledger is not None else None
+    if seen is not None:
+        mine = seen.select(*key)
+        known = mine if known is None else known.unionByName(mine)
+    new = files if known is None else files.join(known, key, "left_anti")
+    new = new.persist()
+    try:
+        raw = raw_rows(new, landing_root)
+        write_batch(raw, layout.path("rescan"), RESCANNED_RAW, run_id)
+        entries = new.select(*key).dropDuplicates().withColumn("ingested_at", F.current_timestamp())
+        write_batch(entries, layout.path("rescan"), LEDGER, run_id)
+        mark_committed(spark, layout.path("rescan"), run_id)
+    finally:
+        new.unpersist()
+    return read_committed(spark, layout.path("rescan"), RESCANNED_RAW).where(F.col("batch_id") == run_id)

@@ -113,3 +113,18 @@ def test_message_stream_source_filter(spark, data_dir):
     assert "request.new.retry" in subjects or "request.new" in subjects
     n = tables.messages(spark, d).where(F.col("subject").startswith("request.")).count()
     assert got.count() == n
+
+
+def test_rescan_ingests_new_versions_once(spark, data_dir, scratch):
+    d = f"{data_dir}/sf0.01"
+    layout = LS.LandingLayout(f"{scratch}/tables")
+    files, ledger = tables.landing_files(spark, d), tables.ingest_ledger(spark, d)
+    first = LS.rescan(spark, files, ledger, layout, Q.LANDING_ROOT, 0)
+    unseen = Q.landing_overwrite_rescan(spark, d)
+    visible = unseen.where(F.col("path").startswith(Q.LANDING_ROOT + "/")
+                           & ~F.substring_index("path", "/", -1).rlike("^[_.]") & (F.length("value") > 0))
+    assert first.count() == visible.count()
+    # A second run over the same listing finds nothing new; repeating run 0 changes nothing.
+    assert LS.rescan(spark, files, ledger, layout, Q.LANDING_ROOT, 1).count() == 0
+    again = LS.rescan(spark, files, ledger, layout, Q.LANDING_ROOT, 0)
+    assert again.count() == first.count()
