@@ -123,8 +123,9 @@ def test_rescan_ingests_new_versions_once(spark, data_dir, scratch):
     unseen = Q.landing_overwrite_rescan(spark, d)
     visible = unseen.where(F.col("path").startswith(Q.LANDING_ROOT + "/")
                            & ~F.substring_index("path", "/", -1).rlike("^[_.]") & (F.length("value") > 0))
-    assert first.count() == visible.count()
+    n_first = first.count()
+    assert n_first == visible.count()
     # A second run over the same listing finds nothing new; repeating run 0 changes nothing.
     assert LS.rescan(spark, files, ledger, layout, Q.LANDING_ROOT, 1).count() == 0
     again = LS.rescan(spark, files, ledger, layout, Q.LANDING_ROOT, 0)
-    assert again.count() == first.count()
+    assert again.count() == n_first
