@@ -13,7 +13,7 @@ import re
 from datetime import timedelta
 
 from labcdc.functions.protobuf import default_descriptor
-from labcdc.schemas import REQUEST, SAMPLE, ZERO_UUID
+from labcdc.schemas import REQUEST, SAMPLE, ZERO_UUID, Field
 
 _HEX = "[0-9a-fA-F]"
 _HYPH = f"{_HEX}{{8}}-{_HEX}{{4}}-{_HEX}{{4}}-{_HEX}{{4}}-{_HEX}{{12}}"
@@ -23,6 +23,8 @@ _LITERAL = re.compile(r'"(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*"',
 ROUTES = {"request.new": "new_request", "request.update": "update_request", "sample.update": "update_sample",
           "clinical.release": "release_clinical", "clinical.update": "update_clinical"}
 CLINICAL = ("release_clinical", "update_clinical")
+# Clinical objects as stored: two strings.
+CLINICAL_FIELDS = (Field("primaryId", "string"), Field("cmoSampleName", "string"))
 
 
 class Bad(Exception):
@@ -215,3 +217,4 @@ def run(rows):
 
 def ingest_time(ts) -> str:
     return (ts - timedelta(hours=5)).strftime("%Y-%m-%d %H:%M:%S")
+

@@ -75,3 +75,49 @@ def test_silver_from_messages(spark, data_dir, case):
         order, rec = best[(r.IGO_REQUEST_ID, r.IGO_PRIMARY_ID)]
         assert json.loads(r.SAMPLE_JSON) == rec
         assert r.INGEST_TIME == order[0]
+
+
+def _decode_stored(content: bytes, key: str):
+    """The model's reading of a stored object: its normalized record, or None when it does not decode."""
+    try:
+        doc = model.loads(content.decode("utf-8", errors="replace"))
+    except (ValueError, model.Bad):
+        return None
+    if key.endswith("_clinical.json"):
+        fields = model.CLINICAL_FIELDS
+    else:
+        fields = model.REQUEST if key.endswith("_request.json") else model.SAMPLE
+    if not model.check(doc, fields) or not model.uuids_valid(doc, fields):
+        return None
+    return model.normalize(doc, fields)
+
+
+def test_reconcile(spark, data_dir, case):
+    name, writes, _ = case
+    written = {}
+    for (seq, pos), (dest, key, rec, _) in writes.items():
+        if (dest, key) not in written or (seq, pos) > written[(dest, key)][0]:
+            written[(dest, key)] = ((seq, pos), rec)
+    root = "/mnt/landing/gateway/"
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    stored = {}
+    for path, t, content in con.execute(
+            f"select path, modification_time::timestamp, content from '{data_dir}/{name}/landing_files.parquet'").fetchall():
+        rel = path[len(root):] if path.startswith(root) else ""
+        key = path.rsplit("/", 1)[-1]
+        if "/" not in rel or not key.endswith(("_request.json", "_sample.json", "_clinical.json")):
+            continue
+        k = (rel.split("/", 1)[0], key)
+        if k not in stored or (t, bytes(content)) > stored[k]:
+            stored[k] = (t, bytes(content))
+    expected = {}
+    for k in set(written) | set(stored):
+        if k not in stored:
+            expected[k] = "missing"
+        elif k not in written:
+            expected[k] = "extra"
+        else:
+            expected[k] = "match" if _decode_stored(stored[k][1], k[1]) == written[k][1] else "differs"
+    got = {(r.destination, r.object_key): r.status for r in Q.roundtrip_reconcile(spark, f"{data_dir}/{name}").collect()}
+    assert got == expected
