@@ -121,3 +121,37 @@ def test_reconcile(spark, data_dir, case):
             expected[k] = "match" if _decode_stored(stored[k][1], k[1]) == written[k][1] else "differs"
     got = {(r.destination, r.object_key): r.status for r in Q.roundtrip_reconcile(spark, f"{data_dir}/{name}").collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("job,suffix,id_field", [("get_requests", "_request.json", "igoRequestId"),
+                                                 ("get_samples", "_sample.json", "primaryId")])
+def test_gets_decode_like_the_model(spark, data_dir, case, job, suffix, id_field):
+    name = case[0]
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    root = "/mnt/landing/gateway/"
+    versions = {}
+    for path, t, content in con.execute(
+            f"select path, modification_time::timestamp, content from '{data_dir}/{name}/landing_files.parquet'").fetchall():
+        rel = path[len(root):] if path.startswith(root) else ""
+        if "/" in rel:
+            versions.setdefault((rel.split("/", 1)[0], path.rsplit("/", 1)[-1]), set()).add((t, bytes(content)))
+    reqs = con.execute(f"select request_id, action, destination, object_key, requested_at::timestamp "
+                       f"from '{data_dir}/{name}/object_requests.parquet'").fetchall()
+    deletes = {}
+    for _, action, dest, key, at in reqs:
+        if action == "delete":
+            deletes.setdefault((dest, key), []).append(at)
+    got = {r.request_id: r for r in getattr(Q, job)(spark, f"{data_dir}/{name}").collect()}
+    for rid, action, dest, key, at in reqs:
+        if action != "get" or not key.lower().endswith(suffix):
+            continue
+        seen = max((v for v in versions.get((dest, key), ()) if v[0] <= at), default=None)
+        if seen and any(seen[0] < d <= at for d in deletes.get((dest, key), ())):
+            seen = None
+        rec = None if seen is None else _decode_stored(seen[1], suffix)
+        status = "missing" if seen is None else ("ok" if rec is not None else "bad_json")
+        assert got[rid].status == status, rid
+        if rec is not None:
+            assert json.loads(got[rid].record) == rec
+            assert getattr(got[rid], "igo_request_id" if id_field == "igoRequestId" else "primary_id") == rec[id_field]
