@@ -218,3 +218,62 @@ def run(rows):
 def ingest_time(ts) -> str:
     return (ts - timedelta(hours=5)).strftime("%Y-%m-%d %H:%M:%S")
 
+
+
+def messages(rows) -> dict:
+    """Per message: route, status, reason, parsed content and stored records, from delivery rows."""
+    first, count = {}, {}
+    for seq, ts, subject, payload in rows:
+        count[seq] = count.get(seq, 0) + 1
+        if seq not in first or ts < first[seq][0]:
+            first[seq] = (ts, subject, bytes(payload))
+    out = {}
+    for seq, (ts, subject, payload) in first.items():
+        route, reason, writes, entity, written, names = process(subject, payload)
+        info = {"seq": seq, "t": ts, "subject": subject, "route": route, "reason": reason,
+                "status": "ignored" if route is None else ("quarantined" if reason else "ok"),
+                "writes": writes, "deliveries": count[seq], "text": None, "doc": None, "batch": None}
+        if route in CLINICAL:
+            info["batch"] = decode_clinical(payload)
+        elif route is not None:
+            info["text"] = unquote(payload)
+            if info["text"] is not None:
+                try:
+                    info["doc"] = loads(info["text"])
+                except (ValueError, Bad):
+                    info["doc"] = None
+        out[seq] = info
+    return out
+
+
+def undeclared(obj, fields, prefix=""):
+    """Dotted paths of undeclared keys in ``obj`` at its schema position."""
+    if not isinstance(obj, dict):
+        return []
+    names = {f.name for f in fields}
+    found = [prefix + k for k in obj if k not in names]
+    for f in fields:
+        v = obj.get(f.name)
+        if f.kind in ("struct", "optional_struct"):
+            found += undeclared(v, f.of, f"{prefix}{f.name}.")
+        elif f.kind in ("structs", "optional_structs") and isinstance(v, list):
+            for e in v:
+                found += undeclared(e, f.of, f"{prefix}{f.name}[].")
+    return found
+
+
+def uuid_strings(obj, fields):
+    """String values of UUID fields at any depth."""
+    if not isinstance(obj, dict):
+        return []
+    found = []
+    for f in fields:
+        v = obj.get(f.name)
+        if f.kind == "uuid" and isinstance(v, str):
+            found.append(v)
+        elif f.kind in ("struct", "optional_struct"):
+            found += uuid_strings(v, f.of)
+        elif f.kind in ("structs", "optional_structs") and isinstance(v, list):
+            for e in v:
+                found += uuid_strings(e, f.of)
+    return found
