@@ -31,7 +31,7 @@ from labcdc.operators.decode import decode_messages
 from labcdc.operators.entities import records_written
 from labcdc.operators.objects import export_paths, write_object_files
 from labcdc.operators.latest import latest_per_key
-from labcdc.operators.messages import distinct_messages
+from labcdc.operators.messages import distinct_messages, subject_filter
 from labcdc.operators.routing import assign_routes
 from labcdc.plans import gateway as G
 from labcdc.streaming.sinks import mark_committed, read_committed, write_batch
@@ -106,12 +106,18 @@ class GatewayBatch:
 
 def start(messages: DataFrame, routes: DataFrame, root: str, checkpoint: str,
           available_now: bool = True, processing_time: str | None = None,
-          clinical_descriptor: bytes | None = None, export_root: str | None = None) -> StreamingQuery:
+          clinical_descriptor: bytes | None = None, export_root: str | None = None,
+          subjects: str | None = None) -> StreamingQuery:
     """Start the gateway over a streaming DataFrame of deliveries.
 
-    With ``export_root``, every object a batch changes is also written as one
+    ``subjects`` is an optional broker subject filter (``*`` one token, a
+    final ``>`` the rest), applied before anything is decoded; subjects it
+    lets through but no route selects are audited as ignored.  With
+    ``export_root``, every object a batch changes is also written as one
     named JSON file below it, after the batch's tables commit.
     """
+    if subjects:
+        messages = messages.where(subject_filter(F.col("subject"), subjects))
     handler = GatewayBatch(routes, root, clinical_descriptor, export_root=export_root)
     writer = (messages.writeStream.foreachBatch(handler)
               .option("checkpointLocation", checkpoint))

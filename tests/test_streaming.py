@@ -129,3 +129,16 @@ def test_rescan_ingests_new_versions_once(spark, data_dir, scratch):
     assert LS.rescan(spark, files, ledger, layout, Q.LANDING_ROOT, 1).count() == 0
     again = LS.rescan(spark, files, ledger, layout, Q.LANDING_ROOT, 0)
     assert again.count() == n_first
+
+
+def test_gateway_stream_subject_filter(spark, data_dir, scratch):
+    d = f"{data_dir}/sf0.01"
+    root = f"{scratch}/out"
+    GS.start(S.message_stream(spark, d), tables.subject_routes(spark, d), root, f"{root}/_checkpoint",
+             subjects="request.>").awaitTermination()
+    audit = GS.table(spark, root, GS.AUDIT)
+    routes = {r.route for r in audit.select("route").distinct().collect()}
+    assert routes <= {"new_request", "update_request", None}
+    expected = Q.message_audit(spark, d).join(
+        Q.route_by_subject(spark, d).where(F.col("subject").startswith("request.")).select("seq"), "seq")
+    _same(audit.select(*expected.columns), expected)
