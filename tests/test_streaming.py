@@ -142,3 +142,18 @@ def test_gateway_stream_subject_filter(spark, data_dir, scratch):
     expected = Q.message_audit(spark, d).join(
         Q.route_by_subject(spark, d).where(F.col("subject").startswith("request.")).select("seq"), "seq")
     _same(audit.select(*expected.columns), expected)
+
+
+def test_landing_versions_ingested_once(spark, data_dir, scratch):
+    d = f"{data_dir}/sf0.01"
+    source = f"{scratch}/listing"
+    layout = LS.LandingLayout(f"{scratch}/tables")
+    listing = tables.landing_files(spark, d)
+    listing.write.parquet(source)
+    LS.start_raw(spark.readStream.schema(LANDING_FILE_SCHEMA).parquet(source), layout, Q.LANDING_ROOT).awaitTermination()
+    n = spark.read.parquet(layout.path("bronze_raw")).count()
+    assert n == Q.bronze_raw(spark, d).count()
+    # The folder is listed again: the same versions arrive in a new listing file and are not ingested twice.
+    listing.write.mode("append").parquet(source)
+    LS.start_raw(spark.readStream.schema(LANDING_FILE_SCHEMA).parquet(source), layout, Q.LANDING_ROOT).awaitTermination()
+    assert spark.read.parquet(layout.path("bronze_raw")).count() == n
