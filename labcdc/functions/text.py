@@ -11,10 +11,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One valid JSON escape sequence: \" \\ \/ \b \f \n \r \t or \uXXXX.
-_ESCAPE = r'\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4})'
-# Characters that may not appear unescaped inside a JSON string.
-_FORBIDDEN = r'["\\\x00-\x1F]'
+# Any spot that stops a text from being one JSON string literal, given that it
+# starts and ends with a double quote: a raw control character; or, after a
+# run of escaped backslashes that begins at a non-backslash, a quote before
+# the end, a backslash starting anything but \" \\ \/ \b \f \n \r \t or
+# \uXXXX, or a backslash escaping the closing quote.
+_NOT_ONE_LITERAL = (
+    r'[\x00-\x1F]'
+    r'|(?<=[^\\])(?:\\\\)*(?:"(?!\z)|\\(?:[^"\\/bfnrtu]|u(?![0-9a-fA-F]{4})|"\z))'
+)
 
 
 def utf8_text(b: Column) -> Column:
@@ -25,17 +30,15 @@ def utf8_text(b: Column) -> Column:
 def is_quoted_literal(s: Column) -> Column:
     """True when ``s`` is exactly one JSON string literal.
 
-    Escapes are removed first with one linear left-to-right scan, then the
-    remainder may not hold a quote, a backslash or a control character.  This
-    avoids a backtracking regular expression over payloads that can be
+    One linear regular-expression scan for a spot that breaks the literal;
+    no backtracking over escapes and no copies of payloads that can be
     megabytes long.
     """
-    inner = F.substring(s, F.lit(2), F.length(s) - 2)
     return (
-        (F.length(s) >= 2)
+        (F.octet_length(s) >= 2)
         & s.startswith('"')
         & s.endswith('"')
-        & ~F.regexp_replace(inner, _ESCAPE, "").rlike(_FORBIDDEN)
+        & ~s.rlike(_NOT_ONE_LITERAL)
     )
 
 

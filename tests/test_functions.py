@@ -62,6 +62,16 @@ def test_unquote(spark):
         (b'"\xff"', None),                   # invalid UTF-8
         (b'"\\\\"', "\\"),                   # escaped backslash
         (b'"\\\\""', None),                  # escaped backslash, then a stray quote
+        (b'"a\\\\"', "a\\"),                 # escaped backslash right before the closing quote
+        (b'"\\""', '"'),                    # an escaped quote as the whole text
+        (b'"abc\\"', None),                 # the closing quote is escaped
+        (b'"\\\\\\"x"', '\\"x'),         # escaped backslash, escaped quote, x
+        (b'"\\u00zz"', None),               # bad unicode escape
+        (b'"\\u12"', None),                 # short unicode escape
+        (b'"""', None),                     # a quote inside
+        (b'""', ""),                        # empty text
+        (b'"', None),                       # a lone quote
+        (b'"a","b"', None),                 # two literals separated by a comma
     ]
     df = spark.createDataFrame([(i, c[0]) for i, c in enumerate(cases)], "i int, payload binary")
     got = {r.i: r.t for r in df.select("i", unquote(F.col("payload")).alias("t")).collect()}
