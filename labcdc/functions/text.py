@@ -11,35 +11,34 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Any spot that stops a text from being one JSON string literal, given that it
-# starts and ends with a double quote: a raw control character; or, after a
-# run of escaped backslashes that begins at a non-backslash, a quote before
-# the end, a backslash starting anything but \" \\ \/ \b \f \n \r \t or
-# \uXXXX, or a backslash escaping the closing quote.
-_NOT_ONE_LITERAL = (
-    r'[\x00-\x1F]'
-    r'|(?<=[^\\])(?:\\\\)*(?:"(?!\z)|\\(?:[^"\\/bfnrtu]|u(?![0-9a-fA-F]{4})|"\z))'
-)
-
 
 def utf8_text(b: Column) -> Column:
     """Binary as UTF-8 text, invalid bytes replaced by U+FFFD."""
     return F.make_valid_utf8(b)
 
 
-def is_quoted_literal(s: Column) -> Column:
-    """True when ``s`` is exactly one JSON string literal.
+def _as_pair(s: Column) -> Column:
+    """Parse ``[s,1]`` as an array of strings.
 
-    One linear regular-expression scan for a spot that breaks the literal;
-    no backtracking over escapes and no copies of payloads that can be
-    megabytes long.
+    When ``s`` starts and ends with a double quote, the result has exactly
+    two elements only if ``s`` is one JSON string literal: a stray quote
+    inside splits it into more elements, anything after its closing quote
+    breaks the array or leaves it with one element, and invalid escapes or
+    raw control characters fail the parse.  One pass of the JSON reader both
+    checks and decodes.
     """
-    return (
-        (F.octet_length(s) >= 2)
-        & s.startswith('"')
-        & s.endswith('"')
-        & ~s.rlike(_NOT_ONE_LITERAL)
-    )
+    return F.from_json(F.concat(F.lit("["), s, F.lit(",1]")), "array<string>",
+                       {"allowUnquotedControlChars": "false", "allowBackslashEscapingAnyCharacter": "false",
+                        "allowSingleQuotes": "false"})
+
+
+def _framed(s: Column) -> Column:
+    return (F.octet_length(s) >= 2) & s.startswith('"') & s.endswith('"')
+
+
+def is_quoted_literal(s: Column) -> Column:
+    """True when ``s`` is exactly one JSON string literal, with nothing around it."""
+    return F.coalesce(_framed(s) & (F.size(_as_pair(s)) == 2), F.lit(False))
 
 
 def unquote(payload: Column) -> Column:
@@ -48,6 +47,5 @@ def unquote(payload: Column) -> Column:
     ``payload`` is binary; it must be valid UTF-8.
     """
     s = payload.cast("string")
-    ok = F.coalesce(F.is_valid_utf8(payload) & is_quoted_literal(s), F.lit(False))
-    decoded = F.from_json(F.concat(F.lit('{"s":'), s, F.lit("}")), "s string").getField("s")
-    return F.when(ok, decoded)
+    pair = F.when(F.is_valid_utf8(payload) & _framed(s), _as_pair(s))
+    return F.when(F.size(pair) == 2, F.get(pair, 0))
