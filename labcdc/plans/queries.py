@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labcdc.functions.records import to_compact_json
+from labcdc.functions.clock import ingest_date, ingest_time
+from labcdc.functions.records import normalize, to_compact_json
 from labcdc.functions.text import unquote
 from labcdc.operators import audit as A
 from labcdc.operators import landing as L
@@ -84,7 +85,6 @@ def decode_request(spark: SparkSession, d: str) -> DataFrame:
     dec = _decoded(spark, d).where((F.col("route") == NEW_REQUEST) & F.col("text").isNotNull())
     status = F.when(F.col("reason").isin("bad_json", "bad_uuid"), F.col("reason")).otherwise(F.lit("ok"))
     ok = status == "ok"
-    from labcdc.functions.records import normalize
     rec = normalize("req.d", REQUEST)
     samples = F.col("req.d.samples")
     return dec.select(
@@ -352,13 +352,11 @@ def filter_by_suffix(spark: SparkSession, d: str) -> DataFrame:
 
 
 def ingest_time_job(spark: SparkSession, d: str) -> DataFrame:
-    from labcdc.functions.clock import ingest_time
     v = _landing(spark, d).select("path", "modification_time").dropDuplicates()
     return v.select("path", "modification_time", ingest_time(F.col("modification_time")).alias("ingestTime"))
 
 
 def ingest_date_job(spark: SparkSession, d: str) -> DataFrame:
-    from labcdc.functions.clock import ingest_date
     v = _landing(spark, d).select("path", "modification_time").dropDuplicates()
     return v.select("path", "modification_time", ingest_date(F.col("modification_time")).alias("ingestDate"))
 

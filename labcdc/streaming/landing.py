@@ -181,8 +181,6 @@ def rescan(spark: SparkSession, files: DataFrame, ledger: DataFrame | None, layo
     repeated), and a run marker last, so a failed run is simply run again and
     a second run finds nothing new.  Returns the new raw rows.
     """
-    from labcdc.operators.landing import unseen_versions
-
     key = ["path", "modification_time", "length"]
     seen = read_committed(spark, layout.path("rescan"), LEDGER, before=run_id)
     known = ledger.select(*key) if ledger is not None else None
