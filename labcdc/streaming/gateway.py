@@ -13,9 +13,10 @@ micro-batch is handled by :class:`GatewayBatch` inside ``foreachBatch``:
 3. write the object log, the per-batch latest object changes, quarantine and
    audit, then the outbox, then the batch's commit marker.
 
-The stream checkpoint commits a batch only after ``foreachBatch`` returns, and
-every write replaces its own ``batch_id`` slice, so a stop at any point
-followed by a restart loses nothing and duplicates nothing.  Deliveries are
+The stream checkpoint commits a batch only after ``foreachBatch`` returns.
+Every attempt writes to folders of its own and marks itself committed last;
+readers take one committed attempt per batch (see :mod:`.sinks`).  So a stop
+at any point followed by a restart loses nothing and duplicates nothing.  Deliveries are
 expected in arrival order, so the first delivery seen of a message is its
 earliest.
 """
@@ -34,7 +35,7 @@ from labcdc.operators.latest import latest_per_key
 from labcdc.operators.messages import distinct_messages, subject_filter
 from labcdc.operators.routing import assign_routes
 from labcdc.plans import gateway as G
-from labcdc.streaming.sinks import mark_committed, read_committed, write_batch
+from labcdc.streaming.sinks import mark_committed, new_attempt, read_committed, write_batch
 
 OBJECT_LOG = "object_log"
 OBJECT_CHANGES = "object_changes"
@@ -65,8 +66,10 @@ class GatewayBatch:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        attempt = new_attempt()
         # Every delivery counts, including redeliveries of messages handled earlier.
-        write_batch(batch.groupBy("seq").agg(F.count(F.lit(1)).alias("deliveries")), self.root, DELIVERIES, batch_id)
+        write_batch(batch.groupBy("seq").agg(F.count(F.lit(1)).alias("deliveries")), self.root, DELIVERIES, batch_id,
+                    attempt)
         msgs = distinct_messages(batch).withColumn("seq_range", self._seq_range()).persist()
         # The seq ranges of one batch: a short list, bounded by the time the batch spans.
         ranges = [r[0] for r in msgs.select("seq_range").distinct().collect()]
@@ -79,24 +82,25 @@ class GatewayBatch:
         writes = None
         try:
             writes = G.object_writes(decoded).persist()
-            write_batch(G.object_log_rows(writes), self.root, OBJECT_LOG, batch_id)
+            write_batch(G.object_log_rows(writes), self.root, OBJECT_LOG, batch_id, attempt)
             write_batch(latest_per_key(writes.select("destination", "object_key", "seq", "pos", "body", "route"),
                                        ["destination", "object_key"], ["seq", "pos"], count_as="writes"),
-                        self.root, OBJECT_CHANGES, batch_id)
-            write_batch(A.quarantine(decoded), self.root, QUARANTINE, batch_id)
+                        self.root, OBJECT_CHANGES, batch_id, attempt)
+            write_batch(A.quarantine(decoded), self.root, QUARANTINE, batch_id, attempt)
             written = F.when(F.col("status") == "ok", records_written(F.col("route"))).otherwise(F.lit(0))
             write_batch(A.audit(decoded, extra=(F.col("reason"), written.alias("records_written"))),
-                        self.root, AUDIT, batch_id)
+                        self.root, AUDIT, batch_id, attempt)
             # Sorted by seq, so each file and row group covers one narrow seq interval
             # and the range filter of later batches skips the rest by Parquet statistics.
             write_batch(decoded.select("seq", self._seq_range().alias("seq_range")).orderBy("seq"),
-                        self.root, SEEN, batch_id)
-            write_batch(A.outbox(decoded), self.root, OUTBOX, batch_id)
-            mark_committed(spark, self.root, batch_id)
+                        self.root, SEEN, batch_id, attempt)
+            write_batch(A.outbox(decoded), self.root, OUTBOX, batch_id, attempt)
+            mark_committed(spark, self.root, batch_id, attempt)
             if self.export_root:
-                # Files follow the commit: each object changed in this batch, replaced whole.
+                # Files follow the commit: every object this batch changed, in a folder of the batch.
                 changed = read_committed(spark, self.root, OBJECT_CHANGES).where(F.col("batch_id") == batch_id)
-                write_object_files(export_paths(changed), self.export_root)
+                write_object_files(export_paths(changed),
+                                   f"{self.export_root.rstrip('/')}/batch_id={batch_id}/attempt={attempt}")
         finally:
             decoded.unpersist()
             msgs.unpersist()
@@ -148,43 +152,30 @@ def current_objects(spark: SparkSession, root: str) -> DataFrame | None:
     changes = read_committed(spark, root, OBJECT_CHANGES)
     if changes is None:
         return None
-    snap = _latest_snapshot(spark, root)
-    if snap is not None:
-        path, upto = snap
-        base = spark.read.parquet(path)
-        changes = changes.where(F.col("batch_id") > upto)
+    snaps = read_committed(spark, f"{root}/{SNAPSHOTS}", "data")
+    if snaps is not None:
+        upto = snaps.agg(F.max("batch_id")).collect()[0][0]
         cols = ["destination", "object_key", "seq", "pos", "body", "route", "writes"]
-        return _merge_objects(base.select(*cols).unionByName(changes.select(*cols)))
+        base = snaps.where(F.col("batch_id") == upto).select(*cols)
+        return _merge_objects(base.unionByName(changes.where(F.col("batch_id") > upto).select(*cols)))
     return _merge_objects(changes)
 
 
-def _latest_snapshot(spark: SparkSession, root: str) -> tuple[str, int] | None:
-    marks = read_committed(spark, root, f"{SNAPSHOTS}_done")
-    if marks is None:
-        return None
-    row = marks.agg(F.max("upto").alias("upto")).collect()[0]
-    if row["upto"] is None:
-        return None
-    return f"{root}/{SNAPSHOTS}/upto={row['upto']}", int(row["upto"])
-
-
 def compact_objects(spark: SparkSession, root: str) -> int | None:
     """Write the current objects as a snapshot covering every committed batch so far.
 
-    The snapshot goes to a new folder, never one being read, and is recorded
-    only after it is complete; later reads start from it instead of merging
-    every change slice.  Returns the last batch id it covers.
+    The snapshot goes to a new folder and is marked only once complete;
+    later reads start from it instead of merging every change slice.
+    Returns the last batch id it covers.
     """
     changes = read_committed(spark, root, OBJECT_CHANGES)
     if changes is None:
         return None
-    upto = changes.agg(F.max("batch_id")).collect()[0][0]
-    current = current_objects(spark, root)
-    current.write.mode("overwrite").parquet(f"{root}/{SNAPSHOTS}/upto={upto}")
-    marker = spark.createDataFrame([(int(upto),)], "upto long")
-    # Recorded under the id of a committed batch, so readers accept it as soon as it exists.
-    write_batch(marker, root, f"{SNAPSHOTS}_done", int(upto))
-    return int(upto)
+    upto = int(changes.agg(F.max("batch_id")).collect()[0][0])
+    snap_root, attempt = f"{root}/{SNAPSHOTS}", new_attempt()
+    write_batch(current_objects(spark, root), snap_root, "data", upto, attempt)
+    mark_committed(spark, snap_root, upto, attempt)
+    return upto
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame | None:

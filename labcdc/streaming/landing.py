@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from labcdc.operators import landing as L
 from labcdc.operators.latest import latest_per_key
-from labcdc.streaming.sinks import mark_committed, read_committed, write_batch
+from labcdc.streaming.sinks import mark_committed, new_attempt, read_committed, write_batch
 
 _S = T.StringType()
 BRONZE_RAW_STORED = T.StructType([
@@ -122,8 +122,9 @@ class _Upsert:
         self.root, self.name, self.keys, self.order = root, name, keys, order
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        write_batch(latest_per_key(batch, self.keys, self.order), self.root, self.name, batch_id)
-        mark_committed(batch.sparkSession, self.root, batch_id)
+        attempt = new_attempt()
+        write_batch(latest_per_key(batch, self.keys, self.order), self.root, self.name, batch_id, attempt)
+        mark_committed(batch.sparkSession, self.root, batch_id, attempt)
 
 
 def _start_silver(spark: SparkSession, layout: LandingLayout, source: str, schema: T.StructType,
@@ -177,9 +178,10 @@ def rescan(spark: SparkSession, files: DataFrame, ledger: DataFrame | None, layo
     renamed); ``ledger`` holds versions recorded by earlier runs outside this
     layout, if any.  This catches files overwritten in place, which a
     streaming file source would skip.  Raw rows are written first, then the
-    ledger entries, each into this run's own slice (replaced if the run is
-    repeated), and a run marker last, so a failed run is simply run again and
-    a second run finds nothing new.  Returns the new raw rows.
+    ledger entries, each into a fresh folder of this attempt, and a run
+    marker last, so a failed run is simply run again (its partial output is
+    never marked) and a second run finds nothing new.  Returns the new raw
+    rows.
     """
     key = ["path", "modification_time", "length"]
     seen = read_committed(spark, layout.path("rescan"), LEDGER, before=run_id)
@@ -191,10 +193,11 @@ def rescan(spark: SparkSession, files: DataFrame, ledger: DataFrame | None, layo
     new = new.persist()
     try:
         raw = raw_rows(new, landing_root)
-        write_batch(raw, layout.path("rescan"), RESCANNED_RAW, run_id)
+        attempt = new_attempt()
+        write_batch(raw, layout.path("rescan"), RESCANNED_RAW, run_id, attempt)
         entries = new.select(*key).dropDuplicates().withColumn("ingested_at", F.current_timestamp())
-        write_batch(entries, layout.path("rescan"), LEDGER, run_id)
-        mark_committed(spark, layout.path("rescan"), run_id)
+        write_batch(entries, layout.path("rescan"), LEDGER, run_id, attempt)
+        mark_committed(spark, layout.path("rescan"), run_id, attempt)
     finally:
         new.unpersist()
     return read_committed(spark, layout.path("rescan"), RESCANNED_RAW).where(F.col("batch_id") == run_id)

@@ -1,14 +1,18 @@
-"""Idempotent per-batch table writes for ``foreachBatch`` jobs.
+"""Idempotent per-batch table writes for ``foreachBatch`` jobs, without deleting anything.
 
-Every micro-batch writes each of its outputs to ``<table>/batch_id=<n>/`` with
-mode overwrite, then records ``<n>`` in the ``_batches`` marker table.  A
-batch that is replayed after a failure (same id, same input) overwrites its
-own partial output, so no row is lost or duplicated, and readers only see
-batches whose marker exists, i.e. batches whose writes all finished.
+Every attempt at a micro-batch writes each of its outputs to a fresh folder
+``<table>/batch_id=<n>/attempt=<id>/`` and, once all of them are complete,
+records ``(n, id)`` in the ``_batches`` marker table.  Readers take, for each
+batch, exactly one committed attempt.  A batch that is replayed after a
+failure (same id, same input) writes a new attempt; the partial output of
+the failed attempt is never marked and so never read, and no folder is ever
+removed or overwritten.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,18 +24,26 @@ def table_dir(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
-def write_batch(df: DataFrame, root: str, name: str, batch_id: int, partition_by: list[str] | None = None) -> None:
-    """Replace this batch's slice of table ``name``."""
-    w = df.write.mode("overwrite")
+def new_attempt() -> str:
+    """A fresh attempt id for one execution of one batch."""
+    return "a" + uuid.uuid4().hex
+
+
+def write_batch(df: DataFrame, root: str, name: str, batch_id: int, attempt: str,
+                partition_by: list[str] | None = None) -> None:
+    """Write this attempt's slice of table ``name`` into a folder of its own."""
+    w = df.write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(*partition_by)
-    w.parquet(f"{table_dir(root, name)}/batch_id={batch_id}")
+    w.parquet(f"{table_dir(root, name)}/batch_id={batch_id}/attempt={attempt}")
 
 
-def mark_committed(spark: SparkSession, root: str, batch_id: int) -> None:
-    """Record that every output of ``batch_id`` is complete; written last."""
-    (spark.createDataFrame([(batch_id,)], T.StructType([T.StructField("committed", T.LongType())]))
-     .coalesce(1).write.mode("overwrite").parquet(f"{table_dir(root, MARKERS)}/batch_id={batch_id}"))
+def mark_committed(spark: SparkSession, root: str, batch_id: int, attempt: str) -> None:
+    """Record that every output of this attempt is complete; written last."""
+    schema = T.StructType([T.StructField("committed_batch", T.LongType()),
+                           T.StructField("committed_attempt", T.StringType())])
+    (spark.createDataFrame([(batch_id, attempt)], schema).coalesce(1).write.mode("errorifexists")
+     .parquet(f"{table_dir(root, MARKERS)}/batch_id={batch_id}/attempt={attempt}"))
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -40,21 +52,33 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jvm_path)
 
 
+def committed_attempts(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
+    """``(batch_id, attempt)``: one committed attempt per batch (the least id if several were marked)."""
+    markers = table_dir(root, MARKERS)
+    if not _exists(spark, markers):
+        return None
+    m = spark.read.parquet(markers).select(F.col("committed_batch").alias("batch_id"),
+                                           F.col("committed_attempt").alias("attempt"))
+    if before is not None:
+        m = m.where(F.col("batch_id") < before)
+    return m.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+
+
 def read_committed(spark: SparkSession, root: str, name: str, schema: T.StructType | str | None = None,
                    before: int | None = None) -> DataFrame | None:
-    """Rows of table ``name`` from committed batches (and, with ``before``, batch ids below it).
+    """Rows of table ``name`` from committed attempts (and, with ``before``, batch ids below it).
 
-    Returns None when nothing has been written yet.
+    Returns None when nothing has been written yet.  The ``attempt`` column
+    is dropped; ``batch_id`` is kept.
     """
-    path, markers = table_dir(root, name), table_dir(root, MARKERS)
-    if not (_exists(spark, path) and _exists(spark, markers)):
+    path = table_dir(root, name)
+    done = committed_attempts(spark, root, before)
+    if done is None or not _exists(spark, path):
         return None
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    df = reader.option("basePath", path).parquet(path)
-    done = spark.read.parquet(markers).select(F.col("batch_id").cast("long").alias("batch_id")).distinct()
+    df = reader.option("basePath", path).parquet(path).withColumn("attempt", F.col("attempt").cast("string"))
     if before is not None:
         df = df.where(F.col("batch_id") < before)
-        done = done.where(F.col("batch_id") < before)
-    return df.join(done, "batch_id", "left_semi")
+    return df.join(done, ["batch_id", "attempt"], "left_semi").drop("attempt")

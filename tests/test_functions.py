@@ -102,9 +102,10 @@ def test_safe_file_names_and_export(spark, scratch):
     exported = df.select("destination", "object_key",
                          F.concat(F.col("destination"), F.lit("/"), safe_file_name(F.col("object_key"))).alias("file_path"),
                          "body")
-    write_object_files(exported, scratch)
-    written = sorted(os.listdir(f"{scratch}/igo"))
+    folder = write_object_files(exported, f"{scratch}/export-1")
+    assert os.path.exists(f"{folder}/_COMPLETE")
+    written = sorted(os.listdir(f"{folder}/igo"))
     assert written == sorted(names.values())
     for k, n in names.items():
-        with open(f"{scratch}/igo/{n}", encoding="utf-8") as fh:
+        with open(f"{folder}/igo/{n}", encoding="utf-8") as fh:
             assert json.loads(fh.read()) == {"k": k}
