@@ -109,3 +109,22 @@ def test_safe_file_names_and_export(spark, scratch):
     for k, n in names.items():
         with open(f"{folder}/igo/{n}", encoding="utf-8") as fh:
             assert json.loads(fh.read()) == {"k": k}
+
+
+def test_landing_folder_read_directly(spark, scratch):
+    from labcdc.operators import landing as L
+    from labcdc.sources.landing import folder_versions
+
+    # A made-up landing folder with a space in one name, a hidden file and a non-JSON file.
+    root = f"{scratch}/landing"
+    os.makedirs(f"{root}/igo")
+    files = {"RQ 1_request.json": '{"igoRequestId":"RQ 1"}', "_SUCCESS": "", "notes.txt": "hello\n"}
+    for name, text in files.items():
+        with open(f"{root}/igo/{name}", "w", encoding="utf-8") as fh:
+            fh.write(text)
+    versions = folder_versions(spark, root)
+    uri_root = versions.select("path").first()["path"].split("/igo/")[0]
+    raw = L.bronze_raw(L.visible_versions(versions, uri_root), uri_root).collect()
+    assert sorted(r.inputFileName for r in raw) == ["RQ 1_request.json", "notes.txt"]
+    req = L.bronze_requests(L.bronze_raw(L.visible_versions(versions, uri_root), uri_root)).collect()
+    assert [r.IGO_REQUEST_ID for r in req] == ["RQ 1"]
