@@ -53,9 +53,10 @@ def _sample_write(s: Column, pos: Column) -> Column:
 def writes_of(decoded: DataFrame) -> DataFrame:
     """One row per write of the valid messages in ``decoded``.
 
-    Output: ``seq, pos, received_at, route, kind, entity_id, destination,
-    object_key, body, request_id``; ``received_at`` is the message's first
-    delivery, ``request_id`` the request a sample write names.
+    Output: ``seq, pos, received_at, route, versions, kind, entity_id,
+    destination, object_key, body, request_id``; ``received_at`` is the
+    message's first delivery, ``versions`` the history length of an update,
+    ``request_id`` the request a sample write names.
     """
     route = F.col("route")
     req = F.col("request_record")
@@ -79,7 +80,7 @@ def writes_of(decoded: DataFrame) -> DataFrame:
               .when(route == UPDATE_SAMPLE, update_sample)
               .when(route.isin(*CLINICAL_ROUTES), clinical))
     return (decoded.where(F.col("status") == "ok")
-            .select("seq", F.col("first_received_at").alias("received_at"), "route",
+            .select("seq", F.col("first_received_at").alias("received_at"), "route", "versions",
                     F.inline(writes)))
 
 

@@ -231,15 +231,14 @@ def new_request_ingest(spark: SparkSession, d: str) -> DataFrame:
 
 
 def request_update_ingest(spark: SparkSession, d: str) -> DataFrame:
-    dec = _ok(_decoded(spark, d), UPDATE_REQUEST)
-    return G.object_writes(dec).join(dec.select("seq", "versions"), "seq").select(
-        "seq", "received_at", "entity_id", "object_key", F.col("versions").cast("int"), "body")
+    w = _writes(spark, d).where(F.col("route") == UPDATE_REQUEST)
+    return w.select("seq", "received_at", "entity_id", "object_key", F.col("versions").cast("int"), "body")
 
 
 def sample_update_ingest(spark: SparkSession, d: str) -> DataFrame:
-    dec = _ok(_decoded(spark, d), UPDATE_SAMPLE)
-    return G.object_writes(dec).join(dec.select("seq", "versions"), "seq").select(
-        "seq", "received_at", "entity_id", "request_id", "object_key", F.col("versions").cast("int"), "body")
+    w = _writes(spark, d).where(F.col("route") == UPDATE_SAMPLE)
+    return w.select("seq", "received_at", "entity_id", "request_id", "object_key",
+                    F.col("versions").cast("int"), "body")
 
 
 def clinical_batch_ingest(spark: SparkSession, d: str) -> DataFrame:

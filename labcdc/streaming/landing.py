@@ -93,9 +93,15 @@ def _file_sink(df: DataFrame, path: str, checkpoint: str, available_now: bool,
 
 def start_raw(versions: DataFrame, layout: LandingLayout, landing_root: str,
               available_now: bool = True) -> StreamingQuery:
-    """Stream landing versions into ``bronze_raw`` (append, partitioned by ``ingestDate``)."""
-    return _file_sink(raw_rows(versions, landing_root), layout.path("bronze_raw"), layout.checkpoint("bronze_raw"),
-                      available_now, ["ingestDate"])
+    """Stream landing versions into ``bronze_raw`` (append, partitioned by ``ingestDate``).
+
+    Rows are range-partitioned by ``(ingestDate, fullFilePath)`` first, so
+    each task writes a contiguous run of dates: a batch spanning many days
+    (a backfill) makes about one file per date instead of one per date and
+    task, and a heavy date is still split across tasks by path.
+    """
+    raw = raw_rows(versions, landing_root).repartitionByRange("ingestDate", "fullFilePath")
+    return _file_sink(raw, layout.path("bronze_raw"), layout.checkpoint("bronze_raw"), available_now, ["ingestDate"])
 
 
 def read_raw_stream(spark: SparkSession, layout: LandingLayout) -> DataFrame:
