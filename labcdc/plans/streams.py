@@ -74,6 +74,8 @@ def landing_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     layout = LS.LandingLayout(new_run_dir(spark, "landing"))
     LS.run_all(spark, landing_stream(spark, tables_dir), layout, LANDING_ROOT)
+    for name in ("silver_requests", "silver_samples"):
+        LS.write_silver_table(spark, layout, name)
     return LS.silver_table(spark, layout, "silver_samples").select(*LS.L.BRONZE_SAMPLE_COLUMNS)
 
 

@@ -153,15 +153,41 @@ def start_silver_samples(spark: SparkSession, layout: LandingLayout, available_n
                          SAMPLE_KEYS, SAMPLE_ORDER, available_now)
 
 
+def _keys(name: str) -> tuple[list[str], list[str]]:
+    return (REQUEST_KEYS, REQUEST_ORDER) if name == "silver_requests" else (SAMPLE_KEYS, SAMPLE_ORDER)
+
+
 def silver_table(spark: SparkSession, layout: LandingLayout, name: str) -> DataFrame | None:
-    """The keyed table: latest row per key over all committed change slices."""
+    """The keyed table: its newest written snapshot merged with the change slices after it."""
     changes = read_committed(spark, layout.path(name), "changes")
     if changes is None:
         return None
-    keys, order = (REQUEST_KEYS, REQUEST_ORDER) if name == "silver_requests" else (SAMPLE_KEYS, SAMPLE_ORDER)
+    keys, order = _keys(name)
+    snaps = read_committed(spark, layout.path(f"{name}/_snapshots"), "data")
+    if snaps is not None:
+        upto = snaps.agg(F.max("batch_id")).collect()[0][0]
+        base = snaps.where(F.col("batch_id") == upto).drop("batch_id")
+        changes = changes.where(F.col("batch_id") > upto)
+        return latest_per_key(base.unionByName(changes.drop("batch_id")), keys, order)
     return latest_per_key(changes.drop("batch_id"), keys, order)
 
 
+def write_silver_table(spark: SparkSession, layout: LandingLayout, name: str) -> int | None:
+    """Write the keyed table as a snapshot covering every committed micro-batch so far.
+
+    Written to a fresh folder and marked once complete; later reads start from
+    it.  Returns the last batch id it covers.
+    """
+    changes = read_committed(spark, layout.path(name), "changes")
+    if changes is None:
+        return None
+    upto = int(changes.agg(F.max("batch_id")).collect()[0][0])
+    snap_root, attempt = layout.path(f"{name}/_snapshots"), new_attempt()
+    write_batch(silver_table(spark, layout, name), snap_root, "data", upto, attempt)
+    mark_committed(spark, snap_root, upto, attempt)
+    return upto
+
+
 def run_all(spark: SparkSession, versions: DataFrame, layout: LandingLayout, landing_root: str) -> None:
     """Run every stage once to completion (``availableNow``), in dependency order."""
     start_raw(versions, layout, landing_root).awaitTermination()

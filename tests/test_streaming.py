@@ -105,6 +105,12 @@ def test_landing_stream_equals_batch(spark, data_dir, scratch):
         LS.run_all(spark, versions, layout, Q.LANDING_ROOT)
     cols = LS.L.BRONZE_SAMPLE_COLUMNS
     _same(LS.silver_table(spark, layout, "silver_samples").select(*cols), Q.silver_samples(spark, d))
+    _same(LS.silver_table(spark, layout, "silver_requests").select(*LS.L.BRONZE_REQUEST_COLUMNS),
+          Q.silver_requests(spark, d))
+    # Writing the keyed tables as snapshots changes nothing read from them.
+    for name in ("silver_samples", "silver_requests"):
+        assert LS.write_silver_table(spark, layout, name) is not None
+    _same(LS.silver_table(spark, layout, "silver_samples").select(*cols), Q.silver_samples(spark, d))
     _same(LS.silver_table(spark, layout, "silver_requests").select(*LS.L.BRONZE_REQUEST_COLUMNS),
           Q.silver_requests(spark, d))
     raw = spark.read.parquet(layout.path("bronze_raw"))
