@@ -244,6 +244,16 @@ def array_ok_sql(parsed: str, fields: tuple[Field, ...]) -> str:
             f"forall({d}, h -> h IS NOT NULL AND ({types_ok_sql('h', fields, 0)})), false)")
 
 
+def single_value_sql(text: str) -> str:
+    """SQL: the JSON text ``text`` holds one value and nothing after it.
+
+    The parse wrappers turn most trailing text into a syntax error; this
+    also rejects a trailing ``,"key": value``, which would otherwise read as
+    a second field of the wrapper.
+    """
+    return f"coalesce(size(json_object_keys(concat('{{\"d\":', {text}, '}}'))) = 1, false)"
+
+
 def to_compact_json(record: Column) -> Column:
     """Compact JSON of a record in declared field order, null values written as null."""
     return F.to_json(record, {"ignoreNullFields": "false"})

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from labcdc.functions.protobuf import decode_clinical
 from labcdc.functions.records import (
-    array_ok_sql, normalize_sql, object_ok_sql, parse_array, parse_object, uuids_ok_sql,
+    array_ok_sql, normalize_sql, object_ok_sql, parse_array, parse_object, single_value_sql, uuids_ok_sql,
 )
 from labcdc.functions.text import unquote
 from labcdc.schemas import CLINICAL_ROUTES, REQUEST, SAMPLE
@@ -70,7 +70,9 @@ def reason_sql() -> str:
     """SQL of the quarantine reason: the first check that fails, null when none does."""
     bad_json = (f"({_IS_NEW} AND NOT {object_ok_sql('req', REQUEST)})"
                 f" OR ({_IS_UREQ} AND NOT {array_ok_sql('req_hist', REQUEST)})"
-                f" OR ({_IS_USMP} AND NOT {array_ok_sql('smp_hist', SAMPLE)})")
+                f" OR ({_IS_USMP} AND NOT {array_ok_sql('smp_hist', SAMPLE)})"
+                f" OR (route IN ('{NEW_REQUEST}', '{UPDATE_REQUEST}', '{UPDATE_SAMPLE}')"
+                f" AND NOT {single_value_sql('text')})")
     bad_uuid = (f"({_IS_NEW} AND NOT ({uuids_ok_sql('req.d', REQUEST)}))"
                 f" OR ({_IS_UREQ} AND NOT forall(req_hist.d, h -> {uuids_ok_sql('h', REQUEST)}))"
                 f" OR ({_IS_USMP} AND NOT forall(smp_hist.d, h -> {uuids_ok_sql('h', SAMPLE)}))")

@@ -72,6 +72,8 @@ MESSAGES = [
     # 28, 29: sample S-LATE: seq 29 is published later, but seq 28 arrives an hour later and wins the upsert
     message(28, "sample.update", quoted([sample("S-LATE", "RQ-1", sampleName="old")]), minutes=70),
     message(29, "sample.update", quoted([sample("S-LATE", "RQ-1", sampleName="new")]), minutes=5),
+    # 30: a document followed by another field, inside the quoting
+    message(30, "request.new", quoted('{"igoRequestId":"RQ-30"},"k":1')),
     # 27: braced and urn forms are valid
     message(27, "sample.update", quoted([sample("S-27", smileSampleId="{" + UUID + "}",
                                                 smilePatientId="URN:UUID:" + UUID.upper())])),
@@ -101,11 +103,11 @@ def writes(spark, tables):
 def test_quarantine_reasons(quarantine):
     assert quarantine == {1: "bad_quoting", 2: "bad_quoting", 4: "bad_json", 5: "bad_json", 8: "bad_uuid",
                           10: "empty_history", 15: "empty_key", 19: "bad_protobuf", 25: "bad_json",
-                          26: "empty_key"}
+                          26: "empty_key", 30: "bad_json"}
 
 
 def test_statuses_add_up(audit):
-    assert len(audit) == 28
+    assert len(audit) == 29
     assert audit[22].status == "ignored" and audit[22].route is None
     assert sum(1 for r in audit.values() if r.status == "ok") == 17
 
@@ -229,7 +231,8 @@ def test_canonical_uuid_is_idempotent(spark):
 
 def test_decode_views(spark, tables):
     req = {r.seq: r for r in Q.decode_request(spark, tables).collect()}
-    assert set(req) == {3, 9, 16, 26}
+    assert set(req) == {3, 9, 16, 26, 30}
+    assert req[30].status == "bad_json"
     assert req[9].sample_count is None and req[3].sample_count == 0 and req[26].status == "ok"
     rhist = {r.seq: r for r in Q.decode_request_history(spark, tables).collect()}
     assert (rhist[4].status, rhist[4].versions, rhist[4].last_request_id) == ("bad_json", 2, None)
