@@ -24,7 +24,7 @@ from functools import lru_cache
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labcdc.functions.protobuf import DECODED_TYPE, decode_clinical
+from labcdc.functions.protobuf import decode_clinical
 from labcdc.functions.records import (
     array_ok_sql, normalize_sql, object_ok_sql, parse_array, parse_object, single_value_sql, uuids_ok_sql,
 )
@@ -49,18 +49,14 @@ def parse_payloads(df: DataFrame, clinical_descriptor: bytes | None = None) -> D
     route = F.col("route")
     out = df.withColumn(
         "text", F.when(F.col("payload_format") == "quoted_json", unquote(F.col("payload"))))
-    out = out.select(
+    return out.select(
         "*",
         F.when(route == NEW_REQUEST, parse_object(F.col("text"), REQUEST)).alias("req"),
         F.when(route == UPDATE_REQUEST, parse_array(F.col("text"), REQUEST)).alias("req_hist"),
         F.when(route == UPDATE_SAMPLE, parse_array(F.col("text"), SAMPLE)).alias("smp_hist"),
+        decode_clinical(F.when(route.isin(*CLINICAL_ROUTES), F.col("payload")),
+                        clinical_descriptor).alias("clin"),
     )
-    # Only clinical rows enter the Python step: a Python UDF holds every input
-    # row in the JVM until its result returns, and JSON rows can be megabytes.
-    is_clinical = F.coalesce(route.isin(*CLINICAL_ROUTES), F.lit(False))
-    others = out.where(~is_clinical).withColumn("clin", F.lit(None).cast(DECODED_TYPE))
-    clinical = out.where(is_clinical).withColumn("clin", decode_clinical(F.col("payload"), clinical_descriptor))
-    return others.unionByName(clinical)
 
 
 _IS_NEW = f"route = '{NEW_REQUEST}'"
