@@ -5,10 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labcdc.llm.text import lower_ascii, own_exchange, packed_row, strip, unpacked
-
-# A null id counts as one document after all others.
-LAST_ID = (1 << 63) - 1
+from labcdc.llm.text import LAST_ID, lower_ascii, own_exchange, packed_row, strip, unpacked
 
 
 def _lines(text: Column) -> Column:

@@ -10,7 +10,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from labcdc.llm.text import SPACES, packed_row, strip, words
+from labcdc.llm.text import SPACES, materialized, packed_row, strip, words
 
 SYMBOLS = "#*$%&|<>"
 WINDOW = 5  # words in a repeated window
@@ -125,3 +125,14 @@ def verdict(measures: DataFrame, cutoffs: DataFrame) -> Column:
 def stratum(column: Column) -> Column:
     """The stratum of a document; nulls form one of their own."""
     return F.coalesce(column.cast("string"), F.lit(""))
+
+
+def keep_good(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+              stratum_col: str = "lang") -> DataFrame:
+    """The documents, same columns, that pass the base rule and every cutoff certified for their stratum."""
+    narrow = measured(docs.select(id_col, stratum_col, text_col), text_col)
+    holdout = good_holdout(narrow.select(F.col("row")[id_col].alias(id_col), stratum(F.col("row")[stratum_col]).alias("stratum"),
+                                         *MEASURES, "base_failed"), labels, id_col)
+    cutoffs = materialized(certified_cutoffs(holdout))
+    rows = measured(docs, text_col).withColumn("stratum", stratum(F.col("row")[stratum_col]))
+    return rows.where(verdict(rows, cutoffs)).select("row.*")

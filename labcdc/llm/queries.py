@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labcdc.llm import lines, packing, quality
-from labcdc.llm.text import materialized
+from labcdc.llm import leaks, lines, packing, quality, simhash
+from labcdc.llm.text import LAST_ID, materialized
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -36,3 +36,15 @@ def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
     """Per piece of a document: its tokens' place in the packed training sequences."""
     return packing.pack(_table(spark, tables, "documents"), packing.default_ranks())
+
+
+def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """Per document: its SimHash fingerprint and the smallest id among its near-duplicates."""
+    groups = simhash.document_groups(_table(spark, tables, "documents"))
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
+    """Per document and benchmark item: the passage of the item that the document holds."""
+    found = leaks.find_leaks(_table(spark, tables, "documents"), _table(spark, tables, "benchmark"))
+    return found.select(F.nullif("id", F.lit(LAST_ID)).alias("doc_id"), F.nullif("item_id", F.lit(LAST_ID)).alias("item_id"), "equal_words", "position")

@@ -11,6 +11,8 @@ from labcdc.session import shared_dir
 
 # The white space that separates words: space, tab, line feed, vertical tab, form feed, carriage return.
 SPACES = " \t\n\x0b\x0c\r"
+# Stands in for a null id: one document after all others.
+LAST_ID = (1 << 63) - 1
 
 
 def words(text: Column) -> Column:
