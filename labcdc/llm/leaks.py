@@ -17,11 +17,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from labcdc.llm import bitfilter
 from labcdc.llm.text import LAST_ID, materialized, own_exchange
 
 OVERLAP, CHANGED = 15, 2
 # Word positions that count in a window; the others are ignored.
 MASKS = ((0, 1, 2, 4, 5, 7, 8, 9), (0, 1, 2, 4, 7, 10, 11, 12), (0, 1, 2, 3, 4, 5, 6, 7))
+BEFORE = OVERLAP - min(len(m) for m in MASKS)  # words before a window at which an overlap around it may start
 FILTER_BITS = 25  # the filter of benchmark hashes has 2^25 bits (4 MB) at any size of the benchmark
 SEED_SCHEMA = "id long, text_hash long, pos int, seed long, around array<int>"
 
@@ -34,26 +36,11 @@ def word_hashes(text: str | None) -> np.ndarray:
 
 def masked_hashes(hashes: np.ndarray, mask: tuple[int, ...], salt: int) -> np.ndarray:
     """The hash of every window of the text under one mask, by start position."""
-    n = len(hashes) - mask[-1]
-    total = np.full(max(n, 0), salt, np.uint64)
-    for offset in mask:
-        if n > 0:
-            total = (total ^ hashes[offset:offset + n]) * np.uint64(0x9E3779B97F4A7C15)
-            total ^= total >> np.uint64(32)
-    return total
-
-
-def _in_filter(bits: np.ndarray, seeds: np.ndarray) -> np.ndarray:
-    hit = np.ones(len(seeds), bool)
-    for where in _places(seeds):
-        hit &= (bits[where >> np.uint64(6)] >> (where & np.uint64(63))) & np.uint64(1) == 1
-    return hit
-
-
-def _places(seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The two bits of the filter that stand for a hash."""
-    mask = np.uint64((1 << FILTER_BITS) - 1)
-    return seeds & mask, (seeds >> np.uint64(FILTER_BITS)) & mask
+    n = max(len(hashes) - mask[-1], 0)
+    total = np.full(n, salt, np.uint64)
+    for k, offset in enumerate(mask):
+        total += hashes[offset:offset + n] * np.uint64(pow(0x9E3779B97F4A7C15, k + 1, 1 << 64))
+    return total ^ (total >> np.uint64(32))
 
 
 def seeds(texts: DataFrame, bits: np.ndarray | None = None) -> DataFrame:
@@ -71,12 +58,12 @@ def seeds(texts: DataFrame, bits: np.ndarray | None = None) -> DataFrame:
                     continue
                 # Words short of either end count as unequal to anything: the two tables get different fillers.
                 filler = np.full(OVERLAP, 0 if bits is None else 1, np.int32)
-                padded = np.concatenate([filler, (hashes >> np.uint64(33)).astype(np.int32) + 2 & 0x7FFFFFFF, filler])
+                padded = np.concatenate([filler[:BEFORE], (hashes >> np.uint64(33)).astype(np.int32) + 2 & 0x7FFFFFFF, filler])
                 for k, mask in enumerate(MASKS):
                     found = masked_hashes(hashes, mask, k)
-                    where = np.arange(len(found)) if bits is None else np.flatnonzero(_in_filter(bits, found))
+                    where = np.arange(len(found)) if bits is None else np.flatnonzero(bitfilter.passes(bits, found))
                     signed = found.view(np.int64)
-                    rows += [(id_, mark, int(p), int(signed[p]), padded[p:p + 3 * OVERLAP]) for p in where]
+                    rows += [(id_, mark, int(p), int(signed[p]), padded[p:p + BEFORE + OVERLAP]) for p in where]
                     if len(rows) > 20_000:
                         yield _batch(rows)
                         rows = []
@@ -92,21 +79,9 @@ def _batch(rows: list[tuple]) -> pa.RecordBatch:
                                       ["id", "text_hash", "pos", "seed", "around"])
 
 
-def _filter(benchmark_seeds: DataFrame) -> np.ndarray:
-    """The benchmark's hashes as a bit filter of fixed size, put together on the executors."""
-    places = F.array(F.col("seed"), F.shiftrightunsigned("seed", FILTER_BITS))
-    bit = F.explode(F.transform(places, lambda x: x.bitwiseAND(F.lit((1 << FILTER_BITS) - 1)))).alias("bit")
-    words = benchmark_seeds.select(bit).groupBy(F.shiftright("bit", 6).alias("word")).agg(
-        F.bit_or(F.expr("shiftleft(1L, cast(bit & 63 as int))")).alias("value"))
-    table = words.toPandas()
-    bits = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
-    bits[table["word"].to_numpy(np.int64)] = table["value"].to_numpy(np.int64).view(np.uint64)
-    return bits
-
-
 def _equal_words() -> Column:
     """The most equal words in any ``OVERLAP`` aligned ones around the window (``equal``: 1 where words agree)."""
-    starts = F.sequence(F.lit(1), F.lit(2 * OVERLAP + 1))
+    starts = F.sequence(F.lit(1), F.lit(BEFORE + 1))
     return F.array_max(F.transform(starts, lambda s: F.aggregate(F.slice("equal", s, OVERLAP), F.lit(0), lambda x, y: x + y)))
 
 
@@ -128,7 +103,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     items = (benchmark.where(F.col("text").isNotNull()).groupBy("text")
              .agg(F.min(F.coalesce(F.col("item_id").cast("long"), F.lit(LAST_ID))).alias("id")).withColumn("text_hash", F.lit(0).cast("long")))
     item_seeds = materialized(seeds(items))
-    bits = _filter(item_seeds)
+    bits = bitfilter.build(item_seeds, "seed", FILTER_BITS)
     probes = seeds(docs.select(*text_key(id_col, text_col), F.col(text_col).alias("text")), bits)
     known = item_seeds.select("seed", F.col("id").alias("item_id"), F.col("around").alias("item_around"))
     hits = probes.join(own_exchange(known), "seed")

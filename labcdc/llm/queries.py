@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labcdc.llm import leaks, lines, packing, quality, simhash
+from labcdc.llm import leaks, lines, packing, pages, passages, quality, scoring, sharding, simhash
 from labcdc.llm.text import LAST_ID, materialized
 
 
@@ -48,3 +48,27 @@ def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
     """Per document and benchmark item: the passage of the item that the document holds."""
     found = leaks.find_leaks(_table(spark, tables, "documents"), _table(spark, tables, "benchmark"))
     return found.select(F.nullif("id", F.lit(LAST_ID)).alias("doc_id"), F.nullif("item_id", F.lit(LAST_ID)).alias("item_id"), "equal_words", "position")
+
+
+def page_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """Per web page: its article's text and length."""
+    found = pages.extract(_table(spark, tables, "pages"))
+    return found.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def shard_places(spark: SparkSession, tables: str) -> DataFrame:
+    """Per document: its shard out of eight of nearly equal bytes, and its slot there."""
+    placed = sharding.assign_shards(_table(spark, tables, "documents"))
+    return placed.select(F.col("id").alias("doc_id"), "size", F.col("crc").alias("text_crc32"), F.lit("bytes").alias("law"),
+                         "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """Per document: words, words removed as part of an earlier document's passage, digest of what stays."""
+    cut = passages.drop_repeated_passages(_table(spark, tables, "documents").select("doc_id", "text"))
+    return cut.select("row.doc_id", "n_words", "n_removed", F.sha2(F.encode("kept", "utf-8"), 256).alias("kept_sha256"))
+
+
+def document_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Per document: its log10 probability under the word model and the recurrent model."""
+    return scoring.score(_table(spark, tables, "documents")).withColumnRenamed("id", "doc_id")
