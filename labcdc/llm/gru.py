@@ -14,6 +14,8 @@ import numpy as np
 
 HIDDEN, CLASSES = 32, 32
 LANES, STEPS = 128, 16
+SCORED_STEPS = 64
+CUT = 1024  # words after which a text starts anew in training, so that lanes stay even; scoring never cuts
 RATE, CLIP = 0.08, 1.0
 Weights = dict[str, np.ndarray]
 
@@ -44,17 +46,20 @@ def unflat(values: np.ndarray, like: Weights) -> Weights:
     return out
 
 
-def lanes(texts: list[np.ndarray], end: int, count: int = LANES) -> Iterator[tuple[np.ndarray, ...]]:
-    """Windows of (input, target, document) over texts dealt to lanes; document -1 fills a lane's rest.
+def lanes(texts: list[np.ndarray], end: int, count: int = LANES, steps: int = STEPS) -> Iterator[tuple[np.ndarray, ...]]:
+    """Windows of (input, target, document, first word or not) over texts dealt to lanes; document -1 fills a lane's rest.
 
     A text's words follow the end token of the text before, and its own end token is its last target.
+    Lanes are in falling order of length, and a window holds only the first ones, those that still have words.
     """
     load, dealt = np.zeros(count, np.int64), [[] for _ in range(count)]
     for doc in sorted(range(len(texts)), key=lambda i: -len(texts[i])):
         k = int(load.argmin())
         dealt[k].append(doc)
         load[k] += len(texts[doc]) + 1
-    height = -(-int(load.max()) // STEPS) * STEPS
+    order = np.argsort(-load, kind="stable")
+    load, dealt = load[order], [dealt[k] for k in order]
+    height = -(-int(load[0]) // steps) * steps
     target = np.full((count, height), end, np.int32)
     owner = np.full((count, height), -1, np.int32)
     for k, docs in enumerate(dealt):
@@ -66,9 +71,9 @@ def lanes(texts: list[np.ndarray], end: int, count: int = LANES) -> Iterator[tup
             at += n + 1
     source = np.concatenate([np.full((count, 1), end, np.int32), target[:, :-1]], axis=1)
     fresh = np.concatenate([np.ones((count, 1), bool), owner[:, 1:] != owner[:, :-1]], axis=1)
-    for t in range(0, height, STEPS):
-        cut = slice(t, t + STEPS)
-        yield source[:, cut].T, target[:, cut].T, owner[:, cut].T, fresh[:, cut].T
+    for t in range(0, height, steps):
+        cut = slice(int((load > t).sum())), slice(t, t + steps)
+        yield source[cut].T, target[cut].T, owner[cut].T, fresh[cut].T
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -162,11 +167,12 @@ class Trainer:
 
     def learn(self, texts: list[np.ndarray], end: int) -> None:
         h = np.zeros((LANES, HIDDEN), np.float32)
-        for source, target, owner, fresh in lanes(texts, end):
+        runs = [t[at:at + CUT] for t in texts for at in range(0, max(len(t), 1), CUT)]
+        for source, target, owner, fresh in lanes(runs, end):
             n = int((owner >= 0).sum())
-            g, h, _ = gradients(self.weights, source, target, owner, fresh, h)
+            g, h, _ = gradients(self.weights, source, target, owner, fresh, h[:source.shape[1]])
             for k, w in self.weights.items():
-                step = np.clip(g[k] / max(n, 1) * LANES, -CLIP, CLIP)
+                step = np.clip(g[k] / n * LANES, -CLIP, CLIP)
                 self.past[k] += step * step
                 w -= RATE * step / np.sqrt(self.past[k])
             self.tokens += n
@@ -175,8 +181,8 @@ class Trainer:
 def log_likelihood(weights: Weights, texts: list[np.ndarray], end: int) -> np.ndarray:
     """Natural log-probability of each whole text and its end token."""
     total, h = np.zeros(len(texts)), np.zeros((LANES, HIDDEN), np.float32)
-    for source, target, owner, fresh in lanes(texts, end):
-        states, _ = recur(weights, source, fresh, h)
+    for source, target, owner, fresh in lanes(texts, end, steps=SCORED_STEPS):
+        states, _ = recur(weights, source, fresh, h[:source.shape[1]])
         h, live = states[-1], owner.ravel() >= 0
         score, _ = predict(weights, states.reshape(-1, HIDDEN)[live], target.ravel()[live])
         total += np.bincount(owner.ravel()[live], score, len(texts))

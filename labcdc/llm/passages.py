@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labcdc.llm import bitfilter
-from labcdc.llm.text import LAST_ID, own_exchange, packed_row
+from labcdc.llm.text import LAST_ID, materialized, own_exchange, packed_row
 
 FILTER_BITS = 27  # 16 MB at any size of the corpus
 FACTORS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)  # odd numbers, one for each half of a window's hash
@@ -113,6 +113,12 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     rows = docs.select(packed_row(docs).alias("row"), id_.alias("id"), F.xxhash64(id_, F.col(text_col)).alias("doc"),
                        F.col(text_col).alias("text"))
     starts = repeated_windows(rows.select("id", "doc", "text"), window).groupBy("doc").agg(F.collect_set("start").alias("starts"))
+    starts = materialized(starts)
+    known = docs.sparkSession.sparkContext.broadcast(bitfilter.build(starts, "doc", FILTER_BITS))
+
+    @F.pandas_udf("boolean")
+    def may_repeat(doc: pd.Series) -> pd.Series:
+        return pd.Series(bitfilter.passes(known.value, doc.to_numpy(np.int64).view(np.uint64)))
 
     @F.pandas_udf("n_words long, n_removed long, kept string")
     def cut(texts: pd.Series, starts: pd.Series) -> pd.DataFrame:
@@ -129,5 +135,7 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
             out.append((len(words), len(words) - len(kept), b" ".join([words[i] for i in kept]).decode()))
         return pd.DataFrame(out, columns=["n_words", "n_removed", "kept"])
 
-    done = rows.join(starts, "doc", "left").select("row", cut("text", "starts").alias("cut"))
-    return done.select("row", "cut.*")
+    # Texts without a repeat, which are most, need no shuffle.
+    alone = rows.where(~may_repeat("doc")).withColumn("starts", F.lit(None).cast("array<int>"))
+    joined = rows.where(may_repeat("doc")).join(starts, "doc", "left")
+    return alone.unionByName(joined).select("row", cut("text", "starts").alias("cut")).select("row", "cut.*")
