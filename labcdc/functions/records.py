@@ -26,6 +26,7 @@ from functools import lru_cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from labcdc.functions.text import NO_LIMIT
 from labcdc.functions.uuids import UUID_PATTERN
 from labcdc.schemas import ZERO_UUID, Field, parse_shape
 
@@ -49,6 +50,7 @@ STRICT_JSON_OPTIONS = {
     "allowComments": "false",
     "allowBackslashEscapingAnyCharacter": "false",
     "allowUnquotedControlChars": "false",
+    "maxStringLen": NO_LIMIT,
 }
 
 _EMPTY_STRINGS = "CAST(array() AS array<string>)"
@@ -247,11 +249,16 @@ def array_ok_sql(parsed: str, fields: tuple[Field, ...]) -> str:
 def single_value_sql(text: str) -> str:
     """SQL: the JSON text ``text`` holds one value and nothing after it.
 
-    The parse wrappers turn most trailing text into a syntax error; this
-    also rejects a trailing ``,"key": value``, which would otherwise read as
-    a second field of the wrapper.
+    The parse wrappers are objects, which trailing text can close early with a
+    brace.  Here the text is the only element of an array, which a brace cannot
+    close; text that closes the array fails in the object.
     """
-    return f"coalesce(size(json_object_keys(concat('{{\"d\":', {text}, '}}'))) = 1, false)"
+    return f"coalesce(json_array_length(concat('[', {text}, ']')) = 1, false)"
+
+
+def single_value(text: Column) -> Column:
+    """True when JSON text holds one value and nothing after it."""
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
 
 
 def to_compact_json(record: Column) -> Column:

@@ -12,33 +12,33 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# The JSON reader's limit on the length of one string, lifted.
+NO_LIMIT = str((1 << 31) - 1)
+
+
 def utf8_text(b: Column) -> Column:
     """Binary as UTF-8 text, invalid bytes replaced by U+FFFD."""
     return F.make_valid_utf8(b)
 
 
 def _as_pair(s: Column) -> Column:
-    """Parse ``[s,1]`` as an array of strings.
-
-    When ``s`` starts and ends with a double quote, the result has exactly
-    two elements only if ``s`` is one JSON string literal: a stray quote
-    inside splits it into more elements, anything after its closing quote
-    breaks the array or leaves it with one element, and invalid escapes or
-    raw control characters fail the parse.  One pass of the JSON reader both
-    checks and decodes.
+    """Parse ``[s,1]``, for an ``s`` that :func:`_framed` accepts, as an array of strings.
+
+    The result has two elements only if the literal is valid: wrong escapes
+    and raw control characters fail the parse.
     """
     return F.from_json(F.concat(F.lit("["), s, F.lit(",1]")), "array<string>",
                        {"allowUnquotedControlChars": "false", "allowBackslashEscapingAnyCharacter": "false",
-                        "allowSingleQuotes": "false"})
+                        "allowSingleQuotes": "false", "maxStringLen": NO_LIMIT})
 
 
 def _framed(s: Column) -> Column:
-    return (F.octet_length(s) >= 2) & s.startswith('"') & s.endswith('"')
+    """True when the first quote of ``s`` is its first character and the quote that closes it the last one.
 
-
-def is_quoted_literal(s: Column) -> Column:
-    """True when ``s`` is exactly one JSON string literal, with nothing around it."""
-    return F.coalesce(_framed(s) & (F.size(_as_pair(s)) == 2), F.lit(False))
+    Escaped backslashes and quotes are taken out first, so every quote left opens or closes a literal.
+    """
+    bare = F.replace(F.replace(s, F.lit("\\\\")), F.lit('\\"'))
+    return s.startswith('"') & (F.locate('"', bare, 2) == F.char_length(bare)) & (F.char_length(bare) >= 2)
 
 
 def unquote(payload: Column) -> Column:

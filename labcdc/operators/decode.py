@@ -21,10 +21,10 @@ from __future__ import annotations
 
 from functools import lru_cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labcdc.functions.protobuf import decode_clinical
+from labcdc.functions.protobuf import DECODED_TYPE, decode_clinical
 from labcdc.functions.records import (
     array_ok_sql, normalize_sql, object_ok_sql, parse_array, parse_object, single_value_sql, uuids_ok_sql,
 )
@@ -34,28 +34,37 @@ from labcdc.schemas import CLINICAL_ROUTES, REQUEST, SAMPLE
 NEW_REQUEST = "new_request"
 UPDATE_REQUEST = "update_request"
 UPDATE_SAMPLE = "update_sample"
+ALL_ROUTES = (NEW_REQUEST, UPDATE_REQUEST, UPDATE_SAMPLE, *CLINICAL_ROUTES)
 
 
 def _raw_string(v: str) -> str:
     return f"coalesce(try_variant_get({v}, '$', 'string'), '')"
 
 
-def parse_payloads(df: DataFrame, clinical_descriptor: bytes | None = None) -> DataFrame:
+def parse_payloads(df: DataFrame, clinical_descriptor: bytes | None = None,
+                   only: tuple[str, ...] = ALL_ROUTES) -> DataFrame:
     """Add ``text`` (unquoted content) and the parsed payload columns of each route.
 
     ``req`` / ``req_hist`` / ``smp_hist`` are ``struct<d, _corrupt>`` from the
     strict parser, ``clin`` is ``struct<ok, samples>``; each is null on other routes.
+    Parsers of routes outside ``only`` are left out of the plan.
     """
-    route = F.col("route")
-    out = df.withColumn(
-        "text", F.when(F.col("payload_format") == "quoted_json", unquote(F.col("payload"))))
+    def on(route: str) -> Column:
+        return F.col("route") == route if route in only else F.lit(False)
+
+    clinical = F.lit(None).cast(DECODED_TYPE)
+    if set(only) & set(CLINICAL_ROUTES):
+        clinical = decode_clinical(F.when(F.col("route").isin(*CLINICAL_ROUTES), F.col("payload")), clinical_descriptor)
+    text = F.lit(None).cast("string")
+    if set(only) - set(CLINICAL_ROUTES):
+        text = F.when(F.col("payload_format") == "quoted_json", unquote(F.col("payload")))
+    out = df.withColumn("text", text)
     return out.select(
         "*",
-        F.when(route == NEW_REQUEST, parse_object(F.col("text"), REQUEST)).alias("req"),
-        F.when(route == UPDATE_REQUEST, parse_array(F.col("text"), REQUEST)).alias("req_hist"),
-        F.when(route == UPDATE_SAMPLE, parse_array(F.col("text"), SAMPLE)).alias("smp_hist"),
-        decode_clinical(F.when(route.isin(*CLINICAL_ROUTES), F.col("payload")),
-                        clinical_descriptor).alias("clin"),
+        F.when(on(NEW_REQUEST), parse_object(F.col("text"), REQUEST)).alias("req"),
+        F.when(on(UPDATE_REQUEST), parse_array(F.col("text"), REQUEST)).alias("req_hist"),
+        F.when(on(UPDATE_SAMPLE), parse_array(F.col("text"), SAMPLE)).alias("smp_hist"),
+        clinical.alias("clin"),
     )
 
 
@@ -103,7 +112,8 @@ def records_sql() -> tuple[str, str]:
     return request, sample
 
 
-def decode_messages(df: DataFrame, clinical_descriptor: bytes | None = None) -> DataFrame:
+def decode_messages(df: DataFrame, clinical_descriptor: bytes | None = None,
+                    only: tuple[str, ...] = ALL_ROUTES) -> DataFrame:
     """Decode, validate and normalize one row per message.
 
     Input needs ``route``, ``payload_format`` and ``payload``.  Adds:
@@ -118,7 +128,7 @@ def decode_messages(df: DataFrame, clinical_descriptor: bytes | None = None) ->
     * ``text``, ``req``, ``req_hist``, ``smp_hist``, ``clin``: intermediate decodes.
     """
     route = F.col("route")
-    parsed = parse_payloads(df, clinical_descriptor)
+    parsed = parse_payloads(df, clinical_descriptor, only)
     checked = parsed.withColumn("reason", F.expr(reason_sql()))
     request_sql, sample_sql = records_sql()
     ok = route.isNotNull() & F.col("reason").isNull()

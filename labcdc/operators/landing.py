@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labcdc.functions.clock import ingest_date, ingest_time
-from labcdc.functions.records import STRICT_JSON_OPTIONS
+from labcdc.functions.records import STRICT_JSON_OPTIONS, single_value
 from labcdc.functions.text import utf8_text
 from labcdc.operators.latest import latest_per_key
 
@@ -119,7 +119,7 @@ def _json_string_fields(value: Column, ddl_paths: dict[str, list[str]]) -> dict[
     tops = list(dict.fromkeys(path[0] for path in ddl_paths.values()))
     schema = "d struct<" + ", ".join(f"{t}: variant" for t in tops) + ">, _corrupt string"
     parsed = F.from_json(F.concat(F.lit('{"d":'), value, F.lit("}")), schema, STRICT_JSON_OPTIONS)
-    ok = parsed.getField("_corrupt").isNull()
+    ok = parsed.getField("_corrupt").isNull() & single_value(value)
     out = {}
     for alias, path in ddl_paths.items():
         v = parsed.getField("d").getField(path[0])

@@ -24,6 +24,17 @@ def route_rules(routes: DataFrame) -> list[tuple[str, str, str]] | None:
     return [(r["subject"], r["route"], r["payload_format"]) for r in rows]
 
 
+def on_routes(df: DataFrame, routes: DataFrame, only: tuple[str, ...]) -> DataFrame:
+    """The messages whose subject selects one of the routes ``only``, filtered at the scan."""
+    rules = route_rules(routes)
+    if rules is None:
+        return assign_routes(df, routes).where(F.col("route").isin(*only)).select(*df.columns)
+    first = {}
+    for subject, route, _ in rules:
+        first.setdefault(subject, route)
+    return df.where(F.col("subject").isin([s for s, r in first.items() if r in only]))
+
+
 def assign_routes(df: DataFrame, routes: DataFrame, subject_col: str = "subject") -> DataFrame:
     """Add ``route`` and ``payload_format``: the first route, by priority, whose subject equals exactly.
 

@@ -13,26 +13,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labcdc.functions.clock import ingest_time
-from labcdc.operators.decode import decode_messages
+from labcdc.operators.decode import ALL_ROUTES, decode_messages
 from labcdc.operators.entities import writes_of
 from labcdc.operators.landing import BRONZE_REQUEST_COLUMNS, BRONZE_SAMPLE_COLUMNS, sample_identifiers
 from labcdc.operators.latest import latest_per_key
 from labcdc.operators.messages import distinct_messages
-from labcdc.operators.routing import assign_routes
+from labcdc.operators.routing import assign_routes, on_routes
 from labcdc.session import use_utc
 from labcdc.sources import tables
 
 WRITE_COLUMNS = ["seq", "pos", "received_at", "destination", "object_key", "body"]
 
 
-def decode(messages: DataFrame, routes: DataFrame) -> DataFrame:
-    """Deduplicate deliveries, route by subject and decode: one row per message."""
-    return decode_messages(assign_routes(distinct_messages(messages), routes))
+def decode(messages: DataFrame, routes: DataFrame, *only: str) -> DataFrame:
+    """Deduplicate deliveries, route by subject and decode: one row per message.
 
+    With ``only``, messages of other routes are neither read past the scan nor decoded.
+    """
+    if only:
+        messages = on_routes(messages, routes, only)
+    return decode_messages(assign_routes(distinct_messages(messages), routes), only=only or ALL_ROUTES)
 
-def decoded(spark: SparkSession, tables_dir: str) -> DataFrame:
+
+def decoded(spark: SparkSession, tables_dir: str, *only: str) -> DataFrame:
     use_utc(spark)
-    return decode(tables.messages(spark, tables_dir), tables.subject_routes(spark, tables_dir))
+    return decode(tables.messages(spark, tables_dir), tables.subject_routes(spark, tables_dir), *only)
 
 
 def object_writes(decoded_df: DataFrame) -> DataFrame:

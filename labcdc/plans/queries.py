@@ -42,16 +42,16 @@ def _routed(spark: SparkSession, d: str) -> DataFrame:
     return assign_routes(distinct_messages(_messages(spark, d)), tables.subject_routes(spark, d))
 
 
-def _decoded(spark: SparkSession, d: str) -> DataFrame:
-    return G.decoded(spark, d)
+def _decoded(spark: SparkSession, d: str, *only: str) -> DataFrame:
+    return G.decoded(spark, d, *only)
 
 
-def _writes(spark: SparkSession, d: str) -> DataFrame:
-    return G.object_writes(_decoded(spark, d))
+def _writes(spark: SparkSession, d: str, *only: str) -> DataFrame:
+    return G.object_writes(_decoded(spark, d, *only))
 
 
-def _ok(decoded: DataFrame, *routes: str) -> DataFrame:
-    return decoded.where((F.col("status") == "ok") & F.col("route").isin(*routes))
+def _ok(spark: SparkSession, d: str, *routes: str) -> DataFrame:
+    return _decoded(spark, d, *routes).where("status = 'ok'")
 
 
 # ---------------------------------------------------------------- messages
@@ -82,7 +82,7 @@ def unquote_payload(spark: SparkSession, d: str) -> DataFrame:
 
 def decode_request(spark: SparkSession, d: str) -> DataFrame:
     """New-request payloads decoded into typed requests with their samples."""
-    dec = _decoded(spark, d).where((F.col("route") == NEW_REQUEST) & F.col("text").isNotNull())
+    dec = _decoded(spark, d, NEW_REQUEST).where("text IS NOT NULL")
     status = F.when(F.col("reason").isin("bad_json", "bad_uuid"), F.col("reason")).otherwise(F.lit("ok"))
     ok = status == "ok"
     rec = normalize("req.d", REQUEST)
@@ -101,7 +101,7 @@ def _history_status() -> F.Column:
 
 def decode_request_history(spark: SparkSession, d: str) -> DataFrame:
     """Request-update payloads decoded into ordered arrays of versions."""
-    dec = _decoded(spark, d).where((F.col("route") == UPDATE_REQUEST) & F.col("text").isNotNull())
+    dec = _decoded(spark, d, UPDATE_REQUEST).where("text IS NOT NULL")
     ok = _history_status() == "ok"
     h = F.col("req_hist.d")
     first = F.coalesce(F.try_variant_get(F.try_element_at(h, F.lit(1)).getField("igoRequestId"), "$", "string"),
@@ -114,7 +114,7 @@ def decode_request_history(spark: SparkSession, d: str) -> DataFrame:
 
 def decode_sample_history(spark: SparkSession, d: str) -> DataFrame:
     """Sample-update payloads decoded into ordered arrays of versions."""
-    dec = _decoded(spark, d).where((F.col("route") == UPDATE_SAMPLE) & F.col("text").isNotNull())
+    dec = _decoded(spark, d, UPDATE_SAMPLE).where("text IS NOT NULL")
     ok = _history_status() == "ok"
     last = F.try_element_at(F.col("smp_hist.d"), F.lit(-1))
     pid = F.coalesce(F.try_variant_get(last.getField("primaryId"), "$", "string"), F.lit(""))
@@ -126,7 +126,7 @@ def decode_sample_history(spark: SparkSession, d: str) -> DataFrame:
 
 def decode_clinical_batch(spark: SparkSession, d: str) -> DataFrame:
     """Protobuf clinical batches decoded into ordered arrays of samples."""
-    dec = _decoded(spark, d).where(F.col("payload_format") == "protobuf")
+    dec = _decoded(spark, d, *CLINICAL_ROUTES).where(F.col("payload_format") == "protobuf")
     ok = F.coalesce(F.col("clin.ok"), F.lit(False))
     return dec.select("seq", "route", F.when(ok, "ok").otherwise("bad_protobuf").alias("status"),
                       F.when(ok, F.col("clin.samples")).alias("samples"))
@@ -157,14 +157,14 @@ def encode_json(spark: SparkSession, d: str) -> DataFrame:
 
 def request_header_job(spark: SparkSession, d: str) -> DataFrame:
     """Each valid new request with its samples set to null."""
-    dec = _ok(_decoded(spark, d), NEW_REQUEST)
+    dec = _ok(spark, d, NEW_REQUEST)
     return dec.select("seq", F.col("request_record.igoRequestId").alias("igo_request_id"),
                       to_compact_json(request_header(F.col("request_record"))).alias("header"))
 
 
 def explode_request_samples(spark: SparkSession, d: str) -> DataFrame:
     """Each sample of each valid new request as its own row, in list order."""
-    dec = _ok(_decoded(spark, d), NEW_REQUEST)
+    dec = _ok(spark, d, NEW_REQUEST)
     x = dec.select("seq", F.col("request_record.igoRequestId").alias("parent_request_id"),
                    F.posexplode("request_record.samples").alias("p", "s"))
     return x.select("seq", (F.col("p") + 1).cast("int").alias("pos"),
@@ -175,7 +175,7 @@ def explode_request_samples(spark: SparkSession, d: str) -> DataFrame:
 
 def latest_request_version(spark: SparkSession, d: str) -> DataFrame:
     """The stored (last) version of each valid request-update history."""
-    dec = _ok(_decoded(spark, d), UPDATE_REQUEST)
+    dec = _ok(spark, d, UPDATE_REQUEST)
     samples = F.col("request_record.samples")
     return dec.select("seq", F.col("request_record.igoRequestId").alias("igo_request_id"),
                       F.when(samples.isNotNull(), F.size(samples)).cast("int").alias("embedded_samples"),
@@ -184,15 +184,14 @@ def latest_request_version(spark: SparkSession, d: str) -> DataFrame:
 
 def latest_sample_version(spark: SparkSession, d: str) -> DataFrame:
     """The stored (last) version of each valid sample-update history."""
-    dec = _ok(_decoded(spark, d), UPDATE_SAMPLE)
+    dec = _ok(spark, d, UPDATE_SAMPLE)
     return dec.select("seq", F.col("sample_record.primaryId").alias("primary_id"),
                       F.col("sample_record.additionalProperties.igoRequestId").alias("request_id"),
                       to_compact_json(F.col("sample_record")).alias("version"))
 
 
 def _decodable_clinical(spark: SparkSession, d: str) -> DataFrame:
-    dec = _decoded(spark, d)
-    return dec.where(F.col("route").isin(*CLINICAL_ROUTES) & F.coalesce(F.col("clin.ok"), F.lit(False)))
+    return _decoded(spark, d, *CLINICAL_ROUTES).where("clin.ok")
 
 
 def explode_clinical_samples(spark: SparkSession, d: str) -> DataFrame:
@@ -214,7 +213,7 @@ def object_key(spark: SparkSession, d: str) -> DataFrame:
 
 def samples_written(spark: SparkSession, d: str) -> DataFrame:
     """Samples each valid new request or clinical batch writes."""
-    dec = _ok(_decoded(spark, d), NEW_REQUEST, *CLINICAL_ROUTES)
+    dec = _ok(spark, d, NEW_REQUEST, *CLINICAL_ROUTES)
     return dec.select("seq", "route", A.samples_written(F.col("route")).cast("int").alias("samples_written"))
 
 
@@ -226,41 +225,41 @@ def gateway_ingest(spark: SparkSession, d: str) -> DataFrame:
 
 
 def new_request_ingest(spark: SparkSession, d: str) -> DataFrame:
-    w = _writes(spark, d).where(F.col("route") == NEW_REQUEST)
+    w = _writes(spark, d, NEW_REQUEST)
     return w.select("seq", "pos", "received_at", "entity_id", "object_key", "body")
 
 
 def request_update_ingest(spark: SparkSession, d: str) -> DataFrame:
-    w = _writes(spark, d).where(F.col("route") == UPDATE_REQUEST)
+    w = _writes(spark, d, UPDATE_REQUEST)
     return w.select("seq", "received_at", "entity_id", "object_key", F.col("versions").cast("int"), "body")
 
 
 def sample_update_ingest(spark: SparkSession, d: str) -> DataFrame:
-    w = _writes(spark, d).where(F.col("route") == UPDATE_SAMPLE)
+    w = _writes(spark, d, UPDATE_SAMPLE)
     return w.select("seq", "received_at", "entity_id", "request_id", "object_key",
                     F.col("versions").cast("int"), "body")
 
 
 def clinical_batch_ingest(spark: SparkSession, d: str) -> DataFrame:
-    w = _writes(spark, d).where(F.col("route").isin(*CLINICAL_ROUTES))
+    w = _writes(spark, d, *CLINICAL_ROUTES)
     return w.select("seq", "pos", "received_at", "route", F.col("entity_id").alias("primary_id"),
                     F.get_json_object("body", "$.cmoSampleName").alias("cmo_sample_name"), "object_key", "body")
 
 
-def _put(spark: SparkSession, d: str, kind: str) -> DataFrame:
-    return G.object_log_rows(_writes(spark, d).where(F.col("kind") == kind))
+def _put(spark: SparkSession, d: str, kind: str, *only: str) -> DataFrame:
+    return G.object_log_rows(_writes(spark, d, *only).where(F.col("kind") == kind))
 
 
 def put_requests(spark: SparkSession, d: str) -> DataFrame:
-    return _put(spark, d, "request")
+    return _put(spark, d, "request", NEW_REQUEST, UPDATE_REQUEST)
 
 
 def put_samples(spark: SparkSession, d: str) -> DataFrame:
-    return _put(spark, d, "sample")
+    return _put(spark, d, "sample", NEW_REQUEST, UPDATE_SAMPLE)
 
 
 def put_clinical(spark: SparkSession, d: str) -> DataFrame:
-    return _put(spark, d, "clinical")
+    return _put(spark, d, "clinical", *CLINICAL_ROUTES)
 
 
 def object_latest_state(spark: SparkSession, d: str) -> DataFrame:
@@ -271,7 +270,7 @@ def object_latest_state(spark: SparkSession, d: str) -> DataFrame:
 
 def clinical_current_samples(spark: SparkSession, d: str) -> DataFrame:
     """Current clinical sample per primary ID with the route that last wrote it."""
-    cur = G.current_objects(_writes(spark, d).where(F.col("destination") == "clinical"))
+    cur = G.current_objects(_writes(spark, d, *CLINICAL_ROUTES))
     return cur.select(F.get_json_object("body", "$.primaryId").alias("primary_id"),
                       F.get_json_object("body", "$.cmoSampleName").alias("cmo_sample_name"),
                       "route", "seq", "pos")

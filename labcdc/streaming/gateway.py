@@ -70,7 +70,8 @@ class GatewayBatch:
         # Every delivery counts, including redeliveries of messages handled earlier.
         write_batch(batch.groupBy("seq").agg(F.count(F.lit(1)).alias("deliveries")), self.root, DELIVERIES, batch_id,
                     attempt)
-        msgs = distinct_messages(batch).withColumn("seq_range", self._seq_range()).persist()
+        arrived = distinct_messages(batch).withColumn("seq_range", self._seq_range()).persist()
+        msgs = arrived
         # The seq ranges of one batch: a short list, bounded by the time the batch spans.
         ranges = [r[0] for r in msgs.select("seq_range").distinct().collect()]
         seen = read_committed(spark, self.root, SEEN, before=batch_id)
@@ -103,7 +104,7 @@ class GatewayBatch:
                                    f"{self.export_root.rstrip('/')}/batch_id={batch_id}/attempt={attempt}")
         finally:
             decoded.unpersist()
-            msgs.unpersist()
+            arrived.unpersist()
             if writes is not None:
                 writes.unpersist()
 
