@@ -27,6 +27,7 @@ SKIPPED_ROLES = set("navigation banner contentinfo complementary search dialog a
 SKIPPED_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|cookies?|disqus|footer|masthead|menu|modal|nav|navbar|"
     r"navigation|newsletter|notice|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?:$|[\s_-])", re.I)
+CUT_TAG = re.compile(r"<[A-Za-z/!][^<>]*\Z")  # where a page breaks off inside a tag
 CLOSED_BY_BLOCK = {"p"}
 CLOSED_BY_SAME = {"li": {"ul", "ol"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td": {"tr"}, "th": {"tr"}, "option": {"select"}}
 
@@ -171,7 +172,7 @@ def blocks(node: Node) -> list[str]:
 def main_text(html: str | None) -> str:
     """The article of a page, a line for each block; empty for a page without text."""
     tree = Tree()
-    tree.feed(html or "")
+    tree.feed(CUT_TAG.sub("", html or ""))
     tree.close()
     return "\n".join(blocks(article(tree.root)))
 
