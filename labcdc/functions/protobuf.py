@@ -15,6 +15,10 @@ repeated ``Sample``; a sample has field 1 ``primaryId`` and field 2
 
 from __future__ import annotations
 
+import base64
+import json
+from dataclasses import dataclass
+
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -90,3 +94,63 @@ def decode_clinical(payload: Column, descriptor: bytes | None = None, message: s
     # Marked nondeterministic so the optimizer evaluates it exactly once per row
     # instead of copying it into every filter that reads its result.
     return _decode.asNondeterministic()(payload)
+
+
+@dataclass(frozen=True)
+class BatchSchema:
+    """A caller's protobuf schema of clinical batches.
+
+    ``descriptor`` is a serialized FileDescriptorProto, ``message`` the full
+    name of the batch message, ``records`` its repeated field of records and
+    ``key`` the text field that identifies a record.
+    """
+
+    descriptor: bytes
+    message: str
+    records: str
+    key: str
+
+
+def decode_records(payload: Column, schema: BatchSchema) -> Column:
+    """``struct<ok, records: array<struct<key, body>>>`` of a batch in the caller's schema.
+
+    ``body`` is JSON with exactly the schema's fields, under their own names.
+    """
+    descriptor, message, records, key = schema.descriptor, schema.message, schema.records, schema.key
+    cache = {}
+
+    def batch_class():
+        if "cls" not in cache:
+            from google.protobuf import descriptor_pb2, descriptor_pool, message_factory
+
+            pool = descriptor_pool.DescriptorPool()
+            pool.Add(descriptor_pb2.FileDescriptorProto.FromString(descriptor))
+            cache["cls"] = message_factory.GetMessageClass(pool.FindMessageTypeByName(message))
+        return cache["cls"]
+
+    def plain(value):
+        if hasattr(value, "DESCRIPTOR"):
+            return {f.name: plain(getattr(value, f.name)) for f in value.DESCRIPTOR.fields}
+        if isinstance(value, bytes):
+            return base64.b64encode(value).decode()
+        return value if isinstance(value, (str, int, float)) else [plain(v) for v in value]
+
+    def decode_one(p):
+        from google.protobuf.message import DecodeError
+
+        try:
+            batch = batch_class().FromString(p)
+        except DecodeError:
+            return {"ok": False, "records": None}
+        return {"ok": True, "records": [
+            {"key": getattr(r, key), "body": json.dumps(plain(r), ensure_ascii=False, separators=(",", ":"))}
+            for r in getattr(batch, records)]}
+
+    arrow_type = pa.struct([("ok", pa.bool_()),
+                            ("records", pa.list_(pa.struct([("key", pa.string()), ("body", pa.string())])))])
+
+    @F.arrow_udf("ok boolean, records array<struct<key string, body string>>")
+    def _decode(col: pa.Array) -> pa.Array:
+        return pa.array([None if p is None else decode_one(p) for p in col.to_pylist()], type=arrow_type)
+
+    return _decode.asNondeterministic()(payload)

@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from labcdc.functions.names import (
     CLINICAL_DESTINATION, CLINICAL_SUFFIX, IGO_DESTINATION, REQUEST_SUFFIX, SAMPLE_SUFFIX, object_key,
 )
+from labcdc.functions.protobuf import BatchSchema, decode_records
 from labcdc.functions.records import to_compact_json
-from labcdc.operators.decode import NEW_REQUEST, UPDATE_REQUEST, UPDATE_SAMPLE
+from labcdc.operators.decode import NEW_REQUEST, UPDATE_REQUEST, UPDATE_SAMPLE, evaluate_once
 from labcdc.schemas import CLINICAL_ROUTES, REQUEST_TYPE
 
 _SAMPLES_TYPE = REQUEST_TYPE["samples"].dataType
@@ -90,3 +91,21 @@ def records_written(route: Column) -> Column:
     return (F.when(route == NEW_REQUEST, 1 + F.when(samples.isNotNull(), F.size(samples)).otherwise(0))
             .when(route.isin(UPDATE_REQUEST, UPDATE_SAMPLE), F.lit(1))
             .when(route.isin(*CLINICAL_ROUTES), F.when(batch.isNotNull(), F.size(batch)).otherwise(0)))
+
+
+def own_schema_batches(messages: DataFrame, schema: BatchSchema) -> DataFrame:
+    """Clinical messages decoded under a caller's schema: adds ``reason`` (null when valid) and ``records``.
+
+    Works on batches and streams alike; rows with a ``reason`` belong in quarantine.
+    """
+    decoded = evaluate_once(messages.select("*", decode_records(F.col("payload"), schema).alias("batch")))
+    reason = (F.when(~F.col("batch.ok"), "bad_protobuf")
+              .when(F.exists("batch.records", lambda r: r.getField("key") == ""), "empty_key"))
+    return decoded.select(*messages.columns, reason.alias("reason"), F.col("batch.records").alias("records"))
+
+
+def own_schema_writes(batches: DataFrame) -> DataFrame:
+    """One object write per record of the valid batches, in batch order."""
+    return (batches.where("reason IS NULL").select("seq", F.posexplode("records").alias("p", "r"))
+            .select("seq", (F.col("p") + 1).alias("pos"), object_key(F.col("r.key"), CLINICAL_SUFFIX).alias("object_key"),
+                    "r.body"))

@@ -155,10 +155,13 @@ def sample_identifiers(value: Column) -> list[Column]:
     return [ids[k].alias(k) for k in SAMPLE_ID_PATHS]
 
 
-def bronze_samples(raw: DataFrame, keep_lineage: bool = False) -> DataFrame:
-    """Sample rows of the raw table: six identifiers, ``SAMPLE_JSON`` and ``INGEST_TIME``."""
+def bronze_samples(raw: DataFrame, keep_lineage: bool = False, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Sample rows of the raw table: six identifiers, ``SAMPLE_JSON`` and ``INGEST_TIME``.
+
+    ``extra`` columns of ``raw`` are carried along.
+    """
     cols = [*sample_identifiers(F.col("value")), F.col("value").alias("SAMPLE_JSON"),
-            F.col("ingestTime").alias("INGEST_TIME")]
+            F.col("ingestTime").alias("INGEST_TIME"), *extra]
     if keep_lineage:
         cols += [F.col("file_modification_time").alias("FILE_MODIFICATION_TIME"),
                  F.col("fullFilePath").alias("FILE_PATH")]
@@ -195,3 +198,59 @@ def unseen_versions(files: DataFrame, ledger: DataFrame) -> DataFrame:
     new = files.join(ledger.select(*key), key, "left_anti")
     return (new.dropDuplicates([*key, "content"])
             .select(*key, utf8_text(F.col("content")).alias("value")))
+
+
+def with_ledger_state(versions: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Add ``known``: the ledger has an entry of equal path, modification time and length."""
+    key = ["path", "modification_time", "length"]
+    entries = ledger.select(*key).distinct().withColumn("known", F.lit(True))
+    return versions.join(entries, key, "left").withColumn("known", F.coalesce("known", F.lit(False)))
+
+
+def silver_sample_changes(bronze: DataFrame) -> DataFrame:
+    """Rows of the latest-sample table that new versions insert or update.
+
+    ``bronze`` holds the parsed rows of all versions with lineage and
+    ``known``, true for those that the stored table was built from.  A tie in
+    everything keeps the stored row.
+    """
+    keys = ["IGO_REQUEST_ID", "IGO_PRIMARY_ID"]
+    rest = [c for c in BRONZE_SAMPLE_COLUMNS if c not in keys]
+    order = F.struct("INGEST_TIME", "FILE_MODIFICATION_TIME", "FILE_PATH", "SAMPLE_JSON", "known")
+    latest = bronze.groupBy(*keys).agg(F.max_by(F.struct(*rest, "known"), order).alias("row"),
+                                       F.max("known").alias("stored"))
+    return (latest.where("NOT row.known")
+            .select(F.when(F.col("stored"), "update").otherwise("insert").alias("change"), *keys,
+                    *[F.col(f"row.{c}") for c in rest]))
+
+
+def fastq_manifest(silver: DataFrame) -> DataFrame:
+    """One row per read file of each latest sample, with its library, run and lanes.
+
+    Positions start at 1 and count null elements.  A value of another JSON
+    type than the record model declares is null.
+    """
+    parsed = F.from_json(F.concat(F.lit('{"d":'), F.col("SAMPLE_JSON"), F.lit("}")),
+                         "d struct<libraries: variant>, _corrupt string", STRICT_JSON_OPTIONS)
+
+    def text(v: str, path: str) -> Column:
+        return F.expr(f"CASE WHEN schema_of_variant(try_variant_get({v}, '{path}', 'variant')) = 'STRING'"
+                      f" THEN try_variant_get({v}, '{path}', 'string') END")
+
+    def elements(v: str, path: str, position: str, element: str) -> Column:
+        return F.posexplode(F.expr(f"try_variant_get({v}, '{path}', 'array<variant>')")).alias(position, element)
+
+    keys = [F.col("IGO_REQUEST_ID").alias("igo_request_id"), F.col("IGO_PRIMARY_ID").alias("primary_id")]
+    lanes = ("transform(try_variant_get(run, '$.flowCellLanes', 'array<variant>'), l -> CASE WHEN schema_of_variant(l)"
+             " IN ('BIGINT', 'INT', 'SMALLINT', 'TINYINT') THEN try_variant_get(l, '$', 'bigint') END)")
+    samples = (silver.where(single_value(F.col("SAMPLE_JSON"))).select(*keys, parsed.alias("p"))
+               .where("p._corrupt IS NULL").select("igo_request_id", "primary_id", F.col("p.d.libraries").alias("libraries")))
+    libraries = samples.select("igo_request_id", "primary_id", elements("libraries", "$", "l", "library"))
+    runs = libraries.select("igo_request_id", "primary_id", "l", text("library", "$.libraryIgoId").alias("library_igo_id"),
+                            elements("library", "$.runs", "r", "run"))
+    files = runs.select("igo_request_id", "primary_id", "l", "r", "library_igo_id", text("run", "$.runId").alias("run_id"),
+                        text("run", "$.flowCellId").alias("flow_cell_id"), text("run", "$.runDate").alias("run_date"),
+                        F.expr(lanes).alias("lanes"), elements("run", "$.fastqs", "f", "file"))
+    return files.select("igo_request_id", "primary_id", (F.col("l") + 1).alias("library_pos"),
+                        (F.col("r") + 1).alias("run_pos"), (F.col("f") + 1).alias("file_pos"), "library_igo_id", "run_id",
+                        "flow_cell_id", "run_date", "lanes", text("file", "$").alias("fastq")).where("fastq IS NOT NULL")

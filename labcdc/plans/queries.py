@@ -13,16 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labcdc.functions.clock import ingest_date, ingest_time
+from labcdc.functions.protobuf import BatchSchema
 from labcdc.functions.records import normalize, to_compact_json
 from labcdc.functions.text import unquote
 from labcdc.operators import audit as A
 from labcdc.operators import landing as L
 from labcdc.operators import objects as O
 from labcdc.operators import reports as R
+from labcdc.operators import timeline as TL
 from labcdc.operators.decode import NEW_REQUEST, UPDATE_REQUEST, UPDATE_SAMPLE
-from labcdc.operators.entities import request_header
+from labcdc.operators.entities import own_schema_batches, own_schema_writes, request_header
 from labcdc.operators.messages import distinct_messages
-from labcdc.operators.routing import assign_routes
+from labcdc.operators.routing import assign_routes, on_routes
 from labcdc.plans import gateway as G
 from labcdc.schemas import CLINICAL_ROUTES, REQUEST, SAMPLE
 from labcdc.session import use_utc
@@ -328,6 +330,64 @@ def messages_to_silver_requests(spark: SparkSession, d: str) -> DataFrame:
     return G.silver_requests_from_bronze(G.bronze_requests_from_writes(_writes(spark, d)))
 
 
+def clinical_sample_match(spark: SparkSession, d: str) -> DataFrame:
+    """Current clinical samples whose research sample is missing or named otherwise, and those that match."""
+    return R.clinical_sample_match(G.current_objects(_writes(spark, d, NEW_REQUEST, UPDATE_SAMPLE, *CLINICAL_ROUTES)))
+
+
+def request_documents(spark: SparkSession, d: str) -> DataFrame:
+    """Full documents of the current requests, with their current samples."""
+    return R.request_documents(G.current_objects(_writes(spark, d, NEW_REQUEST, UPDATE_REQUEST, UPDATE_SAMPLE)))
+
+
+def specimen_schema() -> BatchSchema:
+    """A clinical schema of specimens with a revision number, as a laboratory might bring its own."""
+    from google.protobuf import descriptor_pb2
+
+    field = descriptor_pb2.FieldDescriptorProto
+    file = descriptor_pb2.FileDescriptorProto(name="specimens.proto", package="specimens", syntax="proto3")
+    file.message_type.add(name="SpecimenBatch").field.add(
+        name="specimens", number=1, type=field.TYPE_MESSAGE, label=field.LABEL_REPEATED, type_name=".specimens.Specimen")
+    specimen = file.message_type.add(name="Specimen")
+    for name, number, kind in [("specimenId", 1, field.TYPE_STRING), ("label", 2, field.TYPE_STRING),
+                               ("revision", 7, field.TYPE_INT64)]:
+        specimen.field.add(name=name, number=number, type=kind, label=field.LABEL_OPTIONAL)
+    return BatchSchema(file.SerializeToString(), "specimens.SpecimenBatch", "specimens", "specimenId")
+
+
+def clinical_own_schema(spark: SparkSession, d: str, schema: BatchSchema | None = None) -> DataFrame:
+    """Clinical objects decoded under the caller's own protobuf schema (default: ``specimen_schema``)."""
+    clinical = distinct_messages(on_routes(_messages(spark, d), tables.subject_routes(spark, d), CLINICAL_ROUTES))
+    return own_schema_writes(own_schema_batches(clinical, schema or specimen_schema()))
+
+
+def late_deliveries(spark: SparkSession, d: str) -> DataFrame:
+    """Messages delivered an hour or more after their predecessor in the stream."""
+    messages = _messages(spark, d)
+    return TL.late_deliveries(messages, TL.cut_points(messages, "seq")).select(
+        "hour", "seq", "subject", "first_received_at", "delay_seconds", "overtaken", "late_in_hour")
+
+
+def record_change_log(spark: SparkSession, d: str) -> DataFrame:
+    """Changed fields from one version of each stored request and sample to the next."""
+    writes = _writes(spark, d, NEW_REQUEST, UPDATE_REQUEST, UPDATE_SAMPLE)
+    return TL.field_changes(writes, TL.cut_points(_messages(spark, d), "seq"))
+
+
+def _arrival_cuts(spark: SparkSession, d: str) -> list[float]:
+    return TL.cut_points(_messages(spark, d).select(F.unix_micros("received_at").alias("t")), "t")
+
+
+def object_store_session(spark: SparkSession, d: str) -> DataFrame:
+    """What gets and deletes find when they and the gateway's puts run in time order."""
+    return TL.store_session(_writes(spark, d), tables.object_requests(spark, d), _arrival_cuts(spark, d))
+
+
+def object_version_history(spark: SparkSession, d: str) -> DataFrame:
+    """Every written version with the interval in which it was current."""
+    return TL.version_history(_writes(spark, d), tables.object_requests(spark, d), _arrival_cuts(spark, d))
+
+
 # ---------------------------------------------------------------- landing files
 
 def _landing(spark: SparkSession, d: str) -> DataFrame:
@@ -389,6 +449,18 @@ def landing_overwrite_rescan(spark: SparkSession, d: str) -> DataFrame:
     return L.unseen_versions(_landing(spark, d), tables.ingest_ledger(spark, d))
 
 
+def fastq_manifest(spark: SparkSession, d: str) -> DataFrame:
+    """Sequencing read files of the latest samples."""
+    return L.fastq_manifest(silver_samples(spark, d))
+
+
+def silver_catch_up(spark: SparkSession, d: str) -> DataFrame:
+    """Rows of the latest-sample table that file versions missing from the ledger insert or update."""
+    versions = L.with_ledger_state(L.visible_versions(_landing(spark, d), LANDING_ROOT), tables.ingest_ledger(spark, d))
+    raw = L.bronze_raw(versions, LANDING_ROOT, extra=("known",))
+    return L.silver_sample_changes(L.bronze_samples(raw, keep_lineage=True, extra=("known",)))
+
+
 # ---------------------------------------------------------------- object store
 
 def _objects(spark: SparkSession, d: str) -> DataFrame:
