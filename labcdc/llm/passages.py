@@ -92,10 +92,11 @@ def repeated_windows(texts: DataFrame, window: int = 50) -> DataFrame:
         # A window is of interest if one of the blocks that start in its first half is shared.
         sums = np.concatenate([[0], np.cumsum(hit)])
         at = np.flatnonzero(sums[window - block + 1:][:n] > sums[:n]) if n else np.empty(0, np.int64)
-        a, b = (rolling(hashes, window, f)[at].view(np.int64) if n else np.empty(0, np.int64) for f in FACTORS)
-        return [a, b, np.full(len(at), id_), np.full(len(at), doc), at.astype(np.int32)]
+        a, b = (rolling(hashes, window, f)[at] if n else np.empty(0, np.uint64) for f in FACTORS)
+        # 96 bits tell all windows of a large corpus apart and are a quarter less to shuffle than 128.
+        return [a.view(np.int64), (b >> np.uint64(32)).astype(np.uint32).view(np.int32), np.full(len(at), id_), np.full(len(at), doc), at.astype(np.int32)]
 
-    windows = _per_text(texts, extended, "a long, b long, id long, doc long, start int")
+    windows = _per_text(texts, extended, "a long, b int, id long, doc long, start int")
     firsts = (windows.groupBy("a", "b").agg(F.min("id").alias("first"), F.max("id").alias("last"))
               .where("first < last").select("a", "b", "first"))
     return windows.join(own_exchange(firsts), ["a", "b"]).where("id > first").select("doc", "start")
