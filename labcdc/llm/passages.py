@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labcdc.llm import bitfilter
-from labcdc.llm.text import LAST_ID, materialized, own_exchange, packed_row
+from labcdc.llm.text import LAST_ID, materialized, own_exchange, packed_row, use_small_batches
 
 FILTER_BITS = 27  # 16 MB at any size of the corpus
 FACTORS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)  # odd numbers, one for each half of a window's hash
@@ -110,6 +110,7 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     space).  Rows that share an id are one document; null ids are one document
     that comes last; a null text has no words.
     """
+    use_small_batches(docs.sparkSession)
     id_ = F.coalesce(F.col(id_col).cast("long"), F.lit(LAST_ID))
     rows = docs.select(packed_row(docs).alias("row"), id_.alias("id"), F.xxhash64(id_, F.col(text_col)).alias("doc"),
                        F.col(text_col).alias("text"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import string
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labcdc.session import shared_dir
@@ -42,6 +42,14 @@ def unpacked(df: DataFrame, row: str, text_col: str, text: Column) -> DataFrame:
     return df.select(*[(text if f == text_col else F.col(row)[f]).alias(f) for f in fields])
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Let the session hand texts to Python in batches of at most 4 MB, however long they are.
+
+    Each task holds a few copies of a batch, in the JVM and in Python.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(4 << 20))
+
+
 def materialized(df: DataFrame) -> DataFrame:
     """The rows written to the shared checkpoint folder and read from there.
 
