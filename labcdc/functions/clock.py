@@ -2,7 +2,7 @@
 
 Ingest time is kept at a fixed UTC-5 offset all year (no daylight saving) and
 formatted to the second with the fraction dropped.  The jobs run with the
-session time zone set to UTC (see :func:`labcdc.session.use_utc`), so the
+session time zone set to UTC (see :func:`labcdc.session.use_job_settings`), so the
 shift is plain timestamp arithmetic.
 """
 

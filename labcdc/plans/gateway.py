@@ -19,7 +19,7 @@ from labcdc.operators.landing import BRONZE_REQUEST_COLUMNS, BRONZE_SAMPLE_COLUM
 from labcdc.operators.latest import latest_per_key
 from labcdc.operators.messages import distinct_messages
 from labcdc.operators.routing import assign_routes, on_routes
-from labcdc.session import use_utc
+from labcdc.session import use_job_settings
 from labcdc.sources import tables
 
 WRITE_COLUMNS = ["seq", "pos", "received_at", "destination", "object_key", "body"]
@@ -36,7 +36,7 @@ def decode(messages: DataFrame, routes: DataFrame, *only: str) -> DataFrame:
 
 
 def decoded(spark: SparkSession, tables_dir: str, *only: str) -> DataFrame:
-    use_utc(spark)
+    use_job_settings(spark)
     return decode(tables.messages(spark, tables_dir), tables.subject_routes(spark, tables_dir), *only)
 
 

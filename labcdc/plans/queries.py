@@ -27,7 +27,7 @@ from labcdc.operators.messages import distinct_messages
 from labcdc.operators.routing import assign_routes, on_routes
 from labcdc.plans import gateway as G
 from labcdc.schemas import CLINICAL_ROUTES, REQUEST, SAMPLE
-from labcdc.session import use_utc
+from labcdc.session import use_job_settings
 from labcdc.sources import tables
 
 # Folder the landing files are written to, as recorded in the raw table's
@@ -36,7 +36,7 @@ LANDING_ROOT = "/mnt/landing/gateway"
 
 
 def _messages(spark: SparkSession, d: str) -> DataFrame:
-    use_utc(spark)
+    use_job_settings(spark)
     return tables.messages(spark, d)
 
 
@@ -391,7 +391,7 @@ def object_version_history(spark: SparkSession, d: str) -> DataFrame:
 # ---------------------------------------------------------------- landing files
 
 def _landing(spark: SparkSession, d: str) -> DataFrame:
-    use_utc(spark)
+    use_job_settings(spark)
     return tables.landing_files(spark, d)
 
 

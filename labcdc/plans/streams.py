@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from labcdc.operators.messages import subject_filter
 from labcdc.plans.queries import LANDING_ROOT
 from labcdc.schemas import LANDING_FILE_SCHEMA, MESSAGE_SCHEMA
-from labcdc.session import new_run_dir, use_utc
+from labcdc.session import new_run_dir, use_job_settings
 from labcdc.sources import tables
 from labcdc.streaming import gateway as GS
 from labcdc.streaming import landing as LS
@@ -45,7 +45,7 @@ def landing_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def message_stream_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deliveries whose subject matches the request filter, consumed as a checkpointed stream."""
-    use_utc(spark)
+    use_job_settings(spark)
     run = new_run_dir(spark, "message-stream")
     q = (message_stream(spark, tables_dir).where(subject_filter(F.col("subject"), REQUEST_SUBJECTS))
          .writeStream.format("parquet").option("checkpointLocation", f"{run}/_checkpoint")
@@ -63,7 +63,7 @@ def run_gateway(spark: SparkSession, tables_dir: str, root: str, restarts: int =
 
 def commit_after_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Object writes of the restartable gateway stream (run, stopped, restarted)."""
-    use_utc(spark)
+    use_job_settings(spark)
     root = new_run_dir(spark, "gateway")
     run_gateway(spark, tables_dir, root)
     return GS.object_log(spark, root).select("seq", "pos", "destination", "object_key", "body")
@@ -71,7 +71,7 @@ def commit_after_write(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def landing_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The landing flow as streams: raw, parsed and latest-state tables; returns silver_samples."""
-    use_utc(spark)
+    use_job_settings(spark)
     layout = LS.LandingLayout(new_run_dir(spark, "landing"))
     LS.run_all(spark, landing_stream(spark, tables_dir), layout, LANDING_ROOT)
     for name in ("silver_requests", "silver_samples"):
@@ -81,7 +81,7 @@ def landing_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def table_stream_read(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw table read by two independent incremental consumers; rows each consumer took, by ingest date."""
-    use_utc(spark)
+    use_job_settings(spark)
     layout = LS.LandingLayout(new_run_dir(spark, "raw-consumers"))
     LS.start_raw(landing_stream(spark, tables_dir), layout, LANDING_ROOT).awaitTermination()
     for q in (LS.start_bronze_requests(spark, layout), LS.start_bronze_samples(spark, layout)):

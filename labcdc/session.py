@@ -7,20 +7,26 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs rely on: UTC wall clock, adaptive execution with skew
-# handling, and strict SQL semantics.
+# handling, strict SQL semantics, and repeated JSON keys taken as valid.
 JOB_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.ansi.enabled": "true",
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
-def use_utc(spark: SparkSession) -> None:
-    """Run the session's SQL clock in UTC; ingest times are computed from it."""
-    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
-        spark.conf.set("spark.sql.session.timeZone", "UTC")
+def use_job_settings(spark: SparkSession) -> None:
+    """Give the session the settings that results depend on.
+
+    The SQL clock runs in UTC, since ingest times are computed from it, and of
+    a key repeated in a JSON object the last value counts.
+    """
+    for key in ("spark.sql.session.timeZone", "spark.sql.variant.allowDuplicateKeys"):
+        if spark.conf.get(key) != JOB_CONF[key]:
+            spark.conf.set(key, JOB_CONF[key])
 
 
 def local_session(app: str = "labcdc", cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:

@@ -26,7 +26,7 @@ def folder_stream(spark: SparkSession, folder: str, max_files_per_trigger: int |
     """New files below ``folder`` as a stream of file versions.
 
     A streaming file source reads each path once; a file overwritten in place
-    is picked up by the ledger rescan (:func:`labcdc.streaming.landing.rescan`).
+    is picked up by :func:`labcdc.streaming.landing.ingest_folder`.
     """
     reader = spark.readStream.format("binaryFile").option("recursiveFileLookup", "true")
     if max_files_per_trigger:

@@ -16,9 +16,9 @@ micro-batch is handled by :class:`GatewayBatch` inside ``foreachBatch``:
 The stream checkpoint commits a batch only after ``foreachBatch`` returns.
 Every attempt writes to folders of its own and marks itself committed last;
 readers take one committed attempt per batch (see :mod:`.sinks`).  So a stop
-at any point followed by a restart loses nothing and duplicates nothing.  Deliveries are
-expected in arrival order, so the first delivery seen of a message is its
-earliest.
+at any point followed by a restart loses nothing and duplicates nothing.
+Deliveries may come in any order: each batch keeps the earliest arrival of its
+messages, and readers date a message by the earliest over all batches.
 """
 
 from __future__ import annotations
@@ -68,8 +68,8 @@ class GatewayBatch:
         spark = batch.sparkSession
         attempt = new_attempt()
         # Every delivery counts, including redeliveries of messages handled earlier.
-        write_batch(batch.groupBy("seq").agg(F.count(F.lit(1)).alias("deliveries")), self.root, DELIVERIES, batch_id,
-                    attempt)
+        write_batch(batch.groupBy("seq").agg(F.count(F.lit(1)).alias("deliveries"), F.min("received_at").alias("first_received_at")),
+                    self.root, DELIVERIES, batch_id, attempt)
         arrived = distinct_messages(batch).withColumn("seq_range", self._seq_range()).persist()
         msgs = arrived
         # The seq ranges of one batch: a short list, bounded by the time the batch spans.
@@ -133,8 +133,18 @@ def start(messages: DataFrame, routes: DataFrame, root: str, checkpoint: str,
     return writer.start()
 
 
+def table(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    """A table of the gateway; ``received_at`` is the message's earliest delivery in any batch."""
+    rows = read_committed(spark, root, name)
+    if rows is None or "received_at" not in rows.columns:
+        return rows
+    first = read_committed(spark, root, DELIVERIES).groupBy("seq").agg(F.min("first_received_at").alias("first_received_at"))
+    return rows.join(first, "seq", "left").select(
+        *[F.col("first_received_at").alias(c) if c == "received_at" else c for c in rows.columns])
+
+
 def object_log(spark: SparkSession, root: str) -> DataFrame | None:
-    return read_committed(spark, root, OBJECT_LOG)
+    return table(spark, root, OBJECT_LOG)
 
 
 def _merge_objects(changes: DataFrame) -> DataFrame:
@@ -179,10 +189,6 @@ def compact_objects(spark: SparkSession, root: str) -> int | None:
     return upto
 
 
-def table(spark: SparkSession, root: str, name: str) -> DataFrame | None:
-    return read_committed(spark, root, name)
-
-
 def outcome_totals(spark: SparkSession, root: str) -> DataFrame | None:
     """Running totals per ``(route, status, reason)`` over every committed batch.
 
@@ -203,7 +209,7 @@ def outcome_totals(spark: SparkSession, root: str) -> DataFrame | None:
 
 def hourly_outcomes(spark: SparkSession, root: str) -> DataFrame | None:
     """Messages per UTC hour of first delivery, route and status, over every committed batch."""
-    audit = read_committed(spark, root, AUDIT)
+    audit = table(spark, root, AUDIT)
     if audit is None:
         return None
     return (audit.groupBy(F.date_trunc("hour", F.col("received_at")).alias("hour"), "route", "status")

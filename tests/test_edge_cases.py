@@ -242,3 +242,9 @@ def test_decode_views(spark, tables):
     assert hist[5].status == "bad_json" and hist[8].status == "bad_uuid" and hist[11].last_request_id is None
     clin = {r.seq: r for r in Q.decode_clinical_batch(spark, tables).collect()}
     assert clin[19].status == "bad_protobuf" and clin[20].samples == []
+
+
+def test_repeated_key_does_not_hide_undeclared_fields(spark, tmp_path):
+    body = '{"igoRequestId":"RQ-1","genePanel":"a","genePanel":"b","labNotes":"x"}'
+    tables = write_tables(spark, str(tmp_path), messages=[message(1, "request.new", quoted(body))])
+    assert [tuple(r) for r in Q.undeclared_fields_report(spark, tables).collect()] == [("new_request", "labNotes", 1, 1)]

@@ -170,3 +170,42 @@ def test_landing_versions_ingested_once(spark, data_dir, scratch):
     listing.write.mode("append").parquet(source)
     LS.start_raw(spark.readStream.schema(LANDING_FILE_SCHEMA).parquet(source), layout, Q.LANDING_ROOT).awaitTermination()
     assert spark.read.parquet(layout.path("bronze_raw")).count() == n
+
+
+def test_earlier_delivery_in_a_later_batch_dates_the_message(spark, data_dir, scratch):
+    d = f"{data_dir}/sf0.001"
+    msgs = tables.messages(spark, d)
+    middle = msgs.select(F.percentile_approx(F.unix_micros("received_at"), 0.5)).first()[0]
+    early = F.unix_micros("received_at") <= middle
+    again = msgs.withColumn("received_at", F.col("received_at") + F.expr("interval 200 days"))
+    handler = GS.GatewayBatch(tables.subject_routes(spark, d), f"{scratch}/out")
+    for k, batch in enumerate([again, msgs.where(~early), msgs.where(early)]):
+        handler(batch, k)
+    audit = Q.message_audit(spark, d)
+    _same(GS.table(spark, handler.root, GS.AUDIT).select(*audit.columns), audit)
+    _same(GS.hourly_outcomes(spark, handler.root), Q.hourly_outcomes(spark, d))
+
+
+def test_overwritten_file_reaches_silver(spark, scratch):
+    folder, layout = f"{scratch}/landing", LS.LandingLayout(f"{scratch}/tables")
+    os.makedirs(f"{folder}/igo")
+
+    def put(name: str, cmo_name: str, time: int) -> None:
+        # A sample made up for this test.
+        with open(f"{folder}/igo/{name}_sample.json", "w") as f:
+            f.write(f'{{"primaryId":"{name}","cmoSampleName":"{cmo_name}","additionalProperties":{{"igoRequestId":"R"}}}}')
+        os.utime(f.name, (time, time))
+
+    def silver() -> dict:
+        return {r.IGO_PRIMARY_ID: r.CMO_SAMPLE_NAME for r in LS.silver_table(spark, layout, "silver_samples").collect()}
+
+    put("a", "old", 1_700_000_000)
+    put("b", "kept", 1_700_000_100)
+    LS.ingest_folder(spark, f"file:{folder}", layout)
+    assert silver() == {"a": "old", "b": "kept"}
+    put("a", "new", 1_700_090_000)
+    for _ in range(2):  # the second run finds nothing new
+        LS.ingest_folder(spark, f"file:{folder}", layout)
+        assert silver() == {"a": "new", "b": "kept"}
+        for table in ("bronze_raw", "bronze_samples"):
+            assert spark.read.parquet(layout.path(table)).count() == 3
