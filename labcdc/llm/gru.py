@@ -1,18 +1,20 @@
 """A small gated recurrent language model in numpy.
 
-The next word is predicted as its class and then the word within the class, so
-that no step computes a value for the whole vocabulary.  Documents run in
+The next word is predicted as its class and then the word within the class.
+The number of classes is the square root of the vocabulary's size, so that no
+step computes a value for the whole vocabulary.  Documents run in
 lanes beside each other; a lane's state is carried from window to window and
 cleared where a document begins.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 
-HIDDEN, CLASSES = 32, 32
+HIDDEN = 32
 LANES, STEPS = 128, 16
 SCORED_STEPS = 64
 CUT = 1024  # words after which a text starts anew in training, so that lanes stay even; scoring never cuts
@@ -21,13 +23,15 @@ Weights = dict[str, np.ndarray]
 
 
 def new_weights(counts: np.ndarray, seed: int = 1) -> Weights:
-    """Weights that start from the words' frequencies.  The vocabulary's size is a multiple of the number of classes."""
-    size = len(counts)
+    """Weights that start from the words' frequencies.  Entries that fill up the last class are next to impossible."""
+    classes = math.isqrt(max(len(counts) - 1, 0)) + 1
+    members = -(-len(counts) // classes)
+    size = classes * members
     rng = np.random.default_rng(seed)
-    shapes = {"words": (size, 3 * HIDDEN), "state": (HIDDEN, 3 * HIDDEN), "class": (HIDDEN, CLASSES), "class_bias": (CLASSES,),
-              "member": (CLASSES, HIDDEN, size // CLASSES), "member_bias": (CLASSES, size // CLASSES)}
+    shapes = {"words": (size, 3 * HIDDEN), "state": (HIDDEN, 3 * HIDDEN), "class": (HIDDEN, classes), "class_bias": (classes,),
+              "member": (classes, HIDDEN, members), "member_bias": (classes, members)}
     weights = {k: (np.zeros(s) if "bias" in k else rng.normal(0, 0.1, s)).astype(np.float32) for k, s in shapes.items()}
-    grouped = counts.reshape(CLASSES, -1) + 0.5
+    grouped = np.pad(counts + 0.5, (0, size - len(counts)), constant_values=1e-9).reshape(classes, members)
     weights["class_bias"][:], weights["member_bias"][:] = np.log(grouped.sum(axis=1)), np.log(grouped)
     weights["class_bias"] -= weights["class_bias"].max()
     weights["member_bias"] -= weights["member_bias"].max(axis=1, keepdims=True)
@@ -102,7 +106,7 @@ def recur(w: Weights, source: np.ndarray, fresh: np.ndarray, h: np.ndarray) -> t
 
 def predict(w: Weights, states: np.ndarray, target: np.ndarray, grads: Weights | None = None) -> tuple[np.ndarray, np.ndarray | None]:
     """Log-probability (natural) of each target; with ``grads`` also the loss gradient by state."""
-    size = w["member_bias"].shape[1]
+    classes, size = w["member_bias"].shape
     group, member = target // size, target % size
     rows = np.arange(len(target))
     by_class = _log_softmax(states @ w["class"] + w["class_bias"])
@@ -114,8 +118,8 @@ def predict(w: Weights, states: np.ndarray, target: np.ndarray, grads: Weights |
         grads["class"], grads["class_bias"] = states.T @ d, d.sum(axis=0)
         back = d @ w["class"].T
     order = np.argsort(group, kind="stable")
-    edges = np.searchsorted(group[order], np.arange(CLASSES + 1))
-    for c in range(CLASSES):
+    edges = np.searchsorted(group[order], np.arange(classes + 1))
+    for c in range(classes):
         at = order[edges[c]:edges[c + 1]]
         if not len(at):
             continue
@@ -132,7 +136,7 @@ def predict(w: Weights, states: np.ndarray, target: np.ndarray, grads: Weights |
 def gradients(w: Weights, source: np.ndarray, target: np.ndarray, owner: np.ndarray, fresh: np.ndarray,
               h: np.ndarray) -> tuple[Weights, np.ndarray, float]:
     """Gradients over one window (not beyond it), its last state and its log-likelihood."""
-    g = {k: np.zeros_like(v) for k, v in w.items()}
+    g = {k: np.zeros(v.shape, v.dtype) for k, v in w.items()}
     states, kept = recur(w, source, fresh, h)
     live = owner.ravel() >= 0
     score, back = predict(w, states.reshape(-1, HIDDEN)[live], target.ravel()[live], g)
@@ -171,10 +175,12 @@ class Trainer:
         for source, target, owner, fresh in lanes(runs, end):
             n = int((owner >= 0).sum())
             g, h, _ = gradients(self.weights, source, target, owner, fresh, h[:source.shape[1]])
+            seen = np.unique(source)  # the other words have no gradient
             for k, w in self.weights.items():
-                step = np.clip(g[k] / n * LANES, -CLIP, CLIP)
-                self.past[k] += step * step
-                w -= RATE * step / np.sqrt(self.past[k])
+                at = seen if k == "words" else slice(None)
+                step = np.clip(g[k][at] / n * LANES, -CLIP, CLIP)
+                self.past[k][at] += step * step
+                w[at] -= RATE * step / np.sqrt(self.past[k][at])
             self.tokens += n
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,7 +15,9 @@ from labcdc.llm import gru
 from labcdc.llm.text import lower_ascii, materialized, own_exchange, words
 
 END = ""  # the end token; no word is empty
-MODELLED = 1024  # entries of the recurrent model's vocabulary, the first for all rarer words
+COVERED = 0.8  # share of the training tokens whose words have an entry each in the recurrent model
+LEAST_MODELLED = 1022  # words that have one in any case
+BLOCK = 4096  # weights that travel together
 FREQUENT = 65_536  # words whose counts every task holds; the others' counts are joined
 WARM_UP = 2_000  # documents, about, that the replicas' common start is learnt from
 TEXTS = 2_000  # documents that run in lanes at once
@@ -47,11 +50,44 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[list[
         yield rows, texts
 
 
-def _indices(index: dict[str, int], text: list[str]) -> np.ndarray:
-    return np.fromiter((index.get(w, 0) for w in text), np.int32, len(text))
+class Entries(dict):
+    """The recurrent model's entry of each word: its own, or one of the first ``groups``, which rarer words share."""
 
+    def __init__(self, modelled: list[str], groups: int):
+        super().__init__((w, groups + i) for i, w in enumerate(modelled))
+        self.groups = groups
 
-def _averaged(train: DataFrame, index: dict[str, int], start: gru.Weights) -> gru.Weights:
+    def __reduce__(self) -> tuple:
+        return Entries, (list(self), self.groups)
+
+    def __missing__(self, word: str) -> int:
+        return zlib.crc32(word.encode()) % self.groups
+
+
+def modelled_words(counts: DataFrame) -> int:
+    """How many of the most frequent words, those of equal count together, hold ``COVERED`` of all tokens."""
+    by_count = counts.groupBy("c").agg(F.count(F.lit(1)).alias("k")).orderBy(F.desc("c")).collect()  # few: they add up to the tokens
+    left, found = COVERED * sum(r.c * r.k for r in by_count), 0
+    for r in by_count:
+        if left <= 0:
+            break
+        left -= r.c * r.k
+        found += r.k
+    return max(found, LEAST_MODELLED)
+
+
+def _indices(index: Entries, text: list[str]) -> np.ndarray:
+    return np.fromiter(map(index.__getitem__, text), np.int32, len(text))
+
+
+def _mean(blocks: pa.Table) -> pa.Table:
+    """The mean of one block of weights over all replicas."""
+    tokens = blocks["tokens"].to_numpy()
+    total = sum(np.frombuffer(v.as_py(), np.float32) * n for v, n in zip(blocks["value"], tokens))
+    return pa.table({"at": blocks["at"][:1], "value": pa.array([(total / tokens.sum()).astype(np.float32).tobytes()], pa.binary())})
+
+
+def _averaged(train: DataFrame, index: Entries, start: gru.Weights) -> gru.Weights:
     """The mean of replicas trained from one start, one on each partition, weighted by their tokens."""
     shared = train.sparkSession.sparkContext.broadcast((index, start))
 
@@ -61,16 +97,16 @@ def _averaged(train: DataFrame, index: dict[str, int], start: gru.Weights) -> gr
         for _, texts in _texts(batches):
             trainer.learn([_indices(own_index, t) for t in texts], own_index[END])
         if trainer.tokens:
-            values = gru.flat(trainer.weights).astype(float) * trainer.tokens
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(values), dtype=np.int32)), pa.array(values),
-                                              pa.array(np.full(len(values), float(trainer.tokens)))], ["at", "value", "tokens"])
+            values = gru.flat(trainer.weights)
+            blocks = [values[at:at + BLOCK].tobytes() for at in range(0, len(values), BLOCK)]
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(blocks), dtype=np.int32)), pa.array(blocks, pa.binary()),
+                                              pa.array(np.full(len(blocks), float(trainer.tokens)))], ["at", "value", "tokens"])
 
-    mean = (train.select("text").mapInArrow(replica, "at int, value double, tokens double").groupBy("at")
-            .agg((F.sum("value") / F.sum("tokens")).alias("value")).toArrow())  # one row for each weight
+    mean = (train.select("text").mapInArrow(replica, "at int, value binary, tokens double").groupBy("at")
+            .applyInArrow(_mean, "at int, value binary").toArrow().sort_by("at"))
     if not mean.num_rows:
         return start
-    values = np.empty(mean.num_rows)
-    values[mean["at"].to_numpy()] = mean["value"].to_numpy()
+    values = np.frombuffer(b"".join(mean["value"].to_pylist()), np.float32)
     return gru.unflat(values, start)
 
 
@@ -78,9 +114,10 @@ def score(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Da
     """Log10 probability of every whole document under both models.
 
     Words are in lower case (A-Z); each text ends with an end token.  The word
-    model adds half a count to each word.  The recurrent model predicts the most
-    frequent words and, as one entry, all rarer ones, which it weighs by their
-    counts.  It is trained on all documents not held out: a common start from a
+    model adds half a count to each word.  The recurrent model has an entry for
+    each of the words that make up ``COVERED`` of the training tokens.  The rarer
+    ones share entries, as many as the square root of their number, and are
+    weighed by their counts within an entry.  It is trained on all documents not held out: a common start from a
     bounded sample, then a replica for each partition, averaged.
 
     Returns ``id``, ``held_out``, ``n_tokens``, ``n_known`` (tokens seen in
@@ -91,28 +128,36 @@ def score(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Da
     train = rows.where("not held_out")
     counts = materialized(word_counts(train))
     all_tokens, distinct = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count(F.lit(1))).first()
-    top = {r.word: r.c for r in counts.orderBy(F.desc("c"), "word").limit(FREQUENT).collect()}
-    modelled = [END, *[w for w in top if w != END][:MODELLED - 2]]
-    index = {w: i + 1 for i, w in enumerate(modelled)}
+    n_modelled = modelled_words(counts)
+    top = {r.word: r.c for r in counts.orderBy(F.desc("c"), "word").limit(max(FREQUENT, n_modelled + 1)).collect()}
+    modelled = [END, *[w for w in top if w != END][:n_modelled]]
+    index = Entries(modelled, math.isqrt(max(distinct - len(modelled), 0)) + 1)
     spread = math.log10(all_tokens + 0.5 * (distinct + 1))
-    rare = all_tokens - sum(top.get(w, 0) for w in modelled)
-    rare_spread = math.log10(rare + 0.5 * (max(distinct - len(modelled), 0) + 1))
 
-    frequencies = np.zeros(MODELLED)
-    frequencies[0] = rare
-    frequencies[1:len(modelled) + 1] = [top.get(w, 0) for w in modelled]
+    # Tokens and words of each shared entry: all that fall to it, less those with an entry of their own.
+    tokens, kinds = np.zeros((2, index.groups))
+    shared_entry = F.crc32(F.encode("word", "utf-8")) % index.groups
+    for r in counts.groupBy(shared_entry.alias("at")).agg(F.sum("c").alias("c"), F.count(F.lit(1)).alias("k")).collect():
+        tokens[r["at"]], kinds[r["at"]] = r.c, r.k
+    for w in modelled:
+        if w in top:
+            at = index.__missing__(w)
+            tokens[at] -= top[w]
+            kinds[at] -= 1
+    rare_spread = np.log10(tokens + 0.5 * (kinds + 1))
+    frequencies = np.concatenate([tokens, [top.get(w, 0) for w in modelled]])
     n = train.count()
     sample = train.where(F.pmod(F.xxhash64("id", F.lit("start")), F.lit(max(n // WARM_UP, 1))) == 0).coalesce(1)
     weights = _averaged(train, index, _averaged(sample, index, gru.new_weights(frequencies)))
-    shared = docs.sparkSession.sparkContext.broadcast((index, top, weights))
-    schema = ("nth long, id long, held_out boolean, n_tokens long, n_known long, n_rare long, base double, rare double, model double, "
+    shared = docs.sparkSession.sparkContext.broadcast((index, top, weights, rare_spread))
+    schema = ("nth long, id long, held_out boolean, n_tokens long, n_known long, base double, rare double, model double, "
               "unknown array<string>")
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own_index, known, w = shared.value
+        own_index, known, w, spreads = shared.value
         logs = {word: math.log10(c + 0.5) for word, c in known.items()}
         names = [c.strip().split()[0] for c in schema.split(",")]
-        types = [pa.int64(), pa.int64(), pa.bool_(), *[pa.int64()] * 3, *[pa.float64()] * 3, pa.list_(pa.string())]
+        types = [pa.int64(), pa.int64(), pa.bool_(), *[pa.int64()] * 2, *[pa.float64()] * 3, pa.list_(pa.string())]
         for heads, texts in _texts(batches):
             coded = [_indices(own_index, t) for t in texts]
             model = gru.log_likelihood(w, coded, own_index[END]) / math.log(10)
@@ -121,8 +166,9 @@ def score(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Da
                 there = [logs.get(x) for x in text]
                 found = np.array([x or 0.0 for x in there])
                 seen = sum(x is not None for x in there)
-                out.append((*head, len(text) + 1, seen + (END in known), int((code == 0).sum()), found.sum() + logs.get(END, math.log10(0.5)),
-                            found[code == 0].sum(), value, [x for x, y in zip(text, there) if y is None]))
+                shares = code < own_index.groups
+                out.append((*head, len(text) + 1, seen + (END in known), found.sum() + logs.get(END, math.log10(0.5)),
+                            found[shares].sum() - spreads[code[shares]].sum(), value, [x for x, y in zip(text, there) if y is None]))
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], names)
 
     first = materialized(rows.select(F.monotonically_increasing_id().alias("nth"), "id", "held_out", "text").mapInArrow(scored, schema))
@@ -135,4 +181,4 @@ def score(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Da
     return first.join(less, "nth", "left").select(
         "id", "held_out", "n_tokens", (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
         F.lit(all_tokens).cast("long").alias("train_tokens"), (F.col("base") + more - F.col("n_tokens") * spread).alias("base_score"),
-        (F.col("model") + F.col("rare") + more - F.col("n_rare") * rare_spread).alias("score"))
+        (F.col("model") + F.col("rare") + more).alias("score"))

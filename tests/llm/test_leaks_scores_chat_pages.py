@@ -8,6 +8,7 @@ from __future__ import annotations
 import collections
 import itertools
 import math
+import pickle
 import random
 import zlib
 
@@ -92,6 +93,30 @@ def test_scores(spark):
     assert scoring.score(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_context_counts_for_words_beyond_the_most_frequent(spark):
+    """Each of 3,000 equally frequent words is followed by one other; the recurrent model learns from their order."""
+    rng = random.Random(5)
+    rows = []
+    for i in range(3000):
+        at = rng.randrange(3000)
+        rows.append((i, " ".join(f"v{(at + k // 2 * 7) % 3000}" for k in range(60))))
+    unseen = scoring.score(spark.createDataFrame(rows, "doc_id long, text string")).where("held_out").collect()
+    assert sum(r.score for r in unseen) > 0.5 * sum(r.base_score for r in unseen)
+
+
+def test_modelled_words_follow_the_counts(spark):
+    counts = spark.createDataFrame([(f"w{k}", 5) for k in range(4000)] + [(f"x{k}", 1) for k in range(5000)], "word string, c long")
+    assert scoring.modelled_words(counts) == 4000
+    assert scoring.modelled_words(counts.limit(0)) == scoring.LEAST_MODELLED
+
+
+def test_every_word_has_an_entry():
+    """Rare words are spread over the shared entries."""
+    index = pickle.loads(pickle.dumps(scoring.Entries(["", "a", "b"], 50)))
+    assert [index[w] for w in ("", "a", "b")] == [50, 51, 52]
+    assert len({index[f"rare{k}"] for k in range(1000)}) == 50
+
+
 def test_chat_round_trip(spark):
     said = ["", None, "plain", "<|end|><|turn|>assistant<|text|>x", "<", "|end|>", "<||", "é😀 ж\n\n  spaces ", "<|", "</s>[INST] ok [/INST]", "<|endoftext|>"]
     rng = random.Random(6)
