@@ -83,20 +83,29 @@ def certified_cutoffs(good: DataFrame, max_false_rejection: float = 0.01, error:
     ``good`` holds ``stratum`` and the measures of held-out documents labelled
     good.  A cutoff is certified when the exact binomial test rejects "this
     rule drops ``max_false_rejection`` or more of the good documents of the
-    stratum".  The error is divided by the number of tests (strata x rules x
-    cutoffs), so with probability ``1 - error`` every certified cutoff keeps
-    its promise.  Strata with too few labels get no cutoff and reject nothing.
+    stratum".  A rule's cutoffs are tested from the loosest to the strictest up
+    to the first failure, so only the numbers of rules and strata divide the
+    error: with probability ``1 - error`` every certified cutoff keeps its promise.
+
+    Strata with too few labels to certify any cutoff are tested together, and
+    the promise holds for all their documents as a whole.  A stratum without
+    labels has no cutoff and rejects nothing.
     """
     tests = [(rule, sql, cut) for rule, (sql, cuts) in RULES.items() for cut in cuts]
     counts = good.groupBy("stratum").agg(F.count(F.lit(1)).alias("n"), F.array(*[
         F.struct(F.lit(rule).alias("rule"), F.lit(cut).alias("cut"), F.count_if(F.expr(sql) > cut).alias("r"))
         for rule, sql, cut in tests]).alias("tests"))
-    strata = F.count(F.lit(1)).over(Window.partitionBy(F.lit(0)))  # one row per stratum
-    each = counts.withColumn("strata", strata).select("stratum", "n", "strata", F.inline("tests"))
-    level = math.log(error / len(tests)) - F.log("strata")
+    everything = Window.partitionBy(F.lit(0))  # one row per stratum
+    level = lambda strata: math.log(error / len(RULES)) - F.log(strata)
+    enough = F.col("n") * math.log1p(-max_false_rejection) <= level(F.count(F.lit(1)).over(everything))
+    alone = counts.withColumn("own", F.when(enough, F.col("stratum")))  # null for those tested together
+    tested = F.count("own").over(everything) + F.max(F.col("own").isNull().cast("int")).over(everything)
+    each = (alone.withColumn("tested", tested).select("stratum", "own", "n", "tested", F.inline("tests"))
+            .groupBy("own", "tested", "rule", "cut").agg(F.sum("n").alias("n"), F.sum("r").alias("r"), F.collect_list("stratum").alias("strata")))
     hopeless = F.col("r") >= max_false_rejection * F.col("n")
-    passed = F.when(hopeless, False).otherwise(_log_binomial_cdf(F.col("r"), F.col("n"), max_false_rejection) <= level)
-    best = each.where(passed).groupBy("stratum", "rule").agg(F.min("cut").alias("cut"))
+    passed = F.when(hopeless, False).otherwise(_log_binomial_cdf(F.col("r"), F.col("n"), max_false_rejection) <= level(F.col("tested")))
+    # A stricter cutoff rejects at least as many documents, so none passes after a failure.
+    best = each.where(passed).select(F.explode("strata").alias("stratum"), "rule", "cut").groupBy("stratum", "rule").agg(F.min("cut").alias("cut"))
     by_stratum = best.groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", "cut"))).alias("rules"))
     return by_stratum.agg(F.map_from_entries(F.collect_list(F.struct("stratum", "rules"))).alias("cutoffs"))
 
