@@ -3,7 +3,8 @@
 Fixed masks pick a few words out of each window and ignore the others.  A
 document and an item that agree in a masked window meet in a join on its hash;
 the words around the window then decide.  The masks find every overlap of
-``OVERLAP`` words with at most ``CHANGED`` of them changed.
+``OVERLAP`` words with at most ``CHANGED`` of them changed.  Shorter items, from
+``SHORTEST`` words on, are found where a document holds them whole and unchanged.
 """
 
 from __future__ import annotations
@@ -23,9 +24,11 @@ from labcdc.llm.text import LAST_ID, materialized, own_exchange
 OVERLAP, CHANGED = 15, 2
 # Word positions that count in a window; the others are ignored.
 MASKS = ((0, 1, 2, 4, 5, 7, 8, 9), (0, 1, 2, 4, 7, 10, 11, 12), (0, 1, 2, 3, 4, 5, 6, 7))
+WHOLE = 2  # the mask without gaps, which finds short items
+SHORTEST = len(MASKS[WHOLE])  # words of the shortest item that is searched
 BEFORE = OVERLAP - min(len(m) for m in MASKS)  # words before a window at which an overlap around it may start
 FILTER_BITS = 25  # the filter of benchmark hashes has 2^25 bits (4 MB) at any size of the benchmark
-SEED_SCHEMA = "id long, text_hash long, pos int, seed long, around array<int>"
+SEED_SCHEMA = "id long, text_hash long, n_words int, pos int, seed long, around array<int>"
 
 
 def word_hashes(text: str | None) -> np.ndarray:
@@ -47,6 +50,7 @@ def seeds(texts: DataFrame, bits: np.ndarray | None = None) -> DataFrame:
     """A row for every masked window of ``texts`` (``id``, ``text_hash``, ``text``), with the words around it.
 
     With ``bits`` only windows that may be in the benchmark are returned.
+    Without, the texts are the benchmark's, and a short one has its first window alone.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -54,16 +58,19 @@ def seeds(texts: DataFrame, bits: np.ndarray | None = None) -> DataFrame:
             rows: list[tuple] = []
             for id_, mark, text in zip(ids, marks, batch.column(2)):
                 hashes = word_hashes(text.as_py())
-                if len(hashes) < OVERLAP:
+                short = len(hashes) < OVERLAP
+                if len(hashes) < SHORTEST:
                     continue
                 # Words short of either end count as unequal to anything: the two tables get different fillers.
                 filler = np.full(OVERLAP, 0 if bits is None else 1, np.int32)
                 padded = np.concatenate([filler[:BEFORE], (hashes >> np.uint64(33)).astype(np.int32) + 2 & 0x7FFFFFFF, filler])
                 for k, mask in enumerate(MASKS):
-                    found = masked_hashes(hashes, mask, k)
+                    if short and k != WHOLE:
+                        continue
+                    found = masked_hashes(hashes if bits is not None or not short else hashes[:SHORTEST], mask, k)
                     where = np.arange(len(found)) if bits is None else np.flatnonzero(bitfilter.passes(bits, found))
                     signed = found.view(np.int64)
-                    rows += [(id_, mark, int(p), int(signed[p]), padded[p:p + BEFORE + OVERLAP]) for p in where]
+                    rows += [(id_, mark, len(hashes), int(p), int(signed[p]), padded[p:p + BEFORE + OVERLAP]) for p in where]
                     if len(rows) > 20_000:
                         yield _batch(rows)
                         rows = []
@@ -74,9 +81,9 @@ def seeds(texts: DataFrame, bits: np.ndarray | None = None) -> DataFrame:
 
 
 def _batch(rows: list[tuple]) -> pa.RecordBatch:
-    types = [pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.list_(pa.int32())]
+    types = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.list_(pa.int32())]
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)],
-                                      ["id", "text_hash", "pos", "seed", "around"])
+                                      ["id", "text_hash", "n_words", "pos", "seed", "around"])
 
 
 def _equal_words() -> Column:
@@ -93,8 +100,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     """Pairs of a document and a benchmark item (``item_id``, ``text``) that it holds a passage of.
 
     A passage is ``OVERLAP`` aligned words of which at most ``CHANGED`` differ;
-    case and punctuation do not count.  Items and documents with fewer words
-    are never reported: such phrases occur by chance.  Items with the same
+    case and punctuation do not count.  An item of ``SHORTEST`` to ``OVERLAP - 1``
+    words must be there whole, without a change.  Still shorter items are never
+    reported: such phrases occur by chance.  Items with the same
     text count as the one with the smallest id; null ids come last.
 
     Returns ``id``, ``text_hash`` (the document), ``item_id``, ``equal_words``
@@ -105,10 +113,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     item_seeds = materialized(seeds(items))
     bits = bitfilter.build(item_seeds, "seed", FILTER_BITS)
     probes = seeds(docs.select(*text_key(id_col, text_col), F.col(text_col).alias("text")), bits)
-    known = item_seeds.select("seed", F.col("id").alias("item_id"), F.col("around").alias("item_around"))
+    known = item_seeds.select("seed", F.col("id").alias("item_id"), F.col("n_words").alias("item_words"), F.col("around").alias("item_around"))
     hits = probes.join(own_exchange(known), "seed")
     equal = F.zip_with("around", "item_around", lambda a, b: F.when(a == b, 1).otherwise(0))
-    return (hits.withColumn("equal", equal).withColumn("equal_words", _equal_words()).where(F.col("equal_words") >= OVERLAP - CHANGED)
+    least = (F.when(F.col("item_words") < OVERLAP, F.col("item_words"))
+             .when(F.col("n_words") >= OVERLAP, OVERLAP - CHANGED))  # null, so no match, for a short document and a long item
+    return (hits.withColumn("equal", equal).withColumn("equal_words", _equal_words()).where(F.col("equal_words") >= least)
             .groupBy("id", "text_hash", "item_id").agg(F.max("equal_words").alias("equal_words"), F.min("pos").alias("position")))
 
 

@@ -45,6 +45,17 @@ def test_leaks(spark):
     assert leaks.find_leaks(table, bench.limit(0)).count() == 0 == leaks.find_leaks(table.limit(0), bench).count()
 
 
+def test_short_benchmark_items_are_found_whole(spark):
+    items = {n: [f"q{n}x{k}" for k in range(n)] for n in (7, 8, 11, 14, 20)}
+    own = [f"own{k}" for k in range(30)]
+    docs = {1: own + items[8], 2: items[11] + own, 3: items[14], 4: own + items[14][:13] + own, 5: items[7] + own, 6: own[:9] + items[11][:5] + ["no"] + items[11][6:],
+            7: own[:3] + items[8] + own[:2], 8: items[20][:14]}
+    table = spark.createDataFrame([(i, " ".join(w)) for i, w in docs.items()], "doc_id long, text string")
+    bench = spark.createDataFrame([(n, " ".join(w).upper() + "?") for n, w in items.items()], "item_id long, text string")
+    found = {(r.id, r.item_id, r.equal_words, r.position) for r in leaks.find_leaks(table, bench).collect()}
+    assert found == {(1, 8, 8, 30), (2, 11, 11, 0), (3, 14, 14, 0), (7, 8, 8, 3)}
+
+
 def test_gradients_match_differences():
     rng = np.random.default_rng(0)
     w = {k: v.astype(float) for k, v in gru.new_weights(np.ones(64)).items()}
