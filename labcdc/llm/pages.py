@@ -20,26 +20,38 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 BLOCK = set("address article aside blockquote body caption dd details div dl dt fieldset figcaption figure footer form "
             "h1 h2 h3 h4 h5 h6 header hr html li main nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
 # Elements that never hold the article's text.
-SKIPPED = set("script style noscript template head iframe object svg math canvas audio video nav footer aside form button "
+SKIPPED = set("script style noscript template head iframe object svg math canvas audio video nav footer aside button "
               "input select textarea label dialog menu".split())
-SKIPPED_ROLES = set("navigation banner contentinfo complementary search dialog alert menu form".split())
-# Words in a class or id that mark what surrounds an article.
-SKIPPED_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|cookies?|disqus|footer|masthead|menu|modal|nav|navbar|"
-    r"navigation|newsletter|notice|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?:$|[\s_-])", re.I)
+SKIPPED_ROLES = set("navigation banner contentinfo complementary search dialog alert menu".split())
+# Classes and ids that mark what surrounds an article, alone or with words that say only where or what kind of box it is.
+# Other compounds, such as "has-sidebar", describe the page.
+_BOX = r"(?:area|bar|block|box|bottom|container|form|global|inner|js|links?|list|main|outer|page|posts?|section|site|thread|top|wrap|wrapper|\d+)"
+_AROUND = (r"(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|cookies?|disqus|footer|masthead|menu|modal|nav|navbar|navigation|newsletter|"
+           r"notice|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)")
+SKIPPED_NAMES = re.compile(rf"(?:{_BOX}[_-]+)*{_AROUND}(?:[_-]+(?:{_BOX}|{_AROUND}))*", re.I)
+# Shares of the page's unlinked text up to which a form, and an element with such a name, are skipped; with more they hold
+# the article.  Replies and notices can be longer than a short article.
+FORM_LIMIT, NAME_LIMIT = 0.5, 0.8
 CUT_TAG = re.compile(r"<[A-Za-z/!][^<>]*\Z")  # where a page breaks off inside a tag
 CLOSED_BY_BLOCK = {"p"}
 CLOSED_BY_SAME = {"li": {"ul", "ol"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td": {"tr"}, "th": {"tr"}, "option": {"select"}}
 
 
 class Node:
-    __slots__ = ("tag", "parent", "children", "skipped", "chars", "tags", "link_chars", "link_tags", "density")
+    __slots__ = ("tag", "parent", "children", "skipped", "limit", "unlinked", "chars", "tags", "link_chars", "link_tags", "density")
 
-    def __init__(self, tag: str, parent: Node | None, skipped: bool = False):
-        self.tag, self.parent, self.skipped = tag, parent, skipped
+    def __init__(self, tag: str, parent: Node | None, skipped: bool = False, limit: float = 0):
+        self.tag, self.parent, self.skipped, self.limit = tag, parent, skipped, limit
         self.children: list[Node | str] = []
 
 
+def _limit(tag: str, role: str, names: list[str]) -> float:
+    """The share of the page's unlinked text up to which an element is skipped; 0 if it never is."""
+    if tag not in ("article", "main") and any(map(SKIPPED_NAMES.fullmatch, names)):
+        return NAME_LIMIT
+    return FORM_LIMIT if "form" in (tag, role) else 0
+
+
 class Tree(HTMLParser):
     """The elements of a page, with end tags that authors leave out put in."""
 
@@ -68,11 +80,11 @@ class Tree(HTMLParser):
         if tag in CLOSED_BY_SAME and (same := self._open({tag}, CLOSED_BY_SAME[tag])):
             self._close_to(same)
         values = dict(attrs)
-        names = f"{values.get('class') or ''} {values.get('id') or ''}"
-        skipped = (tag in SKIPPED or (values.get("role") or "") in SKIPPED_ROLES or "hidden" in values
-                   or (tag not in ("article", "main") and bool(SKIPPED_NAMES.search(names)))
+        names = f"{values.get('class') or ''} {values.get('id') or ''}".split()
+        role = values.get("role") or ""
+        skipped = (tag in SKIPPED or role in SKIPPED_ROLES or "hidden" in values
                    or (tag == "header" and not self._open({"article", "main"}, set())))
-        node = Node(tag, self.at, skipped)
+        node = Node(tag, self.at, skipped, _limit(tag, role, names))
         self.at.children.append(node)
         if tag not in VOID:
             self.at = node
@@ -98,6 +110,16 @@ def _walk(root: Node) -> list[Node]:
     return out
 
 
+def _skip_surroundings(root: Node) -> None:
+    """Skip forms and elements with telling names, except those that hold most of the page's unlinked text."""
+    nodes = _walk(root)
+    for node in reversed(nodes):
+        node.unlinked = 0 if node.tag == "a" else sum(
+            len(" ".join(c.split())) if isinstance(c, str) else 0 if c.skipped else c.unlinked for c in node.children)
+    for node in nodes:
+        node.skipped = node.limit > 0 and node.unlinked <= node.limit * root.unlinked
+
+
 def _measure(nodes: list[Node]) -> None:
     for node in reversed(nodes):
         inner = [c for c in node.children if isinstance(c, Node) and not c.skipped]
@@ -123,6 +145,7 @@ def article(root: Node) -> Node:
     child of the parent is as dense as the thinnest element between the found
     one and the body, the parent is taken instead, up to an ``article``.
     """
+    _skip_surroundings(root)
     nodes = _walk(root)
     _measure(nodes)
     best = max(nodes, key=lambda n: sum(c.density for c in n.children if isinstance(c, Node) and not c.skipped))

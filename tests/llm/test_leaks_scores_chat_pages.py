@@ -160,6 +160,18 @@ def test_page_text(html, text):
     assert pages.main_text(html) == text
 
 
+LONG = "<h1>Title</h1>" + "<p>A sentence of the article that is long enough.</p>" * 4
+SIDE = "<div class='sidebar'><p>Short side text.</p></div>"
+
+
+@pytest.mark.parametrize("html", [
+    f"<form action=x>{SIDE}<div>{LONG}</div><input name=y></form>", f"<div class='content has-sidebar'>{LONG}</div>{SIDE}",
+    f"<div class=no-sidebar>{LONG}</div>", f"<div id=widget>{LONG}</div>{SIDE}",
+    f"<div>{LONG}</div><div class=comments-area>{'<p>A reply by a reader, as long as a sentence of the text.</p>' * 9}</div>"])
+def test_text_inside_forms_and_telling_names(html):
+    assert pages.main_text(html).split("\n") == ["Title"] + ["A sentence of the article that is long enough."] * 4
+
+
 def test_pages_table(spark):
     table = spark.createDataFrame([(1, "u", f"<article>{BODY}", "x"), (1, "u", None, "x")], "page_id long, url string, html string, text string")
     assert sorted(r.text for r in pages.extract(table).collect()) == ["", TEXT]
