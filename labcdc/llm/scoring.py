@@ -87,6 +87,11 @@ def _mean(blocks: pa.Table) -> pa.Table:
     return pa.table({"at": blocks["at"][:1], "value": pa.array([(total / tokens.sum()).astype(np.float32).tobytes()], pa.binary())})
 
 
+def start_sample(train: DataFrame, n: int) -> DataFrame:
+    """About ``WARM_UP`` of ``n`` documents in one partition; all tasks look for them."""
+    return train.where(F.pmod(F.xxhash64("id", F.lit("start")), F.lit(max(n // WARM_UP, 1))) == 0).repartition(1)
+
+
 def _averaged(train: DataFrame, index: Entries, start: gru.Weights) -> gru.Weights:
     """The mean of replicas trained from one start, one on each partition, weighted by their tokens."""
     shared = train.sparkSession.sparkContext.broadcast((index, start))
@@ -146,8 +151,7 @@ def score(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Da
             kinds[at] -= 1
     rare_spread = np.log10(tokens + 0.5 * (kinds + 1))
     frequencies = np.concatenate([tokens, [top.get(w, 0) for w in modelled]])
-    n = train.count()
-    sample = train.where(F.pmod(F.xxhash64("id", F.lit("start")), F.lit(max(n // WARM_UP, 1))) == 0).coalesce(1)
+    sample = start_sample(train, train.count())
     weights = _averaged(train, index, _averaged(sample, index, gru.new_weights(frequencies)))
     shared = docs.sparkSession.sparkContext.broadcast((index, top, weights, rare_spread))
     schema = ("nth long, id long, held_out boolean, n_tokens long, n_known long, base double, rare double, model double, "

@@ -121,6 +121,14 @@ def test_modelled_words_follow_the_counts(spark):
     assert scoring.modelled_words(counts.limit(0)) == scoring.LEAST_MODELLED
 
 
+def test_start_sample_is_looked_for_by_all_tasks(spark):
+    """The filter runs before the exchange to one partition, in as many tasks as the input has."""
+    sample = scoring.start_sample(spark.range(100_000, numPartitions=7), 100_000)
+    assert 1000 < sample.count() < 3000 and sample.rdd.getNumPartitions() == 1
+    plan = sample._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.startswith("Repartition 1, true")
+
+
 def test_every_word_has_an_entry():
     """Rare words are spread over the shared entries."""
     index = pickle.loads(pickle.dumps(scoring.Entries(["", "a", "b"], 50)))
