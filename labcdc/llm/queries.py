@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labcdc.llm import leaks, lines, packing, pages, passages, quality, scoring, sharding, simhash
+from labcdc.llm import leaks, lines, packing, pages, passages, quality, scoring, search, sharding, simhash
 from labcdc.llm.text import LAST_ID, materialized
 
 
@@ -72,3 +72,10 @@ def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
 def document_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Per document: its log10 probability under the word model and the recurrent model."""
     return scoring.score(_table(spark, tables, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten rows with the highest inner products for every hundredth vector."""
+    vectors = _table(spark, tables, "embeddings").select("vec_id", "embedding")
+    return search.nearest(vectors, vectors.where("vec_id % 100 = 0")).select(
+        F.col("query").alias("query_id"), "rank", F.col("id").alias("vec_id"), "score")
