@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labcdc.llm import leaks, lines, packing, pages, passages, quality, scoring, search, sharding, simhash
+from labcdc.llm import leaks, lines, packing, pages, passages, phrases, quality, scoring, search, sharding, simhash
 from labcdc.llm.text import LAST_ID, materialized
 
 
@@ -79,3 +79,8 @@ def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
     vectors = _table(spark, tables, "embeddings").select("vec_id", "embedding")
     return search.nearest(vectors, vectors.where("vec_id % 100 = 0")).select(
         F.col("query").alias("query_id"), "rank", F.col("id").alias("vec_id"), "score")
+
+
+def frequent_phrases(spark: SparkSession, tables: str) -> DataFrame:
+    """Per language: the 2000 phrases of two and three words that stick together most."""
+    return phrases.best_phrases(_table(spark, tables, "documents")).withColumn("rank", F.col("rank").cast("long"))
