@@ -27,6 +27,11 @@ from labcdc.schemas import CLINICAL_ROUTES, REQUEST_TYPE
 
 _SAMPLES_TYPE = REQUEST_TYPE["samples"].dataType
 
+# Columns of the sample tables and the record fields they hold; the request is named in a nested record.
+SAMPLE_IDENTIFIERS = {"IGO_REQUEST_ID": None, "IGO_PRIMARY_ID": "primaryId", "IGO_SAMPLE_NAME": "sampleName",
+                      "CMO_SAMPLE_NAME": "cmoSampleName", "CFDNA2DBARCODE": "cfDNA2dBarcode", "CMO_PATIENT_ID": "cmoPatientId"}
+IDENTIFIERS_TYPE = "struct<" + ", ".join(f"{c}: string" for c in SAMPLE_IDENTIFIERS) + ">"
+
 
 def request_header(request: Column) -> Column:
     """The request with its samples set to null; the field is kept."""
@@ -34,7 +39,7 @@ def request_header(request: Column) -> Column:
 
 
 def _write(pos: Column, kind: str, entity_id: Column, destination: str, suffix: str, body: Column,
-           request_id: Column) -> Column:
+           request_id: Column, identifiers: Column | None = None) -> Column:
     return F.struct(
         pos.cast("int").alias("pos"),
         F.lit(kind).alias("kind"),
@@ -43,21 +48,24 @@ def _write(pos: Column, kind: str, entity_id: Column, destination: str, suffix:
         object_key(entity_id, suffix).alias("object_key"),
         body.alias("body"),
         request_id.alias("request_id"),
+        (F.lit(None) if identifiers is None else identifiers).cast(IDENTIFIERS_TYPE).alias("identifiers"),
     )
 
 
 def _sample_write(s: Column, pos: Column) -> Column:
-    return _write(pos, "sample", s.getField("primaryId"), IGO_DESTINATION, SAMPLE_SUFFIX,
-                  to_compact_json(s), s.getField("additionalProperties").getField("igoRequestId"))
+    request_id = s.getField("additionalProperties").getField("igoRequestId")
+    identifiers = F.struct(request_id, *[s.getField(f) for f in SAMPLE_IDENTIFIERS.values() if f])
+    return _write(pos, "sample", s.getField("primaryId"), IGO_DESTINATION, SAMPLE_SUFFIX, to_compact_json(s), request_id, identifiers)
 
 
 def writes_of(decoded: DataFrame) -> DataFrame:
     """One row per write of the valid messages in ``decoded``.
 
     Output: ``seq, pos, received_at, route, versions, kind, entity_id,
-    destination, object_key, body, request_id``; ``received_at`` is the
-    message's first delivery, ``versions`` the history length of an update,
-    ``request_id`` the request a sample write names.
+    destination, object_key, body, request_id, identifiers``; ``received_at``
+    is the message's first delivery, ``versions`` the history length of an
+    update, ``request_id`` the request a sample write names, ``identifiers``
+    a sample's columns in the tables made from writes.
     """
     route = F.col("route")
     req = F.col("request_record")

@@ -129,11 +129,14 @@ def _json_string_fields(value: Column, ddl_paths: dict[str, list[str]]) -> dict[
     return out
 
 
-def bronze_requests(raw: DataFrame, keep_lineage: bool = False) -> DataFrame:
-    """Request rows of the raw table: ``IGO_REQUEST_ID, REQUEST_JSON, INGEST_TIME``."""
+def bronze_requests(raw: DataFrame, keep_lineage: bool = False, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Request rows of the raw table: ``IGO_REQUEST_ID, REQUEST_JSON, INGEST_TIME``.
+
+    ``extra`` columns of ``raw`` are carried along.
+    """
     ids = _json_string_fields(F.col("value"), {"IGO_REQUEST_ID": ["igoRequestId"]})
     cols = [ids["IGO_REQUEST_ID"].alias("IGO_REQUEST_ID"), F.col("value").alias("REQUEST_JSON"),
-            F.col("ingestTime").alias("INGEST_TIME")]
+            F.col("ingestTime").alias("INGEST_TIME"), *extra]
     if keep_lineage:
         cols += [F.col("file_modification_time").alias("FILE_MODIFICATION_TIME"),
                  F.col("fullFilePath").alias("FILE_PATH")]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from labcdc.functions.clock import ingest_time
 from labcdc.operators.decode import ALL_ROUTES, decode_messages
 from labcdc.operators.entities import writes_of
-from labcdc.operators.landing import BRONZE_REQUEST_COLUMNS, BRONZE_SAMPLE_COLUMNS, sample_identifiers
+from labcdc.operators.landing import BRONZE_REQUEST_COLUMNS, BRONZE_SAMPLE_COLUMNS
 from labcdc.operators.latest import latest_per_key
 from labcdc.operators.messages import distinct_messages
 from labcdc.operators.routing import assign_routes, on_routes
@@ -60,14 +60,14 @@ def current_objects(writes: DataFrame) -> DataFrame:
 def bronze_samples_from_writes(writes: DataFrame) -> DataFrame:
     """One raw sample row per sample write; ingest time is the message's first delivery at UTC-5."""
     s = writes.where((F.col("destination") == "igo") & F.col("object_key").endswith("_sample.json"))
-    return s.select(*sample_identifiers(F.col("body")), F.col("body").alias("SAMPLE_JSON"),
+    return s.select("identifiers.*", F.col("body").alias("SAMPLE_JSON"),
                     ingest_time(F.col("received_at")).alias("INGEST_TIME"), "seq", "pos")
 
 
 def bronze_requests_from_writes(writes: DataFrame) -> DataFrame:
     """One raw request row per request write."""
     r = writes.where((F.col("destination") == "igo") & F.col("object_key").endswith("_request.json"))
-    return r.select(F.get_json_object("body", "$.igoRequestId").alias("IGO_REQUEST_ID"),
+    return r.select(F.col("entity_id").alias("IGO_REQUEST_ID"),
                     F.col("body").alias("REQUEST_JSON"),
                     ingest_time(F.col("received_at")).alias("INGEST_TIME"), "seq", "pos")
 

@@ -317,17 +317,17 @@ def object_file_export(spark: SparkSession, d: str) -> DataFrame:
 
 def messages_to_silver_samples(spark: SparkSession, d: str) -> DataFrame:
     """Sample writes → raw sample rows → latest per (request, primary ID)."""
-    return G.silver_samples_from_bronze(G.bronze_samples_from_writes(_writes(spark, d)))
+    return G.silver_samples_from_bronze(G.bronze_samples_from_writes(_writes(spark, d, NEW_REQUEST, UPDATE_SAMPLE)))
 
 
 def late_overwrites(spark: SparkSession, d: str) -> DataFrame:
     """Sample rows of the latest-state table kept from a write older than the newest one published."""
-    return R.late_overwrites(G.bronze_samples_from_writes(_writes(spark, d)), ["IGO_REQUEST_ID", "IGO_PRIMARY_ID"])
+    return R.late_overwrites(G.bronze_samples_from_writes(_writes(spark, d, NEW_REQUEST, UPDATE_SAMPLE)), ["IGO_REQUEST_ID", "IGO_PRIMARY_ID"])
 
 
 def messages_to_silver_requests(spark: SparkSession, d: str) -> DataFrame:
     """Request writes → raw request rows → latest per request ID."""
-    return G.silver_requests_from_bronze(G.bronze_requests_from_writes(_writes(spark, d)))
+    return G.silver_requests_from_bronze(G.bronze_requests_from_writes(_writes(spark, d, NEW_REQUEST, UPDATE_REQUEST)))
 
 
 def clinical_sample_match(spark: SparkSession, d: str) -> DataFrame:

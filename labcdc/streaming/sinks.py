@@ -2,19 +2,20 @@
 
 Every attempt at a micro-batch writes each of its outputs to a fresh folder
 ``<table>/batch_id=<n>/attempt=<id>/`` and, once all of them are complete,
-records ``(n, id)`` in the ``_batches`` marker table.  Readers take, for each
-batch, exactly one committed attempt.  A batch that is replayed after a
-failure (same id, same input) writes a new attempt; the partial output of
-the failed attempt is never marked and so never read, and no folder is ever
-removed or overwritten.
+publishes the marker file ``_batches/<n>.json``, which names the attempt.  The
+first marker of a batch counts.  Readers open exactly the folders that markers
+name, so the partial output of a failed attempt is never read, and no folder is
+ever removed or overwritten.  Consumers that saved how far they have read ask
+for the batches after that; the cost follows these, not the history.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MARKERS = "_batches"
@@ -29,6 +30,41 @@ def new_attempt() -> str:
     return "a" + uuid.uuid4().hex
 
 
+def _located(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()), where
+
+
+def publish(spark: SparkSession, path: str, facts: dict) -> bool:
+    """Write a small file that is either absent or whole; False if there already is one."""
+    fs, target = _located(spark, path)
+    if fs.exists(target):
+        return False
+    draft = _located(spark, f"{path}.{uuid.uuid4().hex}.tmp")[1]
+    out = fs.create(draft)
+    out.write(bytearray(json.dumps(facts).encode()))
+    out.close()
+    return fs.rename(draft, target)
+
+
+def published(spark: SparkSession, path: str) -> dict | None:
+    """The content of a file written by :func:`publish`, or None."""
+    fs, where = _located(spark, path)
+    if not fs.exists(where):
+        return None
+    stream = fs.open(where)
+    try:
+        return json.loads(spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
+
+
+def names(spark: SparkSession, folder: str) -> list[str]:
+    """Names in a folder, in order; none if it does not exist."""
+    fs, where = _located(spark, folder)
+    return sorted(s.getPath().getName() for s in fs.listStatus(where)) if fs.exists(where) else []
+
+
 def write_batch(df: DataFrame, root: str, name: str, batch_id: int, attempt: str,
                 partition_by: list[str] | None = None) -> None:
     """Write this attempt's slice of table ``name`` into a folder of its own."""
@@ -38,47 +74,42 @@ def write_batch(df: DataFrame, root: str, name: str, batch_id: int, attempt: str
     w.parquet(f"{table_dir(root, name)}/batch_id={batch_id}/attempt={attempt}")
 
 
-def mark_committed(spark: SparkSession, root: str, batch_id: int, attempt: str) -> None:
-    """Record that every output of this attempt is complete; written last."""
-    schema = T.StructType([T.StructField("committed_batch", T.LongType()),
-                           T.StructField("committed_attempt", T.StringType())])
-    (spark.createDataFrame([(batch_id, attempt)], schema).coalesce(1).write.mode("errorifexists")
-     .parquet(f"{table_dir(root, MARKERS)}/batch_id={batch_id}/attempt={attempt}"))
+def mark_committed(spark: SparkSession, root: str, batch_id: int, attempt: str, **facts: Any) -> None:
+    """Record that every output of this attempt is complete; written last.  ``facts`` about the batch are kept."""
+    publish(spark, f"{table_dir(root, MARKERS)}/{batch_id}.json", {"attempt": attempt, **facts})
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(jvm_path)
+def committed(spark: SparkSession, root: str, after: int = -1, before: int | None = None) -> dict[int, dict]:
+    """Facts of each committed batch after one batch id and before another."""
+    folder = table_dir(root, MARKERS)
+    if before is not None and before - after <= 100:
+        ids = range(after + 1, before)
+    else:
+        ids = sorted(int(n.removesuffix(".json")) for n in names(spark, folder) if n.endswith(".json"))
+        ids = [n for n in ids if n > after and (before is None or n < before)]
+    found = {n: published(spark, f"{folder}/{n}.json") for n in ids}
+    return {n: facts for n, facts in found.items() if facts}
 
 
-def committed_attempts(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
-    """``(batch_id, attempt)``: one committed attempt per batch (the least id if several were marked)."""
-    markers = table_dir(root, MARKERS)
-    if not _exists(spark, markers):
+def read_batches(spark: SparkSession, root: str, name: str, batches: dict[int, dict],
+                 schema: T.StructType | str | None = None) -> DataFrame | None:
+    """Rows that the given committed batches wrote to table ``name``, with their ``batch_id``; None without batches."""
+    if not batches:
         return None
-    m = spark.read.parquet(markers).select(F.col("committed_batch").alias("batch_id"),
-                                           F.col("committed_attempt").alias("attempt"))
-    if before is not None:
-        m = m.where(F.col("batch_id") < before)
-    return m.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    path = table_dir(root, name)
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    folders = [f"{path}/batch_id={n}/attempt={facts['attempt']}" for n, facts in batches.items()]
+    return reader.option("basePath", path).parquet(*folders).drop("attempt")
 
 
 def read_committed(spark: SparkSession, root: str, name: str, schema: T.StructType | str | None = None,
                    before: int | None = None) -> DataFrame | None:
-    """Rows of table ``name`` from committed attempts (and, with ``before``, batch ids below it).
+    """Rows of table ``name`` from all committed batches (with ``before``, of those below it), or None."""
+    return read_batches(spark, root, name, committed(spark, root, before=before), schema)
 
-    Returns None when nothing has been written yet.  The ``attempt`` column
-    is dropped; ``batch_id`` is kept.
-    """
-    path = table_dir(root, name)
-    done = committed_attempts(spark, root, before)
-    if done is None or not _exists(spark, path):
-        return None
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    df = reader.option("basePath", path).parquet(path).withColumn("attempt", F.col("attempt").cast("string"))
-    if before is not None:
-        df = df.where(F.col("batch_id") < before)
-    return df.join(done, ["batch_id", "attempt"], "left_semi").drop("attempt")
+
+def batch_facts(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """``batch_id`` and the facts named in ``schema`` of every committed batch."""
+    fields = T.StructType.fromDDL(schema)
+    rows = [(n, *[facts.get(f) for f in fields.names]) for n, facts in committed(spark, root).items()]
+    return spark.createDataFrame(rows, T.StructType([T.StructField("batch_id", T.LongType()), *fields]))

@@ -64,9 +64,9 @@ def test_gateway_stream_with_restarts_equals_batch(spark, data_dir, scratch):
                     exported |= {f"{dest}/{name}" for name in os.listdir(f"{folder}/{dest}")}
     assert exported == {r.file_path for r in Q.object_file_export(spark, d).collect()}
     _same(GS.hourly_outcomes(spark, root), Q.hourly_outcomes(spark, d))
-    # Compacting into a snapshot does not change the current objects.
-    assert GS.compact_objects(spark, root) is not None
-    _same(GS.current_objects(spark, root).select(*cur), Q.object_latest_state(spark, d).select(*cur))
+    # The totals that each batch stored add up to those of all messages.
+    statuses = Q.message_audit(spark, d).groupBy().pivot("status", ["ok", "ignored", "quarantined"]).count()
+    assert GS.batch_totals(spark, root).agg(F.sum("ok"), F.sum("ignored"), F.sum("quarantined")).collect() == statuses.collect()
 
 
 def test_replayed_batch_changes_nothing(spark, data_dir, scratch):
