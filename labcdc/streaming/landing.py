@@ -27,7 +27,6 @@ from pyspark.sql.streaming import StreamingQuery
 from labcdc.operators import landing as L
 from labcdc.operators.latest import latest_per_key
 from labcdc.schemas import LANDING_FILE_SCHEMA
-from labcdc.sources.landing import folder_versions
 from labcdc.streaming.sinks import mark_committed, new_attempt, read_committed, write_batch
 
 _S = T.StringType()
@@ -197,74 +196,3 @@ def run_all(spark: SparkSession, versions: DataFrame, layout: LandingLayout, lan
         q.awaitTermination()
     for q in (start_silver_requests(spark, layout), start_silver_samples(spark, layout)):
         q.awaitTermination()
-
-
-VERSIONS = "file_versions"
-
-
-def record_new_versions(spark: SparkSession, folder: str, layout: LandingLayout) -> None:
-    """Append the file versions of a real folder that ``file_versions`` does not hold yet.
-
-    The table is both the ledger of what was taken and the source that the raw
-    stream reads, so an overwritten file comes through as a new row.  The
-    ledger check lists files without reading them; then only files modified
-    since the oldest new version are opened.  A run that fails half-way is run
-    again and appends the rest.  A version is known by its path, modification
-    time and length.
-    """
-    key = ["path", "modification_time", "length"]
-    # An append of no rows creates the table, with its schema, on the first run.
-    spark.createDataFrame([], LANDING_FILE_SCHEMA).write.mode("append").parquet(layout.path(VERSIONS))
-    known = spark.read.schema(LANDING_FILE_SCHEMA).parquet(layout.path(VERSIONS)).select(*key)
-    found = folder_versions(spark, folder)
-    oldest = found.select(*key).join(known, key, "left_anti").agg(F.unix_micros(F.min("modification_time"))).first()[0]
-    if oldest is not None:
-        recent = found.where(F.col("modification_time") >= F.timestamp_micros(F.lit(oldest)))
-        recent.join(known, key, "left_anti").write.mode("append").parquet(layout.path(VERSIONS))
-
-
-def ingest_folder(spark: SparkSession, folder: str, layout: LandingLayout) -> None:
-    """Carry every new or overwritten file of a real folder through to the silver tables.
-
-    ``folder`` is written as Spark lists it, with its scheme (``file:/...``, ``s3a://...``).
-    """
-    record_new_versions(spark, folder, layout)
-    run_all(spark, spark.readStream.schema(LANDING_FILE_SCHEMA).parquet(layout.path(VERSIONS)), layout, folder)
-
-
-LEDGER = "ingest_ledger"
-RESCANNED_RAW = "bronze_raw_rescanned"
-
-
-def rescan(spark: SparkSession, files: DataFrame, ledger: DataFrame | None, layout: LandingLayout,
-           landing_root: str, run_id: int) -> DataFrame:
-    """Ingest every listed file version the ledger does not hold, then record it in the ledger.
-
-    ``files`` is a listing of the landing folder with content (for a real
-    folder, ``spark.read.format("binaryFile")`` with ``modificationTime``
-    renamed); ``ledger`` holds versions recorded by earlier runs outside this
-    layout, if any.  This catches files overwritten in place, which a
-    streaming file source would skip.  Raw rows are written first, then the
-    ledger entries, each into a fresh folder of this attempt, and a run
-    marker last, so a failed run is simply run again (its partial output is
-    never marked) and a second run finds nothing new.  Returns the new raw
-    rows.
-    """
-    key = ["path", "modification_time", "length"]
-    seen = read_committed(spark, layout.path("rescan"), LEDGER, before=run_id)
-    known = ledger.select(*key) if ledger is not None else None
-    if seen is not None:
-        mine = seen.select(*key)
-        known = mine if known is None else known.unionByName(mine)
-    new = files if known is None else files.join(known, key, "left_anti")
-    new = new.persist()
-    try:
-        raw = raw_rows(new, landing_root)
-        attempt = new_attempt()
-        write_batch(raw, layout.path("rescan"), RESCANNED_RAW, run_id, attempt)
-        entries = new.select(*key).dropDuplicates().withColumn("ingested_at", F.current_timestamp())
-        write_batch(entries, layout.path("rescan"), LEDGER, run_id, attempt)
-        mark_committed(spark, layout.path("rescan"), run_id, attempt)
-    finally:
-        new.unpersist()
-    return read_committed(spark, layout.path("rescan"), RESCANNED_RAW).where(F.col("batch_id") == run_id)

@@ -128,22 +128,6 @@ def test_message_stream_source_filter(spark, data_dir):
     assert got.count() == n
 
 
-def test_rescan_ingests_new_versions_once(spark, data_dir, scratch):
-    d = f"{data_dir}/sf0.01"
-    layout = LS.LandingLayout(f"{scratch}/tables")
-    files, ledger = tables.landing_files(spark, d), tables.ingest_ledger(spark, d)
-    first = LS.rescan(spark, files, ledger, layout, Q.LANDING_ROOT, 0)
-    unseen = Q.landing_overwrite_rescan(spark, d)
-    visible = unseen.where(F.col("path").startswith(Q.LANDING_ROOT + "/")
-                           & ~F.substring_index("path", "/", -1).rlike("^[_.]") & (F.length("value") > 0))
-    n_first = first.count()
-    assert n_first == visible.count()
-    # A second run over the same listing finds nothing new; repeating run 0 changes nothing.
-    assert LS.rescan(spark, files, ledger, layout, Q.LANDING_ROOT, 1).count() == 0
-    again = LS.rescan(spark, files, ledger, layout, Q.LANDING_ROOT, 0)
-    assert again.count() == n_first
-
-
 def test_gateway_stream_subject_filter(spark, data_dir, scratch):
     d = f"{data_dir}/sf0.01"
     root = f"{scratch}/out"
@@ -184,28 +168,3 @@ def test_earlier_delivery_in_a_later_batch_dates_the_message(spark, data_dir, sc
     audit = Q.message_audit(spark, d)
     _same(GS.table(spark, handler.root, GS.AUDIT).select(*audit.columns), audit)
     _same(GS.hourly_outcomes(spark, handler.root), Q.hourly_outcomes(spark, d))
-
-
-def test_overwritten_file_reaches_silver(spark, scratch):
-    folder, layout = f"{scratch}/landing", LS.LandingLayout(f"{scratch}/tables")
-    os.makedirs(f"{folder}/igo")
-
-    def put(name: str, cmo_name: str, time: int) -> None:
-        # A sample made up for this test.
-        with open(f"{folder}/igo/{name}_sample.json", "w") as f:
-            f.write(f'{{"primaryId":"{name}","cmoSampleName":"{cmo_name}","additionalProperties":{{"igoRequestId":"R"}}}}')
-        os.utime(f.name, (time, time))
-
-    def silver() -> dict:
-        return {r.IGO_PRIMARY_ID: r.CMO_SAMPLE_NAME for r in LS.silver_table(spark, layout, "silver_samples").collect()}
-
-    put("a", "old", 1_700_000_000)
-    put("b", "kept", 1_700_000_100)
-    LS.ingest_folder(spark, f"file:{folder}", layout)
-    assert silver() == {"a": "old", "b": "kept"}
-    put("a", "new", 1_700_090_000)
-    for _ in range(2):  # the second run finds nothing new
-        LS.ingest_folder(spark, f"file:{folder}", layout)
-        assert silver() == {"a": "new", "b": "kept"}
-        for table in ("bronze_raw", "bronze_samples"):
-            assert spark.read.parquet(layout.path(table)).count() == 3
