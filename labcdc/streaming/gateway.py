@@ -28,7 +28,6 @@ from pyspark.sql.streaming import StreamingQuery
 from labcdc.operators import audit as A
 from labcdc.operators.decode import decode_messages
 from labcdc.operators.entities import records_written
-from labcdc.operators.latest import latest_per_key
 from labcdc.operators.messages import distinct_messages, subject_filter
 from labcdc.operators.objects import export_paths, tombstones, write_object_files
 from labcdc.operators.routing import assign_routes
@@ -95,10 +94,9 @@ class GatewayBatch:
             write_batch(A.outbox(decoded), root, OUTBOX, batch_id, attempt)
             mark_committed(spark, root, batch_id, attempt, **facts, **totals.get)
             if self.export_root:
-                # Files follow the commit: every object this batch changed, in a folder of the batch.
-                changed = latest_per_key(writes.select("destination", "object_key", "seq", "pos", "body"), ["destination", "object_key"], ["seq", "pos"])
-                write_object_files(export_paths(changed),
-                                   f"{self.export_root.rstrip('/')}/batch_id={batch_id}/attempt={attempt}")
+                # Files follow the commit: the current content of every object that this batch wrote.
+                D.catch_up(spark, root)
+                write_object_files(export_paths(D.fetch(spark, root, writes)), self.export_root)
         finally:
             decoded.unpersist()
             arrived.unpersist()

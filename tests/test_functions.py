@@ -6,6 +6,7 @@ import json
 import os
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from labcdc.functions.clock import ingest_date, ingest_time
@@ -111,6 +112,25 @@ def test_safe_file_names_and_export(spark, scratch):
             assert json.loads(fh.read()) == {"k": k}
 
 
+def test_an_export_replaces_the_previous_one(spark, scratch):
+    def export(rows, broken=False):
+        df = spark.createDataFrame(rows, "file_path string, body string")
+        if broken:
+            df = df.withColumn("body", F.when(F.col("file_path") == "igo/b.json", F.raise_error(F.lit("stopped"))).otherwise(F.col("body")))
+        write_object_files(df, f"{scratch}/export")
+
+    def files():
+        return {n: open(f"{scratch}/export/igo/{n}", encoding="utf-8").read() for n in os.listdir(f"{scratch}/export/igo")}
+
+    export([("igo/a.json", "1"), ("igo/b.json", "é")])
+    assert files() == {"a.json": "1", "b.json": "é"}
+    with pytest.raises(Exception, match="stopped"):
+        export([("igo/a.json", "2"), ("igo/b.json", "2"), ("igo/c.json", "2")], broken=True)
+    assert files() == {"a.json": "1", "b.json": "é"}
+    export([("igo/a.json", "3"), ("igo/c.json", "3")])
+    assert files() == {"a.json": "3", "b.json": "é", "c.json": "3"}
+
+
 def test_landing_folder_read_directly(spark, scratch):
     from labcdc.operators import landing as L
     from labcdc.sources.landing import folder_versions

@@ -54,15 +54,13 @@ def test_gateway_stream_with_restarts_equals_batch(spark, data_dir, scratch):
     cur = ["destination", "object_key", "seq", "pos", "writes", "body"]
     _same(GS.current_objects(spark, root).select(*cur), Q.object_latest_state(spark, d).select(*cur))
     _same(GS.outcome_totals(spark, root), Q.outcome_totals(spark, d))
-    # Each batch exports the objects it changed into a folder of its own; together they name every object.
-    exported = set()
-    for batch in os.listdir(f"{scratch}/export"):
-        for attempt in os.listdir(f"{scratch}/export/{batch}"):
-            folder = f"{scratch}/export/{batch}/{attempt}"
-            for dest in ("igo", "clinical"):
-                if os.path.isdir(f"{folder}/{dest}"):
-                    exported |= {f"{dest}/{name}" for name in os.listdir(f"{folder}/{dest}")}
-    assert exported == {r.file_path for r in Q.object_file_export(spark, d).collect()}
+    # Every object has one file with its current content, however often it was written.
+    exported = {}
+    for dest in ("igo", "clinical"):
+        for name in os.listdir(f"{scratch}/export/{dest}"):
+            with open(f"{scratch}/export/{dest}/{name}", encoding="utf-8") as f:
+                exported[f"{dest}/{name}"] = f.read()
+    assert exported == {r.file_path: r.body for r in Q.object_file_export(spark, d).collect()}
     _same(GS.hourly_outcomes(spark, root), Q.hourly_outcomes(spark, d))
     # The totals that each batch stored add up to those of all messages.
     statuses = Q.message_audit(spark, d).groupBy().pivot("status", ["ok", "ignored", "quarantined"]).count()
