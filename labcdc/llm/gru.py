@@ -1,40 +1,52 @@
 """A small gated recurrent language model in numpy.
 
 The next word is predicted as its class and then the word within the class.
-The number of classes is the square root of the vocabulary's size, so that no
-step computes a value for the whole vocabulary.  Documents run in
-lanes beside each other; a lane's state is carried from window to window and
-cleared where a document begins.
+Classes hold equal sums of the square roots of their words' frequencies: frequent words
+share a class with few others, so most steps compute few values.  Documents
+run in lanes beside each other; a lane's state is carried from window to window
+and cleared where a document begins.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
 
 HIDDEN = 32
-LANES, STEPS = 128, 16
+LANES, STEPS = 256, 16
 SCORED_STEPS = 64
-CUT = 1024  # words after which a text starts anew in training, so that lanes stay even; scoring never cuts
+PREDICTED = 8192  # states that are turned into predictions at once
+# Training runs the pieces of a long text beside each other.  Each starts from the state after the words before it.
+PIECE, CONTEXT = 4096, 64
 RATE, CLIP = 0.08, 1.0
 Weights = dict[str, np.ndarray]
 
 
+def cut_classes(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each entry's number when entries are sorted by class, and where the classes begin and end."""
+    order = np.argsort(-counts, kind="stable")
+    mass = np.sqrt(counts[order] + 0.5)
+    classes = int(mass.sum() / np.sqrt(counts.sum() + 0.5 * len(counts))) + 1  # least work for a word on average
+    upto = np.cumsum(mass) - mass / 2
+    edges = np.searchsorted(upto, np.linspace(0, mass.sum(), classes + 1))
+    number = np.empty(len(counts), np.int32)
+    number[order] = np.arange(len(counts))
+    return number, np.unique(np.concatenate([[0], edges[1:-1], [len(counts)]]))
+
+
 def new_weights(counts: np.ndarray, seed: int = 1) -> Weights:
-    """Weights that start from the words' frequencies.  Entries that fill up the last class are next to impossible."""
-    classes = math.isqrt(max(len(counts) - 1, 0)) + 1
-    members = -(-len(counts) // classes)
-    size = classes * members
+    """Weights that start from the words' frequencies."""
+    number, edges = cut_classes(counts)
     rng = np.random.default_rng(seed)
-    shapes = {"words": (size, 3 * HIDDEN), "state": (HIDDEN, 3 * HIDDEN), "class": (HIDDEN, classes), "class_bias": (classes,),
-              "member": (classes, HIDDEN, members), "member_bias": (classes, members)}
+    shapes = {"words": (len(counts), 3 * HIDDEN), "state": (HIDDEN, 3 * HIDDEN), "class": (HIDDEN, len(edges) - 1),
+              "class_bias": (len(edges) - 1,), "member": (len(counts), HIDDEN), "member_bias": (len(counts),)}
     weights = {k: (np.zeros(s) if "bias" in k else rng.normal(0, 0.1, s)).astype(np.float32) for k, s in shapes.items()}
-    grouped = np.pad(counts + 0.5, (0, size - len(counts)), constant_values=1e-9).reshape(classes, members)
-    weights["class_bias"][:], weights["member_bias"][:] = np.log(grouped.sum(axis=1)), np.log(grouped)
-    weights["class_bias"] -= weights["class_bias"].max()
-    weights["member_bias"] -= weights["member_bias"].max(axis=1, keepdims=True)
+    share = np.empty(len(counts))
+    share[number] = counts + 0.5
+    whole = np.add.reduceat(share, edges[:-1])
+    weights["class_bias"][:] = np.log(whole / whole.max())
+    weights["member_bias"][:] = np.log(share / np.repeat(np.maximum.reduceat(share, edges[:-1]), np.diff(edges)))
     return weights
 
 
@@ -50,10 +62,12 @@ def unflat(values: np.ndarray, like: Weights) -> Weights:
     return out
 
 
-def lanes(texts: list[np.ndarray], end: int, count: int = LANES, steps: int = STEPS) -> Iterator[tuple[np.ndarray, ...]]:
-    """Windows of (input, target, document, first word or not) over texts dealt to lanes; document -1 fills a lane's rest.
+def lanes(texts: list[np.ndarray], end: int, count: int = LANES, steps: int = STEPS,
+          parts: list[tuple[int, bool]] | None = None) -> Iterator[tuple[np.ndarray, ...]]:
+    """Windows of (input, target, document, first word or not) over texts dealt to lanes; document -1 is not predicted.
 
     A text's words follow the end token of the text before, and its own end token is its last target.
+    ``parts`` has, for each text, how many of its first words are only context and whether its end is that of a document.
     Lanes are in falling order of length, and a window holds only the first ones, those that still have words.
     """
     load, dealt = np.zeros(count, np.int64), [[] for _ in range(count)]
@@ -66,15 +80,17 @@ def lanes(texts: list[np.ndarray], end: int, count: int = LANES, steps: int = ST
     height = -(-int(load[0]) // steps) * steps
     target = np.full((count, height), end, np.int32)
     owner = np.full((count, height), -1, np.int32)
+    fresh = np.zeros((count, height), bool)
     for k, docs in enumerate(dealt):
         at = 0
         for doc in docs:
             n = len(texts[doc])
+            context, ends = parts[doc] if parts else (0, True)
             target[k, at:at + n] = texts[doc]
-            owner[k, at:at + n + 1] = doc
+            owner[k, at + context:at + n + ends] = doc
+            fresh[k, at] = True
             at += n + 1
     source = np.concatenate([np.full((count, 1), end, np.int32), target[:, :-1]], axis=1)
-    fresh = np.concatenate([np.ones((count, 1), bool), owner[:, 1:] != owner[:, :-1]], axis=1)
     for t in range(0, height, steps):
         cut = slice(int((load > t).sum())), slice(t, t + steps)
         yield source[cut].T, target[cut].T, owner[cut].T, fresh[cut].T
@@ -84,9 +100,13 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
+def _shares(x: np.ndarray, at: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Log-softmax at one place of each row, and the softmax, in place of ``x``.  Weights never make ``x`` large."""
+    found = x[at]
+    np.exp(x, out=x)
+    whole = x.sum(axis=1)
+    x /= whole[:, None]
+    return found - np.log(whole), x
 
 
 def recur(w: Weights, source: np.ndarray, fresh: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, list[tuple]]:
@@ -104,42 +124,57 @@ def recur(w: Weights, source: np.ndarray, fresh: np.ndarray, h: np.ndarray) -> t
     return states, kept
 
 
-def predict(w: Weights, states: np.ndarray, target: np.ndarray, grads: Weights | None = None) -> tuple[np.ndarray, np.ndarray | None]:
-    """Log-probability (natural) of each target; with ``grads`` also the loss gradient by state."""
-    classes, size = w["member_bias"].shape
-    group, member = target // size, target % size
+def predict(w: Weights, classes: tuple[np.ndarray, np.ndarray], states: np.ndarray, target: np.ndarray,
+            grads: Weights | None = None) -> tuple[np.ndarray, np.ndarray | None]:
+    """Log-probability (natural) of each target; with ``grads`` also the loss gradient by state.  """
+    number, edges = classes
+    target = number[target]
+    order = np.argsort(target, kind="stable")
+    states, target = states[order], target[order]
+    group = np.searchsorted(edges, target, "right") - 1
     rows = np.arange(len(target))
-    by_class = _log_softmax(states @ w["class"] + w["class_bias"])
-    score = by_class[rows, group]
+    score, d = _shares(states @ w["class"] + w["class_bias"], (rows, group))
     back = None
     if grads is not None:
-        d = np.exp(by_class)
         d[rows, group] -= 1
         grads["class"], grads["class_bias"] = states.T @ d, d.sum(axis=0)
         back = d @ w["class"].T
-    order = np.argsort(group, kind="stable")
-    edges = np.searchsorted(group[order], np.arange(classes + 1))
-    for c in range(classes):
-        at = order[edges[c]:edges[c + 1]]
-        if not len(at):
+    present, first = np.unique(group, return_index=True)
+    for c, a, b in zip(present, first, [*first[1:], len(group)]):
+        of_class = slice(edges[c], edges[c + 1])
+        if edges[c + 1] - edges[c] == 1:  # a word of its own class is certain
+            if grads is not None:
+                grads["member"][of_class], grads["member_bias"][of_class] = 0, 0
             continue
-        own = _log_softmax(states[at] @ w["member"][c] + w["member_bias"][c])
-        score[at] += own[np.arange(len(at)), member[at]]
+        at = rows[:b - a], target[a:b] - edges[c]
+        own, d = _shares(states[a:b] @ w["member"][of_class].T + w["member_bias"][of_class], at)
+        score[a:b] += own
         if grads is not None:
-            d = np.exp(own)
-            d[np.arange(len(at)), member[at]] -= 1
-            grads["member"][c], grads["member_bias"][c] = states[at].T @ d, d.sum(axis=0)
-            back[at] += d @ w["member"][c].T
-    return score, back
+            d[at] -= 1
+            grads["member"][of_class], grads["member_bias"][of_class] = d.T @ states[a:b], d.sum(axis=0)
+            back[a:b] += d @ w["member"][of_class]
+    result = np.empty_like(score)
+    result[order] = score
+    if grads is not None:
+        unsorted = np.empty_like(back)
+        unsorted[order] = back
+        back = unsorted
+        for c in np.setdiff1d(np.arange(len(edges) - 1), present):
+            grads["member"][edges[c]:edges[c + 1]], grads["member_bias"][edges[c]:edges[c + 1]] = 0, 0
+    return result, back
 
 
-def gradients(w: Weights, source: np.ndarray, target: np.ndarray, owner: np.ndarray, fresh: np.ndarray,
-              h: np.ndarray) -> tuple[Weights, np.ndarray, float]:
-    """Gradients over one window (not beyond it), its last state and its log-likelihood."""
-    g = {k: np.zeros(v.shape, v.dtype) for k, v in w.items()}
+def gradients(w: Weights, classes: tuple[np.ndarray, np.ndarray], source: np.ndarray, target: np.ndarray, owner: np.ndarray,
+              fresh: np.ndarray, h: np.ndarray, g: Weights | None = None) -> tuple[Weights, np.ndarray, float, np.ndarray]:
+    """Gradients over one window (not beyond it), its last state, its log-likelihood and the words it read.
+
+    A given ``g`` is written over, but for the rows of words that were not read.
+    """
+    g = {k: np.zeros(v.shape, v.dtype) for k, v in w.items()} if g is None else g
+    g["state"][:] = 0
     states, kept = recur(w, source, fresh, h)
     live = owner.ravel() >= 0
-    score, back = predict(w, states.reshape(-1, HIDDEN)[live], target.ravel()[live], g)
+    score, back = predict(w, classes, states.reshape(-1, HIDDEN)[live], target.ravel()[live], g)
     out = np.zeros((source.size, HIDDEN), np.float32)
     out[live] = back
     out = out.reshape(states.shape)
@@ -157,39 +192,68 @@ def gradients(w: Weights, source: np.ndarray, target: np.ndarray, owner: np.ndar
     words = source.ravel()
     order = np.argsort(words, kind="stable")
     first = np.flatnonzero(np.diff(words[order], prepend=-1))
-    g["words"][words[order][first]] = np.add.reduceat(by_word.reshape(-1, 3 * HIDDEN)[order], first)
-    return g, states[-1], float(score.sum())
+    seen = words[order][first]
+    g["words"][seen] = np.add.reduceat(by_word.reshape(-1, 3 * HIDDEN)[order], first)
+    return g, states[-1], float(score.sum()), seen
+
+
+def pieces(text: np.ndarray) -> list[tuple[np.ndarray, tuple[int, bool]]]:
+    """A text in pieces for training, each with the number of words that are only context and whether it ends the text."""
+    starts = range(0, max(len(text), 1), PIECE)
+    return [(text[max(at - CONTEXT, 0):at + PIECE], (min(at, CONTEXT), at == starts[-1])) for at in starts]
 
 
 class Trainer:
     """Truncated backpropagation with a step size for each weight that falls with its past gradients."""
 
-    def __init__(self, weights: Weights):
-        self.weights = {k: v.copy() for k, v in weights.items()}
+    def __init__(self, weights: Weights, classes: tuple[np.ndarray, np.ndarray]):
+        self.weights, self.classes = {k: v.copy() for k, v in weights.items()}, classes
         self.past = {k: np.full_like(v, 1e-4) for k, v in weights.items()}
+        self.buffers = {k: np.zeros_like(v) for k, v in weights.items()}
         self.tokens = 0
 
     def learn(self, texts: list[np.ndarray], end: int) -> None:
         h = np.zeros((LANES, HIDDEN), np.float32)
-        runs = [t[at:at + CUT] for t in texts for at in range(0, max(len(t), 1), CUT)]
-        for source, target, owner, fresh in lanes(runs, end):
+        runs = [piece for t in texts for piece in pieces(t)]
+        for source, target, owner, fresh in lanes([r[0] for r in runs], end, parts=[r[1] for r in runs]):
             n = int((owner >= 0).sum())
-            g, h, _ = gradients(self.weights, source, target, owner, fresh, h[:source.shape[1]])
-            seen = np.unique(source)  # the other words have no gradient
+            if not n:
+                h = recur(self.weights, source, fresh, h[:source.shape[1]])[0][-1]
+                continue
+            g, h, _, read = gradients(self.weights, self.classes, source, target, owner, fresh, h[:source.shape[1]], self.buffers)
             for k, w in self.weights.items():
-                at = seen if k == "words" else slice(None)
-                step = np.clip(g[k][at] / n * LANES, -CLIP, CLIP)
-                self.past[k][at] += step * step
-                w[at] -= RATE * step / np.sqrt(self.past[k][at])
+                part = k == "words"  # the other words have no gradient
+                step, past = (g[k][read], self.past[k][read]) if part else (g[k], self.past[k])
+                step *= np.float32(128 / n)
+                np.clip(step, -CLIP, CLIP, out=step)
+                past += step * step
+                step *= RATE
+                step /= np.sqrt(past)
+                if part:
+                    self.past[k][read] = past
+                    w[read] -= step
+                else:
+                    w -= step
             self.tokens += n
 
 
-def log_likelihood(weights: Weights, texts: list[np.ndarray], end: int) -> np.ndarray:
+def log_likelihood(weights: Weights, classes: tuple[np.ndarray, np.ndarray], texts: list[np.ndarray], end: int) -> np.ndarray:
     """Natural log-probability of each whole text and its end token."""
     total, h = np.zeros(len(texts)), np.zeros((LANES, HIDDEN), np.float32)
+    waiting, held = [], 0
+
+    def add() -> None:
+        states, target, owner = (np.concatenate(c) for c in zip(*waiting))
+        total[:] += np.bincount(owner, predict(weights, classes, states, target)[0], len(texts))
+
     for source, target, owner, fresh in lanes(texts, end, steps=SCORED_STEPS):
         states, _ = recur(weights, source, fresh, h[:source.shape[1]])
         h, live = states[-1], owner.ravel() >= 0
-        score, _ = predict(weights, states.reshape(-1, HIDDEN)[live], target.ravel()[live])
-        total += np.bincount(owner.ravel()[live], score, len(texts))
+        waiting.append((states.reshape(-1, HIDDEN)[live], target.ravel()[live], owner.ravel()[live]))
+        held += len(waiting[-1][1])
+        if held >= PREDICTED:
+            add()
+            waiting, held = [], 0
+    if held:
+        add()
     return total

@@ -22,6 +22,7 @@ FREQUENT = 65_536  # words whose counts every task holds; the others' counts are
 WARM_UP = 2_000  # documents, about, that the replicas' common start is learnt from
 TEXTS = 2_000  # documents that run in lanes at once
 TOKENS = 400_000  # or so many words
+LEARNT = 2_000_000  # words, as numbers, that are learnt from in lanes at once
 
 
 def held_out(id_: Column, folds: int = 5, fold: int = 1) -> Column:
@@ -50,6 +51,20 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[list[
         yield rows, texts
 
 
+def _coded(batches: Iterator[pa.RecordBatch], index: "Entries") -> Iterator[list[np.ndarray]]:
+    """Texts as entries of the recurrent model, ``LEARNT`` words together, so that lanes are long and even."""
+    texts, tokens = [], 0
+    for batch in batches:
+        for text in batch.column(0):
+            texts.append(_indices(index, [w.decode() for w in (text.as_py() or "").encode().lower().split()]))
+            tokens += len(texts[-1]) + 1
+            if tokens >= LEARNT:
+                yield texts
+                texts, tokens = [], 0
+    if texts:
+        yield texts
+
+
 class Entries(dict):
     """The recurrent model's entry of each word: its own, or one of the first ``groups``, which rarer words share."""
 
@@ -92,15 +107,15 @@ def start_sample(train: DataFrame, n: int) -> DataFrame:
     return train.where(F.pmod(F.xxhash64("id", F.lit("start")), F.lit(max(n // WARM_UP, 1))) == 0).repartition(1)
 
 
-def _averaged(train: DataFrame, index: Entries, start: gru.Weights) -> gru.Weights:
+def _averaged(train: DataFrame, index: Entries, classes: tuple[np.ndarray, np.ndarray], start: gru.Weights) -> gru.Weights:
     """The mean of replicas trained from one start, one on each partition, weighted by their tokens."""
-    shared = train.sparkSession.sparkContext.broadcast((index, start))
+    shared = train.sparkSession.sparkContext.broadcast((index, classes, start))
 
     def replica(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own_index, weights = shared.value
-        trainer = gru.Trainer(weights)
-        for _, texts in _texts(batches):
-            trainer.learn([_indices(own_index, t) for t in texts], own_index[END])
+        own_index, own_classes, weights = shared.value
+        trainer = gru.Trainer(weights, own_classes)
+        for texts in _coded(batches, own_index):
+            trainer.learn(texts, own_index[END])
         if trainer.tokens:
             values = gru.flat(trainer.weights)
             blocks = [values[at:at + BLOCK].tobytes() for at in range(0, len(values), BLOCK)]
@@ -135,6 +150,7 @@ def score(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Da
     all_tokens, distinct = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count(F.lit(1))).first()
     n_modelled = modelled_words(counts)
     top = {r.word: r.c for r in counts.orderBy(F.desc("c"), "word").limit(max(FREQUENT, n_modelled + 1)).collect()}
+    top |= {r.word: r.c for r in counts.where(F.col("word") == END).collect()}
     modelled = [END, *[w for w in top if w != END][:n_modelled]]
     index = Entries(modelled, math.isqrt(max(distinct - len(modelled), 0)) + 1)
     spread = math.log10(all_tokens + 0.5 * (distinct + 1))
@@ -151,20 +167,21 @@ def score(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Da
             kinds[at] -= 1
     rare_spread = np.log10(tokens + 0.5 * (kinds + 1))
     frequencies = np.concatenate([tokens, [top.get(w, 0) for w in modelled]])
+    classes = gru.cut_classes(frequencies)
     sample = start_sample(train, train.count())
-    weights = _averaged(train, index, _averaged(sample, index, gru.new_weights(frequencies)))
-    shared = docs.sparkSession.sparkContext.broadcast((index, top, weights, rare_spread))
+    weights = _averaged(train, index, classes, _averaged(sample, index, classes, gru.new_weights(frequencies)))
+    shared = docs.sparkSession.sparkContext.broadcast((index, top, classes, weights, rare_spread))
     schema = ("nth long, id long, held_out boolean, n_tokens long, n_known long, base double, rare double, model double, "
               "unknown array<string>")
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own_index, known, w, spreads = shared.value
+        own_index, known, own_classes, w, spreads = shared.value
         logs = {word: math.log10(c + 0.5) for word, c in known.items()}
         names = [c.strip().split()[0] for c in schema.split(",")]
         types = [pa.int64(), pa.int64(), pa.bool_(), *[pa.int64()] * 2, *[pa.float64()] * 3, pa.list_(pa.string())]
         for heads, texts in _texts(batches):
             coded = [_indices(own_index, t) for t in texts]
-            model = gru.log_likelihood(w, coded, own_index[END]) / math.log(10)
+            model = gru.log_likelihood(w, own_classes, coded, own_index[END]) / math.log(10)
             out = []
             for head, text, code, value in zip(heads, texts, coded, model):
                 there = [logs.get(x) for x in text]

@@ -58,17 +58,19 @@ def test_short_benchmark_items_are_found_whole(spark):
 
 def test_gradients_match_differences():
     rng = np.random.default_rng(0)
-    w = {k: v.astype(float) for k, v in gru.new_weights(np.ones(64)).items()}
+    counts = 1000 // np.arange(1, 65)
+    w, classes = {k: v.astype(float) for k, v in gru.new_weights(counts).items()}, gru.cut_classes(counts)
+    assert len(set(np.diff(classes[1]))) > 2  # frequent words share a class with fewer others
     texts = [rng.integers(0, 64, n).astype(np.int32) for n in (5, 9, 3, 0)]
     source, target, owner, fresh = next(gru.lanes(texts, 1, 3))
     h = np.zeros((source.shape[1], gru.HIDDEN))
-    g, _, _ = gru.gradients(w, source, target, owner, fresh, h)
+    g, *_ = gru.gradients(w, classes, source, target, owner, fresh, h)
     for k in w:
         at = np.unravel_index(np.abs(g[k]).argmax(), g[k].shape)
         ends = []
         for step in (0.01, -0.02):
             w[k][at] += step
-            ends.append(gru.gradients(w, source, target, owner, fresh, h)[2])
+            ends.append(gru.gradients(w, classes, source, target, owner, fresh, h)[2])
         w[k][at] += 0.01
         assert g[k][at] == pytest.approx((ends[1] - ends[0]) / 0.02, rel=1e-3)
 
@@ -76,10 +78,23 @@ def test_gradients_match_differences():
 def test_state_is_carried_over_whole_texts():
     """A text scores the same alone and beside others, however many windows it takes."""
     rng = np.random.default_rng(1)
-    w = gru.new_weights(np.ones(64))
+    w, classes = gru.new_weights(np.ones(64)), gru.cut_classes(np.ones(64))
     texts = [rng.integers(0, 64, n).astype(np.int32) for n in (500, 3, 0, 90)]
-    together = gru.log_likelihood(w, texts, 1)
-    assert together == pytest.approx([gru.log_likelihood(w, [t], 1)[0] for t in texts], rel=1e-4)
+    together = gru.log_likelihood(w, classes, texts, 1)
+    assert together == pytest.approx([gru.log_likelihood(w, classes, [t], 1)[0] for t in texts], rel=1e-4)
+
+
+def test_long_texts_are_learnt_from_in_pieces():
+    """Every word and the end are predicted once; only the last piece has the end; others see the words before them."""
+    texts = [np.arange(n, dtype=np.int32) + 2 for n in (0, 10, gru.PIECE, 2 * gru.PIECE + 5)]
+    for text in texts:
+        runs = gru.pieces(text)
+        seen = []
+        for source, target, owner, fresh in gru.lanes([r[0] for r in runs], 1, parts=[r[1] for r in runs]):
+            seen += target[owner >= 0].tolist()
+            later = (owner >= 0) & (target > gru.PIECE + 2)
+            assert not fresh[later].any() and (source[later & (target > 2)] == target[later & (target > 2)] - 1).all()
+        assert sorted(seen) == sorted([*text.tolist(), 1])
 
 
 def test_scores(spark):
