@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import base64
 import functools
+import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -24,6 +26,8 @@ class TokenBytes(dict):
 
     A token never spans from a word into the space after it, so a text without
     double spaces is the sum of its words, each with the space before it.
+    Control tokens, such as one for the end of a text, are listed in the JSON
+    file of the same name; where a text holds one as characters, that is its token.
     """
 
     def __init__(self, ranks_file: str):
@@ -32,6 +36,12 @@ class TokenBytes(dict):
         with open(ranks_file, "rb") as f:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
         self.encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        described = ranks_file.removesuffix(".tiktoken") + ".json"
+        self.control = {}
+        if os.path.exists(described):
+            with open(described, encoding="utf-8") as f:
+                self.control = {t["content"]: t["id"].to_bytes(4, "little") for t in json.load(f).get("added_tokens", [])}
+        self.split = re.compile("(" + "|".join(map(re.escape, sorted(self.control, key=len, reverse=True))) + ")").split
 
     def direct(self, text: str) -> bytes:
         return self.encoding.encode_to_numpy(text).astype("<u4").tobytes()
@@ -43,6 +53,8 @@ class TokenBytes(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
+        if any(token in text for token in self.control):
+            return b"".join(self.control.get(part) or self.encode(part) for part in self.split(text) if part)
         if "  " in text or text[-1:] == " ":
             return self.direct(text)
         first, *rest = text.split(" ")

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -32,6 +33,7 @@ SKIPPED_NAMES = re.compile(rf"(?:{_BOX}[_-]+)*{_AROUND}(?:[_-]+(?:{_BOX}|{_AROUN
 # Shares of the page's unlinked text up to which a form, and an element with such a name, are skipped; with more they hold
 # the article.  Replies and notices can be longer than a short article.
 FORM_LIMIT, NAME_LIMIT = 0.5, 0.8
+UNSEEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 CUT_TAG = re.compile(r"<[A-Za-z/!][^<>]*\Z")  # where a page breaks off inside a tag
 CLOSED_BY_BLOCK = {"p"}
 CLOSED_BY_SAME = {"li": {"ul", "ol"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td": {"tr"}, "th": {"tr"}, "option": {"select"}}
@@ -58,11 +60,19 @@ class Tree(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = self.at = Node("body", None)
+        self.open = Counter()  # elements around the current place, by tag
 
     def _close_to(self, node: Node) -> None:
-        self.at = node.parent or self.root
+        while self.at is not node:
+            self.open[self.at.tag] -= 1
+            self.at = self.at.parent
+        if node.parent:
+            self.open[node.tag] -= 1
+            self.at = node.parent
 
     def _open(self, tags: set[str], until: set[str]) -> Node | None:
+        if not any(self.open[t] for t in tags):
+            return None  # elements that are never closed may lie thousands deep
         node = self.at
         while node.parent and node.tag not in until:
             if node.tag in tags:
@@ -82,12 +92,13 @@ class Tree(HTMLParser):
         values = dict(attrs)
         names = f"{values.get('class') or ''} {values.get('id') or ''}".split()
         role = values.get("role") or ""
-        skipped = (tag in SKIPPED or role in SKIPPED_ROLES or "hidden" in values
+        skipped = bool(tag in SKIPPED or role in SKIPPED_ROLES or "hidden" in values or UNSEEN.search(values.get("style") or "")
                    or (tag == "header" and not self._open({"article", "main"}, set())))
         node = Node(tag, self.at, skipped, _limit(tag, role, names))
         self.at.children.append(node)
         if tag not in VOID:
             self.at = node
+            self.open[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
