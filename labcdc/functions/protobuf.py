@@ -111,10 +111,47 @@ class BatchSchema:
     key: str
 
 
+def record_type(schema: BatchSchema, depth: int = 4) -> T.StructType:
+    """The Spark type of a record's ``body``, for ``from_json``.
+
+    Maps have text keys, enums are numbers, bytes are Base64 text.  Where a
+    message contains its own kind, the type goes ``depth`` messages deep.
+    """
+    from google.protobuf import descriptor_pb2, descriptor_pool
+    from google.protobuf.descriptor import FieldDescriptor as FD
+
+    pool = descriptor_pool.DescriptorPool()
+    pool.Add(descriptor_pb2.FileDescriptorProto.FromString(schema.descriptor))
+    scalars = {FD.CPPTYPE_INT32: T.IntegerType(), FD.CPPTYPE_ENUM: T.IntegerType(), FD.CPPTYPE_INT64: T.LongType(),
+               FD.CPPTYPE_UINT32: T.LongType(), FD.CPPTYPE_UINT64: T.DecimalType(20, 0), FD.CPPTYPE_DOUBLE: T.DoubleType(),
+               FD.CPPTYPE_FLOAT: T.DoubleType(), FD.CPPTYPE_BOOL: T.BooleanType(), FD.CPPTYPE_STRING: T.StringType()}
+
+    def of(field, around: tuple) -> T.DataType | None:
+        return scalars[field.cpp_type] if field.message_type is None else message(field.message_type, around)
+
+    def message(kind, around: tuple) -> T.StructType | None:
+        if around.count(kind.full_name) >= depth:
+            return None
+        fields = []
+        for f in kind.fields:
+            if f.message_type is not None and f.message_type.GetOptions().map_entry:
+                value = of(f.message_type.fields_by_name["value"], (*around, kind.full_name))
+                found = value and T.MapType(T.StringType(), value)
+            else:
+                found = of(f, (*around, kind.full_name))
+                found = found and (T.ArrayType(found) if f.is_repeated else found)
+            if found:
+                fields.append(T.StructField(f.name, found))
+        return T.StructType(fields)
+
+    return message(pool.FindMessageTypeByName(schema.message).fields_by_name[schema.records].message_type, ())
+
+
 def decode_records(payload: Column, schema: BatchSchema) -> Column:
     """``struct<ok, records: array<struct<key, body>>>`` of a batch in the caller's schema.
 
-    ``body`` is JSON with exactly the schema's fields, under their own names.
+    ``body`` is JSON with exactly the schema's fields, under their own names;
+    see :func:`record_type` for its type in Spark.
     """
     descriptor, message, records, key = schema.descriptor, schema.message, schema.records, schema.key
     cache = {}
@@ -128,12 +165,26 @@ def decode_records(payload: Column, schema: BatchSchema) -> Column:
             cache["cls"] = message_factory.GetMessageClass(pool.FindMessageTypeByName(message))
         return cache["cls"]
 
-    def plain(value):
-        if hasattr(value, "DESCRIPTOR"):
-            return {f.name: plain(getattr(value, f.name)) for f in value.DESCRIPTOR.fields}
-        if isinstance(value, bytes):
-            return base64.b64encode(value).decode()
-        return value if isinstance(value, (str, int, float)) else [plain(v) for v in value]
+    def scalar(value):
+        return base64.b64encode(value).decode() if isinstance(value, bytes) else value
+
+    def is_map(field):
+        return field.message_type is not None and field.message_type.GetOptions().map_entry
+
+    def plain(msg):
+        out = {}
+        for f in msg.DESCRIPTOR.fields:
+            value = getattr(msg, f.name)
+            one = plain if f.message_type else scalar
+            if is_map(f):
+                one = plain if f.message_type.fields_by_name["value"].message_type else scalar
+                out[f.name] = {str(k).lower() if isinstance(k, bool) else str(k): one(v) for k, v in sorted(value.items())}
+            elif f.is_repeated:
+                out[f.name] = [one(v) for v in value]
+            else:
+                # A message or optional field that is not there is null, so a message may contain its own kind.
+                out[f.name] = None if f.has_presence and not msg.HasField(f.name) else one(value)
+        return out
 
     def decode_one(p):
         from google.protobuf.message import DecodeError

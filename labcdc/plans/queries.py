@@ -16,12 +16,13 @@ from labcdc.functions.clock import ingest_date, ingest_time
 from labcdc.functions.protobuf import BatchSchema
 from labcdc.functions.records import normalize, to_compact_json
 from labcdc.functions.text import unquote
+from labcdc.operators import analyses as AN
 from labcdc.operators import audit as A
 from labcdc.operators import landing as L
 from labcdc.operators import objects as O
 from labcdc.operators import reports as R
 from labcdc.operators import timeline as TL
-from labcdc.operators.decode import NEW_REQUEST, UPDATE_REQUEST, UPDATE_SAMPLE
+from labcdc.operators.decode import NEW_REQUEST, UPDATE_REQUEST, UPDATE_SAMPLE, decode_messages
 from labcdc.operators.entities import own_schema_batches, own_schema_writes, request_header
 from labcdc.operators.messages import distinct_messages
 from labcdc.operators.routing import assign_routes, on_routes
@@ -33,6 +34,7 @@ from labcdc.sources import tables
 # Folder the landing files are written to, as recorded in the raw table's
 # ``datasource`` column and used to find each object's destination folder.
 LANDING_ROOT = "/mnt/landing/gateway"
+JSON_ROUTES = (NEW_REQUEST, UPDATE_REQUEST, UPDATE_SAMPLE)
 
 
 def _messages(spark: SparkSession, d: str) -> DataFrame:
@@ -388,6 +390,38 @@ def object_version_history(spark: SparkSession, d: str) -> DataFrame:
     return TL.version_history(_writes(spark, d), tables.object_requests(spark, d), _arrival_cuts(spark, d))
 
 
+# ---------------------------------------------------------------- analyses
+
+def stale_silver_rows(spark: SparkSession, d: str) -> DataFrame:
+    """Rows of the latest-row tables whose object was deleted or whose sample moved to another request."""
+    existing = object_version_history(spark, d).where("valid_to IS NULL")
+    return AN.stale_silver_rows(messages_to_silver_requests(spark, d), messages_to_silver_samples(spark, d), existing)
+
+
+def tumor_normal_pairs(spark: SparkSession, d: str) -> DataFrame:
+    """Current tumors with the normals to compare them with."""
+    return AN.tumor_normal_pairs(G.current_objects(_writes(spark, d, NEW_REQUEST, UPDATE_REQUEST, UPDATE_SAMPLE)))
+
+
+def request_turnaround(spark: SparkSession, d: str) -> DataFrame:
+    """Time from a request's first message until all its samples were complete."""
+    writes = _writes(spark, d, NEW_REQUEST, UPDATE_REQUEST, UPDATE_SAMPLE)
+    return AN.request_turnaround(writes, G.current_objects(writes))
+
+
+def data_access_periods(spark: SparkSession, d: str) -> DataFrame:
+    """From when to when each person was entitled to each request's data."""
+    return AN.data_access_periods(object_version_history(spark, d))
+
+
+def quarantine_replay(spark: SparkSession, d: str) -> DataFrame:
+    """Writes of messages that came without their outer quotes, once these are put back."""
+    decoded = _decoded(spark, d)
+    unquoted = decoded.where("reason = 'bad_quoting'").select("seq", "subject", "payload", "first_received_at", "route", "payload_format")
+    replayed = G.object_writes(decode_messages(AN.requoted(unquoted), only=JSON_ROUTES))
+    return AN.with_currency(replayed, G.object_writes(decoded)).select(*G.WRITE_COLUMNS, "is_current")
+
+
 # ---------------------------------------------------------------- landing files
 
 def _landing(spark: SparkSession, d: str) -> DataFrame:
