@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labcdc.operators.messages import subject_filter
-from labcdc.plans.queries import LANDING_ROOT
+from labcdc.plans.queries import LANDING_ROOT, bronze_raw
 from labcdc.schemas import LANDING_FILE_SCHEMA, MESSAGE_SCHEMA
 from labcdc.session import new_run_dir, use_job_settings
 from labcdc.sources import tables
 from labcdc.streaming import gateway as GS
 from labcdc.streaming import landing as LS
+from labcdc.streaming import sinks
 
 # Broker subject filter of the request consumer: every subject under 'request'.
 REQUEST_SUBJECTS = "request.>"
@@ -92,3 +93,34 @@ def table_stream_read(spark: SparkSession, tables_dir: str) -> DataFrame:
     smp = spark.read.parquet(layout.path("bronze_samples")).select(F.lit("samples").alias("consumer"),
                                                                     date.alias("ingest_date"))
     return req.unionByName(smp).groupBy("consumer", "ingest_date").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def compact_raw_table(spark: SparkSession, tables_dir: str, batches: int = 8) -> DataFrame:
+    """Files and rows per date of the raw table, appended in small batches and compacted, and what a reader of it got.
+
+    The reader takes new rows after some of the batches, before and after compactions.
+    """
+    run = new_run_dir(spark, "raw-compaction")
+    root, reader, name = f"{run}/table", f"{run}/reader", "bronze_raw"
+    rows = bronze_raw(spark, tables_dir)
+    part = F.pmod(F.xxhash64("fullFilePath", "file_modification_time", "value"), F.lit(batches))
+    for k in range(batches):
+        attempt = sinks.new_attempt()
+        sinks.write_batch(rows.where(part == k), root, name, k, attempt)
+        sinks.mark_committed(spark, root, k, attempt)
+        if k % 3 == 1:
+            sinks.compact(spark, root, name, "ingestDate")
+        if k % 2:
+            sinks.follow(spark, root, name, reader)
+    sinks.compact(spark, root, name, "ingestDate")
+    sinks.follow(spark, root, name, reader)
+
+    def per_date(table: DataFrame, rows: str, files: str) -> DataFrame:
+        return table.select(F.col("ingestDate").alias("ingest_date"), F.input_file_name().alias("file")).groupBy("ingest_date").agg(
+            F.count(F.lit(1)).alias(rows), F.count_distinct("file").alias(files))
+
+    appended = per_date(sinks.read_batches(spark, root, name, sinks.committed(spark, root)), "appended", "files_before")
+    final = per_date(sinks.read_committed(spark, root, name), "row_count", "files_after")
+    read = per_date(sinks.read_committed(spark, reader, name), "rows_read", "reader_files")
+    return final.join(appended, "ingest_date", "left").join(read, "ingest_date", "left").select(
+        "ingest_date", "row_count", F.coalesce("rows_read", F.lit(0)).alias("rows_read"), "files_before", "files_after")

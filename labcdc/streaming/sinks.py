@@ -104,8 +104,47 @@ def read_batches(spark: SparkSession, root: str, name: str, batches: dict[int, d
 
 def read_committed(spark: SparkSession, root: str, name: str, schema: T.StructType | str | None = None,
                    before: int | None = None) -> DataFrame | None:
-    """Rows of table ``name`` from all committed batches (with ``before``, of those below it), or None."""
-    return read_batches(spark, root, name, committed(spark, root, before=before), schema)
+    """Rows of table ``name`` from all committed batches (with ``before``, of those below it), or None.
+
+    Batches that :func:`compact` merged are read from its few files.
+    """
+    merged = _newest_merge(spark, root, name) if before is None and schema is None else None
+    if merged is None:
+        return read_batches(spark, root, name, committed(spark, root, before=before), schema)
+    rows = spark.read.parquet(merged["folder"])
+    later = read_batches(spark, root, name, committed(spark, root, after=merged["upto"]))
+    return rows if later is None else rows.unionByName(later)
+
+
+def _newest_merge(spark: SparkSession, root: str, name: str) -> dict | None:
+    merges = [int(n.removesuffix(".json")) for n in names(spark, f"{root}/_merged/{name}") if n.endswith(".json")]
+    return published(spark, f"{root}/_merged/{name}/{max(merges)}.json") if merges else None
+
+
+def compact(spark: SparkSession, root: str, name: str, *by: str) -> None:
+    """Merge the files of all batches committed so far into few, each with a range of the columns ``by``.
+
+    Readers of the whole table use the merged files once they are complete.
+    Readers that follow the table batch by batch still find each batch where it
+    was, so they neither miss nor repeat a row, whenever they stopped.
+    """
+    upto = max(committed(spark, root), default=-1)
+    merged = _newest_merge(spark, root, name)
+    if upto < 0 or merged and merged["upto"] == upto:
+        return
+    rows = read_committed(spark, root, name)
+    folder = f"{root}/merged-{name}-{upto}-{uuid.uuid4().hex[:12]}"
+    (rows.repartitionByRange(*by) if by else rows.hint("rebalance")).write.parquet(folder)
+    publish(spark, f"{root}/_merged/{name}/{upto}.json", {"upto": upto, "folder": folder})
+
+
+def follow(spark: SparkSession, root: str, name: str, reader: str) -> None:
+    """Append the rows committed to a table since the last call to the same table below ``reader``, each once."""
+    new = committed(spark, root, max(committed(spark, reader), default=-1))
+    if new:
+        attempt = new_attempt()
+        write_batch(read_batches(spark, root, name, new).drop("batch_id"), reader, name, max(new), attempt)
+        mark_committed(spark, reader, max(new), attempt)
 
 
 def batch_facts(spark: SparkSession, root: str, schema: str) -> DataFrame:
