@@ -26,7 +26,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from labcdc.operators import landing as L
 from labcdc.operators.latest import latest_per_key
-from labcdc.schemas import LANDING_FILE_SCHEMA
 from labcdc.streaming.sinks import mark_committed, new_attempt, read_committed, write_batch
 
 _S = T.StringType()
