@@ -134,3 +134,11 @@ def test_delete_objects(spark, tables_dir):
     got = {(r.destination, r.object_key): (r.modification_time, r.length)
            for r in Q.delete_objects(spark, tables_dir).collect()}
     assert got == expected
+
+
+def test_point_in_time_reads_find_versions_without_content(spark, data_dir):
+    d = f"{data_dir}/sf0.001"
+    objects = O.landing_objects(tables.landing_files(spark, d), Q.LANDING_ROOT)
+    seen = O.seen_versions(tables.object_requests(spark, d), objects)
+    scans = [line for line in seen._jdf.queryExecution().executedPlan().toString().splitlines() if "FileScan" in line]
+    assert scans and not any("content" in s for s in scans)
