@@ -60,9 +60,9 @@ def default_descriptor() -> bytes:
     return fdp.SerializeToString()
 
 
-def decode_clinical(payload: Column, descriptor: bytes | None = None, message: str = BATCH_MESSAGE) -> Column:
+def decode_clinical(payload: Column) -> Column:
     """``struct<ok, samples>`` for a protobuf batch column; null where ``payload`` is null."""
-    desc = descriptor or default_descriptor()
+    desc, message = default_descriptor(), BATCH_MESSAGE
     arrow_type = _ARROW_TYPE
     cache = {}
 
@@ -101,14 +101,16 @@ class BatchSchema:
     """A caller's protobuf schema of clinical batches.
 
     ``descriptor`` is a serialized FileDescriptorProto, ``message`` the full
-    name of the batch message, ``records`` its repeated field of records and
-    ``key`` the text field that identifies a record.
+    name of the batch message, ``records`` its repeated field of records,
+    ``key`` the text field that identifies a record and ``name`` the one that
+    notices and the audit show (default: the key).
     """
 
     descriptor: bytes
     message: str
     records: str
     key: str
+    name: str | None = None
 
 
 def record_type(schema: BatchSchema, depth: int = 4) -> T.StructType:
@@ -148,12 +150,13 @@ def record_type(schema: BatchSchema, depth: int = 4) -> T.StructType:
 
 
 def decode_records(payload: Column, schema: BatchSchema) -> Column:
-    """``struct<ok, records: array<struct<key, body>>>`` of a batch in the caller's schema.
+    """``struct<ok, samples>`` of a batch in the caller's schema; null where ``payload`` is null.
 
-    ``body`` is JSON with exactly the schema's fields, under their own names;
+    ``samples`` has the key and name of each record under the names of the
+    default schema, and its ``body``: JSON with exactly the schema's fields, under their own names;
     see :func:`record_type` for its type in Spark.
     """
-    descriptor, message, records, key = schema.descriptor, schema.message, schema.records, schema.key
+    descriptor, message, records, key, name = schema.descriptor, schema.message, schema.records, schema.key, schema.name or schema.key
     cache = {}
 
     def batch_class():
@@ -192,15 +195,15 @@ def decode_records(payload: Column, schema: BatchSchema) -> Column:
         try:
             batch = batch_class().FromString(p)
         except DecodeError:
-            return {"ok": False, "records": None}
-        return {"ok": True, "records": [
-            {"key": getattr(r, key), "body": json.dumps(plain(r), ensure_ascii=False, separators=(",", ":"))}
+            return {"ok": False, "samples": None}
+        return {"ok": True, "samples": [
+            {"primaryId": getattr(r, key), "cmoSampleName": getattr(r, name), "body": json.dumps(plain(r), ensure_ascii=False, separators=(",", ":"))}
             for r in getattr(batch, records)]}
 
     arrow_type = pa.struct([("ok", pa.bool_()),
-                            ("records", pa.list_(pa.struct([("key", pa.string()), ("body", pa.string())])))])
+                            ("samples", pa.list_(pa.struct([(c, pa.string()) for c in ("primaryId", "cmoSampleName", "body")])))])
 
-    @F.arrow_udf("ok boolean, records array<struct<key string, body string>>")
+    @F.arrow_udf("ok boolean, samples array<struct<primaryId string, cmoSampleName string, body string>>")
     def _decode(col: pa.Array) -> pa.Array:
         return pa.array([None if p is None else decode_one(p) for p in col.to_pylist()], type=arrow_type)
 

@@ -24,7 +24,7 @@ from functools import lru_cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labcdc.functions.protobuf import DECODED_TYPE, decode_clinical
+from labcdc.functions.protobuf import DECODED_TYPE, BatchSchema, decode_clinical, decode_records
 from labcdc.functions.records import (
     array_ok_sql, normalize_sql, object_ok_sql, parse_array, parse_object, single_value_sql, uuids_ok_sql,
 )
@@ -41,7 +41,7 @@ def _raw_string(v: str) -> str:
     return f"coalesce(try_variant_get({v}, '$', 'string'), '')"
 
 
-def parse_payloads(df: DataFrame, clinical_descriptor: bytes | None = None,
+def parse_payloads(df: DataFrame, clinical_schema: BatchSchema | None = None,
                    only: tuple[str, ...] = ALL_ROUTES) -> DataFrame:
     """Add ``text`` (unquoted content) and the parsed payload columns of each route.
 
@@ -54,7 +54,8 @@ def parse_payloads(df: DataFrame, clinical_descriptor: bytes | None = None,
 
     clinical = F.lit(None).cast(DECODED_TYPE)
     if set(only) & set(CLINICAL_ROUTES):
-        clinical = decode_clinical(F.when(F.col("route").isin(*CLINICAL_ROUTES), F.col("payload")), clinical_descriptor)
+        payload = F.when(F.col("route").isin(*CLINICAL_ROUTES), F.col("payload"))
+        clinical = decode_records(payload, clinical_schema) if clinical_schema else decode_clinical(payload)
     text = F.lit(None).cast("string")
     if set(only) - set(CLINICAL_ROUTES):
         text = F.when(F.col("payload_format") == "quoted_json", unquote(F.col("payload")))
@@ -112,7 +113,7 @@ def records_sql() -> tuple[str, str]:
     return request, sample
 
 
-def decode_messages(df: DataFrame, clinical_descriptor: bytes | None = None,
+def decode_messages(df: DataFrame, clinical_schema: BatchSchema | None = None,
                     only: tuple[str, ...] = ALL_ROUTES) -> DataFrame:
     """Decode, validate and normalize one row per message.
 
@@ -125,10 +126,11 @@ def decode_messages(df: DataFrame, clinical_descriptor: bytes | None = None,
       the last version of request updates), only when ok;
     * ``sample_record``: the last version of a sample update, only when ok;
     * ``clinical_samples``: the decoded batch of clinical routes, only when ok;
+      with a ``clinical_schema`` each element has its record as ``body``;
     * ``text``, ``req``, ``req_hist``, ``smp_hist``, ``clin``: intermediate decodes.
     """
     route = F.col("route")
-    parsed = parse_payloads(df, clinical_descriptor, only)
+    parsed = parse_payloads(df, clinical_schema, only)
     checked = parsed.withColumn("reason", F.expr(reason_sql()))
     request_sql, sample_sql = records_sql()
     ok = route.isNotNull() & F.col("reason").isNull()

@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from labcdc.functions.names import (
     CLINICAL_DESTINATION, CLINICAL_SUFFIX, IGO_DESTINATION, REQUEST_SUFFIX, SAMPLE_SUFFIX, object_key,
 )
-from labcdc.functions.protobuf import BatchSchema, decode_records
+from labcdc.functions.protobuf import BatchSchema, decode_records, record_type
 from labcdc.functions.records import to_compact_json
+from labcdc.functions.text import NO_LIMIT
 from labcdc.operators.decode import NEW_REQUEST, UPDATE_REQUEST, UPDATE_SAMPLE, evaluate_once
 from labcdc.schemas import CLINICAL_ROUTES, REQUEST_TYPE
 
@@ -80,10 +81,11 @@ def writes_of(decoded: DataFrame) -> DataFrame:
         _write(F.lit(0), "request", req.getField("igoRequestId"), IGO_DESTINATION, REQUEST_SUFFIX,
                to_compact_json(req), null_id))
     update_sample = F.array(_sample_write(F.col("sample_record"), F.lit(0)))
+    own_body = "body" in decoded.schema["clinical_samples"].dataType.elementType.fieldNames()  # decoded under a caller's schema
     clinical = F.transform(
         F.col("clinical_samples"),
         lambda s, i: _write(i + 1, "clinical", s.getField("primaryId"), CLINICAL_DESTINATION, CLINICAL_SUFFIX,
-                            to_compact_json(s), null_id))
+                            s.getField("body") if own_body else to_compact_json(s), null_id))
     writes = (F.when(route == NEW_REQUEST, new_request)
               .when(route == UPDATE_REQUEST, update_request)
               .when(route == UPDATE_SAMPLE, update_sample)
@@ -108,12 +110,18 @@ def own_schema_batches(messages: DataFrame, schema: BatchSchema) -> DataFrame:
     """
     decoded = evaluate_once(messages.select("*", decode_records(F.col("payload"), schema).alias("batch")))
     reason = (F.when(~F.col("batch.ok"), "bad_protobuf")
-              .when(F.exists("batch.records", lambda r: r.getField("key") == ""), "empty_key"))
-    return decoded.select(*messages.columns, reason.alias("reason"), F.col("batch.records").alias("records"))
+              .when(F.exists("batch.samples", lambda r: r.getField("primaryId") == ""), "empty_key"))
+    return decoded.select(*messages.columns, reason.alias("reason"), F.col("batch.samples").alias("records"))
 
 
 def own_schema_writes(batches: DataFrame) -> DataFrame:
     """One object write per record of the valid batches, in batch order."""
     return (batches.where("reason IS NULL").select("seq", F.posexplode("records").alias("p", "r"))
-            .select("seq", (F.col("p") + 1).alias("pos"), object_key(F.col("r.key"), CLINICAL_SUFFIX).alias("object_key"),
+            .select("seq", (F.col("p") + 1).alias("pos"), object_key(F.col("r.primaryId"), CLINICAL_SUFFIX).alias("object_key"),
                     "r.body"))
+
+
+def typed_clinical(writes: DataFrame, schema: BatchSchema) -> DataFrame:
+    """Clinical rows of the object log or of current objects, with ``record``: the body as typed columns of ``schema``."""
+    clinical = writes.where((F.col("destination") == CLINICAL_DESTINATION) & F.col("body").isNotNull())
+    return clinical.withColumn("record", F.from_json("body", record_type(schema), {"maxStringLen": NO_LIMIT}))

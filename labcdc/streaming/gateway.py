@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from labcdc.functions.protobuf import BatchSchema
 from labcdc.operators import audit as A
 from labcdc.operators.decode import decode_messages
 from labcdc.operators.entities import records_written
@@ -47,10 +48,10 @@ DELETE = "struct<request_id: long, action: string, destination: string, object_k
 class GatewayBatch:
     """``foreachBatch`` handler writing all gateway tables below ``root``."""
 
-    def __init__(self, routes: DataFrame, root: str, clinical_descriptor: bytes | None = None, export_root: str | None = None):
+    def __init__(self, routes: DataFrame, root: str, clinical_schema: BatchSchema | None = None, export_root: str | None = None):
         self.routes = routes
         self.root = root
-        self.clinical_descriptor = clinical_descriptor
+        self.clinical_schema = clinical_schema
         self.export_root = export_root
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -76,7 +77,7 @@ class GatewayBatch:
             again = D.handled_among(earlier, arrived).persist()
             msgs = arrived.join(again, "seq", "left_anti")
             facts |= self._note_earlier_deliveries(arrived.join(again, "seq", "left_semi"), earlier.state()["position"], batch_id, attempt, facts["latest"])
-        decoded = decode_messages(assign_routes(msgs, self.routes), self.clinical_descriptor)
+        decoded = decode_messages(assign_routes(msgs, self.routes), self.clinical_schema)
         decoded = decoded.persist()
         writes = None
         try:
@@ -130,7 +131,7 @@ class GatewayBatch:
 
 def start(messages: DataFrame, routes: DataFrame, root: str, checkpoint: str,
           available_now: bool = True, processing_time: str | None = None,
-          clinical_descriptor: bytes | None = None, export_root: str | None = None,
+          clinical_schema: BatchSchema | None = None, export_root: str | None = None,
           subjects: str | None = None, requests: DataFrame | None = None) -> StreamingQuery:
     """Start the gateway over a streaming DataFrame of deliveries.
 
@@ -140,6 +141,8 @@ def start(messages: DataFrame, routes: DataFrame, root: str, checkpoint: str,
     ``export_root``, every object a batch changes is also written as one
     named JSON file below it, after the batch's tables commit.  ``requests``
     is an optional stream of object requests, whose deletes join the object log.
+    ``clinical_schema`` replaces the default schema of clinical batches; their
+    objects then hold its fields (``entities.typed_clinical`` reads them).
     """
     if subjects:
         messages = messages.where(subject_filter(F.col("subject"), subjects))
@@ -147,7 +150,7 @@ def start(messages: DataFrame, routes: DataFrame, root: str, checkpoint: str,
         deletes = requests.where(F.col("action") == "delete").select(
             F.struct("request_id", "action", "destination", "object_key", "requested_at").cast(DELETE).alias("delete"))
         messages = messages.unionByName(deletes, allowMissingColumns=True)
-    handler = GatewayBatch(routes, root, clinical_descriptor, export_root=export_root)
+    handler = GatewayBatch(routes, root, clinical_schema, export_root=export_root)
     writer = (messages.writeStream.foreachBatch(handler)
               .option("checkpointLocation", checkpoint))
     if available_now:

@@ -8,7 +8,11 @@ from google.protobuf import descriptor_pb2, descriptor_pool, message_factory
 from pyspark.sql import functions as F
 
 from labcdc.functions.protobuf import BatchSchema, record_type
-from labcdc.operators.entities import own_schema_batches, own_schema_writes
+from labcdc.operators.entities import own_schema_batches, own_schema_writes, typed_clinical
+from labcdc.plans import queries as Q
+from labcdc.schemas import CLINICAL_ROUTES
+from labcdc.sources import tables
+from labcdc.streaming import gateway as GS
 
 FD = descriptor_pb2.FieldDescriptorProto
 
@@ -49,3 +53,26 @@ def test_maps_lists_and_nested_messages(spark):
     typed = writes.select(F.from_json("body", record_type(schema)).alias("r"))
     assert typed.where("r.code = 'a'").selectExpr("r.marks['k']", "r.parent.parent.code", "r.sizes[0]", "r.kind").first() == (7, "c", 1.5, 1)
     assert typed.schema["r"].dataType["parent"].dataType["parent"].dataType["parent"].dataType.fieldNames() == ["code", "marks", "kind", "sizes", "raw"]
+
+
+def test_stream_stores_records_in_own_schema(spark, data_dir, scratch):
+    d = f"{data_dir}/sf0.01"
+    routes, schema = tables.subject_routes(spark, d), Q.specimen_schema()
+    clinical = (tables.messages(spark, d).join(routes.where(F.col("route").isin(*CLINICAL_ROUTES)).select("subject").distinct(), "subject", "left_semi")
+                .select(*tables.messages(spark, d).columns))
+    clinical.write.parquet(f"{scratch}/source")
+    GS.start(spark.readStream.schema(clinical.schema).parquet(f"{scratch}/source"), routes, f"{scratch}/out", f"{scratch}/checkpoint",
+             clinical_schema=schema).awaitTermination()
+    log = GS.object_log(spark, f"{scratch}/out")
+    stored = sorted(log.select("seq", "pos", "object_key", "body").collect())
+    assert stored and stored == sorted(Q.clinical_own_schema(spark, d).collect())
+    # Typed columns say the same as the stored text.
+    for r in typed_clinical(log, schema).collect():
+        assert json.loads(r.body) == r.record.asDict()
+    rejected = own_schema_batches(clinical.dropDuplicates(["seq"]), schema).where("reason IS NOT NULL").select("seq", "reason")
+    assert sorted(GS.table(spark, f"{scratch}/out", GS.QUARANTINE).select("seq", "reason").collect()) == sorted(rejected.collect())
+    names = GS.table(spark, f"{scratch}/out", GS.AUDIT).where("status = 'ok'").select("seq", "sample_names").collect()
+    ids = {}
+    for seq, _, key, _ in stored:
+        ids.setdefault(seq, []).append(key.removesuffix("_clinical.json"))
+    assert {r.seq: r.sample_names for r in names if r.sample_names} == {k: ", ".join(v) for k, v in ids.items()}
