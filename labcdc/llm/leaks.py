@@ -28,6 +28,7 @@ WHOLE = 2  # the mask without gaps, which finds short items
 SHORTEST = len(MASKS[WHOLE])  # words of the shortest item that is searched
 BEFORE = OVERLAP - min(len(m) for m in MASKS)  # words before a window at which an overlap around it may start
 FILTER_BITS = 25  # the filter of benchmark hashes has 2^25 bits (4 MB) at any size of the benchmark
+SENT = 1 << 20  # leaking documents (16 bytes each) that are sent to every executor; more are joined by a shuffle
 SEED_SCHEMA = "id long, text_hash long, n_words int, pos int, seed long, around array<int>"
 
 
@@ -87,9 +88,27 @@ def _batch(rows: list[tuple]) -> pa.RecordBatch:
 
 
 def _equal_words() -> Column:
-    """The most equal words in any ``OVERLAP`` aligned ones around the window (``equal``: 1 where words agree)."""
+    """The most equal words in any ``OVERLAP`` aligned ones around a window of a document and one of an item."""
     starts = F.sequence(F.lit(1), F.lit(BEFORE + 1))
-    return F.array_max(F.transform(starts, lambda s: F.aggregate(F.slice("equal", s, OVERLAP), F.lit(0), lambda x, y: x + y)))
+    best = lambda equal: F.array_max(F.transform(starts, lambda s: F.aggregate(F.slice(equal, s, OVERLAP), F.lit(0), lambda x, y: x + y)))
+    # The array around the comparison has it computed once for all starts.
+    return F.transform(F.array(F.zip_with("around", "item_around", lambda a, b: F.when(a == b, 1).otherwise(0))), best)[0]
+
+
+def _enough() -> Column:
+    """How many equal words make a passage; null, so no match, for a short document and a long item."""
+    return (F.when(F.col("item_words") < OVERLAP, F.col("item_words"))
+            .when(F.col("n_words") >= OVERLAP, OVERLAP - CHANGED))
+
+
+def _windows(docs: DataFrame, benchmark: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, DataFrame]:
+    """Windows of documents that may be in the benchmark, and all windows of its items."""
+    items = (benchmark.where(F.col("text").isNotNull()).groupBy("text")
+             .agg(F.min(F.coalesce(F.col("item_id").cast("long"), F.lit(LAST_ID))).alias("id")).withColumn("text_hash", F.lit(0).cast("long")))
+    known = materialized(seeds(items))
+    bits = bitfilter.build(known, "seed", FILTER_BITS)
+    probes = seeds(docs.select(*text_key(id_col, text_col), F.col(text_col).alias("text")), bits)
+    return probes, known.select("seed", F.col("id").alias("item_id"), F.col("n_words").alias("item_words"), F.col("around").alias("item_around"))
 
 
 def text_key(id_col: str, text_col: str) -> list[Column]:
@@ -108,22 +127,24 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     Returns ``id``, ``text_hash`` (the document), ``item_id``, ``equal_words``
     (in its best passage) and ``position`` (first word of its first hit).
     """
-    items = (benchmark.where(F.col("text").isNotNull()).groupBy("text")
-             .agg(F.min(F.coalesce(F.col("item_id").cast("long"), F.lit(LAST_ID))).alias("id")).withColumn("text_hash", F.lit(0).cast("long")))
-    item_seeds = materialized(seeds(items))
-    bits = bitfilter.build(item_seeds, "seed", FILTER_BITS)
-    probes = seeds(docs.select(*text_key(id_col, text_col), F.col(text_col).alias("text")), bits)
-    known = item_seeds.select("seed", F.col("id").alias("item_id"), F.col("n_words").alias("item_words"), F.col("around").alias("item_around"))
-    hits = probes.join(own_exchange(known), "seed")
-    equal = F.zip_with("around", "item_around", lambda a, b: F.when(a == b, 1).otherwise(0))
-    least = (F.when(F.col("item_words") < OVERLAP, F.col("item_words"))
-             .when(F.col("n_words") >= OVERLAP, OVERLAP - CHANGED))  # null, so no match, for a short document and a long item
-    return (hits.withColumn("equal", equal).withColumn("equal_words", _equal_words()).where(F.col("equal_words") >= least)
+    probes, known = _windows(docs, benchmark, id_col, text_col)
+    hits = probes.join(own_exchange(known), "seed").withColumn("equal_words", _equal_words())
+    return (hits.where(F.col("equal_words") >= _enough())
             .groupBy("id", "text_hash", "item_id").agg(F.max("equal_words").alias("equal_words"), F.min("pos").alias("position")))
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents, same columns, that hold no passage of the benchmark."""
-    leaked = materialized(find_leaks(docs, benchmark, id_col, text_col).select(F.col("id").alias("_id"), F.col("text_hash").alias("_hash")).distinct())
+    """The documents, same columns, that hold no passage of the benchmark.
+
+    Which item a passage is from does not matter here.  Equal windows of many
+    items count once, and a document's window is done with at its first match.
+    """
+    probes, known = _windows(docs, benchmark, id_col, text_col)
+    patterns = known.select("seed", F.least("item_words", F.lit(OVERLAP)).alias("item_words"), "item_around").distinct()
+    found = probes.join(own_exchange(patterns.withColumnRenamed("seed", "item_seed")),
+                        (F.col("seed") == F.col("item_seed")) & (_equal_words() >= _enough()), "left_semi")
+    leaked = materialized(found.select(F.col("id").alias("_id"), F.col("text_hash").alias("_hash")).distinct())
+    if leaked.count() <= SENT:
+        leaked = F.broadcast(leaked)  # the documents stay where they are
     id_, mark = (c for c in text_key(id_col, text_col))
     return docs.join(leaked, (id_ == leaked["_id"]) & (mark == leaked["_hash"]), "left_anti")

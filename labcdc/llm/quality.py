@@ -116,9 +116,13 @@ def good_holdout(measures: DataFrame, labels: DataFrame, id_col: str = "doc_id")
     ``measures`` has ``id_col``.  A document with contradicting labels is not
     good; null ids and null labels are left out.
     """
-    good = (labels.where(F.col("doc_id").isNotNull() & F.col("quality").isNotNull())
-            .groupBy(F.col("doc_id").alias(id_col)).agg(F.min("quality").alias("quality")).where("quality = 1"))
-    return measures.where(~F.col("base_failed")).join(good, id_col, "left_semi")
+    return measures.where(~F.col("base_failed")).join(labelled_good(labels, id_col), id_col, "left_semi")
+
+
+def labelled_good(labels: DataFrame, id_col: str) -> DataFrame:
+    """Ids, as ``id_col``, of the documents whose labels all say good."""
+    return (labels.where(F.col("doc_id").isNotNull() & F.col("quality").isNotNull())
+            .groupBy(F.col("doc_id").alias(id_col)).agg(F.min("quality").alias("quality")).where("quality = 1").select(id_col))
 
 
 def verdict(measures: DataFrame, cutoffs: DataFrame) -> Column:
@@ -138,10 +142,12 @@ def stratum(column: Column) -> Column:
 
 def keep_good(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
               stratum_col: str = "lang") -> DataFrame:
-    """The documents, same columns, that pass the base rule and every cutoff certified for their stratum."""
-    narrow = measured(docs.select(id_col, stratum_col, text_col), text_col)
-    holdout = good_holdout(narrow.select(F.col("row")[id_col].alias(id_col), stratum(F.col("row")[stratum_col]).alias("stratum"),
-                                         *MEASURES, "base_failed"), labels, id_col)
+    """The documents, same columns, that pass the base rule and every cutoff certified for their stratum.
+
+    Only documents labelled good are measured for the cutoffs, and then all to be judged.
+    """
+    good = docs.select(id_col, stratum_col, text_col).join(labelled_good(labels, id_col), id_col, "left_semi")
+    holdout = measured(good, text_col).where(~F.col("base_failed")).select(stratum(F.col("row")[stratum_col]).alias("stratum"), *MEASURES)
     cutoffs = materialized(certified_cutoffs(holdout))
     rows = measured(docs, text_col).withColumn("stratum", stratum(F.col("row")[stratum_col]))
     return rows.where(verdict(rows, cutoffs)).select("row.*")

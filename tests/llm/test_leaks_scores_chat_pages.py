@@ -45,6 +45,25 @@ def test_leaks(spark):
     assert leaks.find_leaks(table, bench.limit(0)).count() == 0 == leaks.find_leaks(table.limit(0), bench).count()
 
 
+def test_documents_without_leaks_match_pairs(spark, monkeypatch):
+    """Random texts over few words, so that windows repeat: both ways of joining drop the documents that have a pair."""
+    rng = random.Random(5)
+    phrase = [f"w{rng.randrange(40)}" for _ in range(12)]
+    text = lambda n: [f"w{rng.randrange(40)}" for _ in range(n)]
+    items = [text(rng.randrange(4)) + phrase + text(rng.randrange(20)) for _ in range(60)] + [phrase]
+    docs = [text(rng.randrange(30)) + (phrase if k % 3 else []) + text(20) for k in range(40)]
+    docs += [text(9) + items[k][:rng.randrange(10, 25)] + text(9) for k in range(40)]
+    table = spark.createDataFrame([(k, " ".join(w)) for k, w in enumerate(docs)], "doc_id long, text string")
+    bench = spark.createDataFrame([(k, " ".join(w)) for k, w in enumerate(items[:-1])], "item_id long, text string")
+    with_item = {r.id for r in leaks.find_leaks(table, bench).collect()}
+    near = lambda a, b: any(sum(x == y for x, y in zip(a[i:i + 15], b[j:j + 15])) >= 13 for i in range(len(a) - 14) for j in range(len(b) - 14))
+    assert with_item == {k for k, w in enumerate(docs) if any(near(w, item) if len(item) >= 15 else " ".join(item) in " ".join(w) for item in items[:-1])}
+    assert 0 < len(with_item) < len(docs)
+    for sent in (leaks.SENT, 0):
+        monkeypatch.setattr(leaks, "SENT", sent)
+        assert {r.doc_id for r in leaks.without_leaks(table, bench).collect()} == set(range(len(docs))) - with_item
+
+
 def test_short_benchmark_items_are_found_whole(spark):
     items = {n: [f"q{n}x{k}" for k in range(n)] for n in (7, 8, 11, 14, 20)}
     own = [f"own{k}" for k in range(30)]
