@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-import bisect
-
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from labcdc.llm.text import LAST_ID, materialized
 
-RANGES = 512  # key ranges that are summed and sorted apart
+RANGES = 512  # key ranges, at least, that are summed and sorted apart
+MOST_RANGES = 8192  # bounds what the driver holds: SAMPLES keys for each
+RANGE_BYTES = 1 << 30  # text in a range, more once there are MOST_RANGES
 SAMPLES = 32  # keys drawn for each range
 SMALLEST = -(1 << 63)
 Key = tuple[int, int, int]
@@ -22,9 +24,17 @@ def _sample(keys: DataFrame, total: int, wanted: int) -> list[Key]:
 
 
 def _ranged(keys: DataFrame, bounds: list[Key]) -> DataFrame:
-    @F.udf("int", useArrow=True)
-    def place(text_hash: int, id_: int, nth: int) -> int:
-        return bisect.bisect_right(bounds, (text_hash, id_, nth))
+    known = np.array(bounds, np.int64).reshape(-1, 3).T
+
+    @F.arrow_udf("int")
+    def place(text_hash: pa.Array, id_: pa.Array, nth: pa.Array) -> pa.Array:
+        # Bounds and keys are sorted together, a bound before a key equal to it; the bounds up to a key are its range.
+        keys = [np.concatenate([b, k.to_numpy()]) for b, k in zip(known, (text_hash, id_, nth))]
+        is_key = np.arange(len(keys[0])) >= known.shape[1]
+        order = np.lexsort((is_key, *reversed(keys)))
+        place = np.empty(len(order), np.int32)
+        place[order] = np.cumsum(~is_key[order])
+        return pa.array(place[known.shape[1]:])
 
     return keys.withColumn("range", place("text_hash", "id", "nth"))
 
@@ -36,14 +46,15 @@ def split_ranges(keys: DataFrame) -> tuple[list[Key], list[tuple[int, int, int]]
     is divided again by samples of its own, then also between copies of a text.
     """
     total = keys.agg(F.sum("size")).first()[0] or 0
-    drawn = _sample(keys, total, RANGES * SAMPLES)
+    ranges = min(max(RANGES, total // RANGE_BYTES), MOST_RANGES)
+    drawn = _sample(keys, total, ranges * SAMPLES)
     bounds = sorted({(h, SMALLEST, SMALLEST) for h, _, _ in drawn[SAMPLES::SAMPLES]})
     while True:
         sums = sorted((r.range, r.bytes, r.rows) for r in _ranged(keys, bounds).groupBy("range").agg(
             F.sum("size").alias("bytes"), F.count(F.lit(1)).alias("rows")).collect())
-        over = [r for r, size, rows in sums if size > 2 * total / RANGES and rows > 1]
+        over = [r for r, size, rows in sums if size > 2 * total / ranges and rows > 1]
         inner = _ranged(keys, bounds).where(F.col("range").isin(over)) if over else None
-        more = set(_sample(inner, total, RANGES * SAMPLES)[SAMPLES // 2::SAMPLES // 2]) - set(bounds) if over else set()
+        more = set(_sample(inner, total, ranges * SAMPLES)[SAMPLES // 2::SAMPLES // 2]) - set(bounds) if over else set()
         if not more:
             return bounds, sums
         bounds = sorted(more.union(bounds))
