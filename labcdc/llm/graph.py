@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labcdc.llm.text import materialized, own_exchange
+from labcdc.llm.text import own_exchange
+from labcdc.session import materialized
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

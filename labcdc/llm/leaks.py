@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labcdc.llm import bitfilter
-from labcdc.llm.text import LAST_ID, materialized, own_exchange
+from labcdc.llm.text import LAST_ID, own_exchange
+from labcdc.session import materialized
 
 OVERLAP, CHANGED = 15, 2
 # Word positions that count in a window; the others are ignored.

@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labcdc.llm import bitfilter
-from labcdc.llm.text import LAST_ID, materialized, own_exchange, packed_row, use_small_batches
+from labcdc.llm.text import LAST_ID, own_exchange, packed_row, use_small_batches
+from labcdc.session import materialized
 
 FILTER_BITS = 27  # 16 MB at any size of the corpus
 FACTORS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)  # odd numbers, one for each half of a window's hash

@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from labcdc.llm import bitfilter
-from labcdc.llm.text import materialized, own_exchange, use_small_batches
+from labcdc.llm.text import own_exchange, use_small_batches
+from labcdc.session import materialized
 
 SCALE = 1_000_000
 FILTER_BITS = 27  # 16 MB at any size of the corpus

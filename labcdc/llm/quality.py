@@ -10,7 +10,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from labcdc.llm.text import SPACES, materialized, packed_row, strip, words
+from labcdc.llm.text import SPACES, packed_row, strip, words
+from labcdc.session import materialized
 
 SYMBOLS = "#*$%&|<>"
 WINDOW = 5  # words in a repeated window

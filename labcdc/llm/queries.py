@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labcdc.llm import leaks, lines, packing, pages, passages, phrases, quality, scoring, search, sharding, simhash
-from labcdc.llm.text import LAST_ID, materialized
+from labcdc.llm.text import LAST_ID
+from labcdc.session import materialized
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labcdc.llm import gru
-from labcdc.llm.text import lower_ascii, materialized, own_exchange, words
+from labcdc.llm.text import lower_ascii, own_exchange, words
+from labcdc.session import materialized
 
 END = ""  # the end token; no word is empty
 COVERED = 0.8  # share of the training tokens whose words have an entry each in the recurrent model

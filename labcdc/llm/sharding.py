@@ -7,7 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from labcdc.llm.text import LAST_ID, materialized
+from labcdc.llm.text import LAST_ID
+from labcdc.session import materialized
 
 RANGES = 512  # key ranges, at least, that are summed and sorted apart
 MOST_RANGES = 8192  # bounds what the driver holds: SAMPLES keys for each

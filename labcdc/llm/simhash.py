@@ -21,7 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labcdc.llm.graph import components
-from labcdc.llm.text import LAST_ID, materialized, own_exchange, packed_row
+from labcdc.llm.text import LAST_ID, own_exchange, packed_row
+from labcdc.session import materialized
 
 BITS = 64
 HASH_SEED = 42

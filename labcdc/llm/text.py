@@ -7,8 +7,6 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labcdc.session import shared_dir
-
 # The white space that separates words: space, tab, line feed, vertical tab, form feed, carriage return.
 SPACES = " \t\n\x0b\x0c\r"
 # Stands in for a null id: one document after all others.
@@ -50,15 +48,6 @@ def use_small_batches(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(4 << 20))
 
 
-def materialized(df: DataFrame) -> DataFrame:
-    """The rows written to the shared checkpoint folder and read from there.
-
-    Later jobs neither compute them again nor depend on executors staying alive.
-    """
-    shared_dir(df.sparkSession)
-    return df.checkpoint()
-
-
 def own_exchange(df: DataFrame) -> DataFrame:
     """The rows dealt out evenly, so that a join on their keys gets exchanges of its own.
 

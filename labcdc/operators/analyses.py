@@ -19,8 +19,9 @@ def _records(objects: DataFrame, suffix: str, schema: str) -> DataFrame:
 def stale_silver_rows(requests: DataFrame, samples: DataFrame, existing: DataFrame) -> DataFrame:
     """Rows of the latest-row tables whose object was deleted, or whose sample names another request by now.
 
-    ``existing`` holds the objects that exist.  A row that merely has an older
-    version of its object is not stale.
+    ``existing`` holds the objects that exist, with the request that a sample
+    names as ``current_request_id``.  A row that merely has an older version of
+    its object is not stale.
     """
     rows = requests.select(F.lit("silver_requests").alias("table_name"), F.col("IGO_REQUEST_ID").alias("igo_request_id"),
                            F.lit(None).cast("string").alias("primary_id"), F.concat("IGO_REQUEST_ID", F.lit(REQUEST_SUFFIX)).alias("object_key"))
@@ -28,7 +29,7 @@ def stale_silver_rows(requests: DataFrame, samples: DataFrame, existing: DataFra
         F.lit("silver_samples").alias("table_name"), F.col("IGO_REQUEST_ID").alias("igo_request_id"),
         F.col("IGO_PRIMARY_ID").alias("primary_id"), F.concat("IGO_PRIMARY_ID", F.lit(SAMPLE_SUFFIX)).alias("object_key")))
     objects = existing.where(F.col("destination") == IGO_DESTINATION).select(
-        "object_key", F.lit(True).alias("exists"), F.get_json_object("body", "$.additionalProperties.igoRequestId").alias("current_request_id"))
+        "object_key", F.lit(True).alias("exists"), "current_request_id")
     moved = (F.col("table_name") == "silver_samples") & ~F.col("current_request_id").eqNullSafe(F.col("igo_request_id"))
     reason = F.when(F.col("exists").isNull(), "deleted").when(moved, "moved")
     return (rows.join(objects, "object_key", "left").withColumn("reason", reason).where("reason IS NOT NULL")

@@ -32,19 +32,17 @@ def with_part(df: DataFrame, column: str, cuts: list[float]) -> DataFrame:
     return Bucketizer(splits=splits, inputCol=column, outputCol="part").transform(df)
 
 
-def _events(writes: DataFrame, requests: DataFrame, cuts: list[float]) -> DataFrame:
+def _events(writes: DataFrame, requests: DataFrame, cuts: list[float], *kept: str) -> DataFrame:
     """Puts and requests as events: puts come first at an instant, then requests by ``request_id``.
 
-    ``epoch`` counts the deletes before the event in its part.
+    ``epoch`` counts the deletes before the event in its part.  Puts have the columns ``kept`` of their writes.
     """
-    puts = writes.select(*KEY, F.unix_micros("received_at").alias("t"), "seq", "pos", "body",
+    puts = writes.select(*KEY, F.unix_micros("received_at").alias("t"), "seq", "pos", *kept,
                          F.lit(None).cast("bigint").alias("request_id"), F.lit("put").alias("action"))
-    asked = requests.select(*KEY, F.unix_micros("requested_at").alias("t"), F.lit(None).cast("bigint").alias("seq"),
-                            F.lit(None).cast("int").alias("pos"), F.lit(None).cast("string").alias("body"),
-                            "request_id", "action")
+    asked = requests.select(*KEY, F.unix_micros("requested_at").alias("t"), "request_id", "action")
     before = Window.partitionBy(*KEY, "part").orderBy("t", "request_id").rowsBetween(FIRST, -1)
     deletes = F.count(F.when(F.col("action") == "delete", 1)).over(before)
-    return with_part(puts.unionByName(asked), "t", cuts).withColumn("epoch", deletes)
+    return with_part(puts.unionByName(asked, allowMissingColumns=True), "t", cuts).withColumn("epoch", deletes)
 
 
 def _carried(events: DataFrame, put: Column) -> DataFrame:
@@ -68,7 +66,7 @@ def store_session(writes: DataFrame, requests: DataFrame, cuts: list[float]) ->
     of their content.
     """
     wanted = writes.join(requests.select(*KEY).distinct(), KEY, "left_semi")
-    events = _events(wanted, requests, cuts)
+    events = _events(wanted, requests, cuts, "body")
     put = F.struct("seq", "pos", "body")
     so_far = Window.partitionBy(*KEY, "part", "epoch").orderBy("t", "request_id").rowsBetween(FIRST, 0)
     seen = (events.withColumn("top", F.max(F.when(F.col("action") == "put", put)).over(so_far))
@@ -80,14 +78,15 @@ def store_session(writes: DataFrame, requests: DataFrame, cuts: list[float]) ->
             .select("request_id", "action", *KEY, status.alias("status"), "found.seq", "found.pos", "found.body"))
 
 
-def version_history(writes: DataFrame, requests: DataFrame, cuts: list[float]) -> DataFrame:
-    """Every write with the interval in which it was its object's current version.
+def version_history(writes: DataFrame, requests: DataFrame, cuts: list[float], *kept: str) -> DataFrame:
+    """Every write with the interval in which it was its object's current version, and its columns ``kept``.
 
     ``valid_to`` is null for a version that is still current, and equals
     ``valid_from`` for one that never was.  ``deleted`` tells that a delete
-    ended it.
+    ended it.  The writes are read and shuffled several times: pass stored rows
+    and keep narrow columns.
     """
-    events = _events(writes, requests.where("action = 'delete'"), cuts)
+    events = _events(writes, requests.where("action = 'delete'"), cuts, *kept)
     is_put, is_delete = F.col("action") == "put", F.col("action") == "delete"
     carried = _carried(events, F.struct("seq", "pos", "part"))
     scan = events.join(carried, [*KEY, "part"], "left")
@@ -102,14 +101,16 @@ def version_history(writes: DataFrame, requests: DataFrame, cuts: list[float]) -
                      F.col("carry.pos").alias("later_pos"), "later_end",
                      F.coalesce(F.col("later_end") == F.col("later_delete"), F.lit(False)).alias("later_deleted")))
 
-    part = Window.partitionBy(*KEY, "part").orderBy("t", "request_id")
-    epoch = Window.partitionBy(*KEY, "part", "epoch").orderBy("t")
+    # What comes next is looked up from the latest event backwards: a frame that runs
+    # to the end of its window is computed anew for every row.
+    part = Window.partitionBy(*KEY, "part").orderBy(F.desc("t"), F.desc("request_id"))
+    epoch = Window.partitionBy(*KEY, "part", "epoch")
     order = F.struct("seq", "pos")
     carry = F.when((F.col("epoch") == 0) & F.col("carry").isNotNull(), F.struct("carry.seq", "carry.pos"))
-    own = (scan.withColumn("next_delete", F.min(F.when(is_delete, F.col("t"))).over(part.rowsBetween(0, LAST)))
-           .withColumn("top", F.max(F.when(is_put, order)).over(epoch.rangeBetween(FIRST, 0)))
+    own = (scan.withColumn("next_delete", F.min(F.when(is_delete, F.col("t"))).over(part.rowsBetween(FIRST, 0)))
+           .withColumn("top", F.max(F.when(is_put, order)).over(epoch.orderBy("t").rangeBetween(FIRST, 0)))
            .withColumn("leads", is_put & (order == F.greatest("top", carry)))
-           .withColumn("next_lead", F.min(F.when(F.col("leads"), F.col("t"))).over(epoch.rangeBetween(1, LAST)))
+           .withColumn("next_lead", F.min(F.when(F.col("leads"), F.col("t"))).over(epoch.orderBy(F.desc("t")).rangeBetween(FIRST, -1)))
            .where(is_put)
            .withColumn("end", F.when(F.col("leads"), F.least("next_lead", "next_delete")).otherwise(F.col("t"))))
     later = F.col("end").isNull() & (F.col("later_seq") == F.col("seq")) & (F.col("later_pos") == F.col("pos"))
@@ -117,7 +118,7 @@ def version_history(writes: DataFrame, requests: DataFrame, cuts: list[float]) -
         *KEY, "seq", "pos", F.timestamp_micros("t").alias("valid_from"),
         F.timestamp_micros(F.when(later, F.col("later_end")).otherwise(F.col("end"))).alias("valid_to"),
         F.when(later, F.col("later_deleted"))
-        .otherwise(F.coalesce(F.col("end") == F.col("next_delete"), F.lit(False))).alias("deleted"), "body")
+        .otherwise(F.coalesce(F.col("end") == F.col("next_delete"), F.lit(False))).alias("deleted"), *kept)
 
 
 def field_changes(writes: DataFrame, cuts: list[float]) -> DataFrame:

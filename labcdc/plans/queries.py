@@ -28,7 +28,7 @@ from labcdc.operators.messages import distinct_messages
 from labcdc.operators.routing import assign_routes, on_routes
 from labcdc.plans import gateway as G
 from labcdc.schemas import CLINICAL_ROUTES, REQUEST, SAMPLE
-from labcdc.session import use_job_settings
+from labcdc.session import materialized, use_job_settings
 from labcdc.sources import tables
 
 # Folder the landing files are written to, as recorded in the raw table's
@@ -385,17 +385,27 @@ def object_store_session(spark: SparkSession, d: str) -> DataFrame:
     return TL.store_session(_writes(spark, d), tables.object_requests(spark, d), _arrival_cuts(spark, d))
 
 
+def _history(spark: SparkSession, d: str, writes: DataFrame, *kept: str) -> DataFrame:
+    return TL.version_history(writes, tables.object_requests(spark, d), _arrival_cuts(spark, d), *kept)
+
+
 def object_version_history(spark: SparkSession, d: str) -> DataFrame:
-    """Every written version with the interval in which it was current."""
-    return TL.version_history(_writes(spark, d), tables.object_requests(spark, d), _arrival_cuts(spark, d))
+    """Every written version with the interval in which it was current; bodies are joined last."""
+    writes = _writes(spark, d)
+    versions = _history(spark, d, materialized(writes.select(*TL.KEY, "seq", "pos", "received_at")))
+    return versions.join(writes.select("seq", "pos", "body"), ["seq", "pos"]).select(*versions.columns, "body")
 
 
 # ---------------------------------------------------------------- analyses
+# Those that read the writes several times store what they need of them, so that messages are decoded once.
 
 def stale_silver_rows(spark: SparkSession, d: str) -> DataFrame:
     """Rows of the latest-row tables whose object was deleted or whose sample moved to another request."""
-    existing = object_version_history(spark, d).where("valid_to IS NULL")
-    return AN.stale_silver_rows(messages_to_silver_requests(spark, d), messages_to_silver_samples(spark, d), existing)
+    writes = _writes(spark, d, NEW_REQUEST, UPDATE_REQUEST, UPDATE_SAMPLE)
+    writes = materialized(writes.withColumn("current_request_id", F.col("request_id")).drop("body"))
+    existing = _history(spark, d, writes, "current_request_id").where("valid_to IS NULL")
+    return AN.stale_silver_rows(G.silver_requests_from_bronze(G.bronze_requests_from_writes(writes)),
+                                G.silver_samples_from_bronze(G.bronze_samples_from_writes(writes)), existing)
 
 
 def tumor_normal_pairs(spark: SparkSession, d: str) -> DataFrame:

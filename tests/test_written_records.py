@@ -12,6 +12,7 @@ import pytest
 from labcdc.plans import queries as Q
 
 from . import model
+from .builders import message, quoted, request, sample, write_tables
 
 SETS = ["sf0.01", "odd"]
 
@@ -202,3 +203,10 @@ def test_quarantine_replay(spark, case):
     got = Q.quarantine_replay(spark, case.folder).collect()
     assert _bag((r.seq, r.pos, r.received_at, r.destination, r.object_key, _same_json(r.body), r.is_current) for r in got) == _bag(
         (*at, t, dest, key, _text(rec), newest[dest, key] == at) for at, (dest, key, rec, t) in repaired.items() if case.reason[at[0]] == "bad_quoting")
+
+
+@pytest.mark.parametrize("job", [Q.stale_silver_rows])
+def test_messages_are_decoded_once(spark, scratch, job):
+    """Jobs that look at the writes several times read stored rows, not the messages again."""
+    d = write_tables(spark, scratch, [message(1, "request.new", quoted(request("RQ-1", [sample("S-1")])))])
+    assert "payload" not in job(spark, d)._jdf.queryExecution().optimizedPlan().toString()
