@@ -55,26 +55,33 @@ def tumor_normal_pairs(current: DataFrame) -> DataFrame:
     return matched.unionByName(other.withColumn("kind", kind))
 
 
-def request_turnaround(writes: DataFrame, current: DataFrame) -> DataFrame:
+def completion_states(writes: DataFrame) -> DataFrame:
+    """Writes of requests and samples as narrow rows: ``igo_request_id`` is the request written or named, ``complete`` a sample's state."""
+    is_sample = F.col("kind") == "sample"
+    complete = F.from_json("body", "igoComplete boolean").getField("igoComplete")
+    return writes.where(F.col("kind").isin("request", "sample")).select(
+        *KEY, "seq", "pos", "received_at", F.when(is_sample, F.col("request_id")).otherwise(F.col("entity_id")).alias("igo_request_id"),
+        F.when(is_sample, F.coalesce(complete, F.lit(False))).alias("complete"))
+
+
+def request_turnaround(states: DataFrame, current: DataFrame) -> DataFrame:
     """Per current request, the time from its first write until all of its current samples were complete.
 
+    ``states`` are those of :func:`completion_states`, ``current`` the latest of each object.
     A sample has been complete since the earliest write after its last
     incomplete one.  Both are found by aggregates on narrow rows, so a much
     written request or sample is reduced where its writes lie.
     """
-    times = writes.select(*KEY, "seq", "pos", "received_at", "body")
-    opened = times.where(F.col("object_key").endswith(REQUEST_SUFFIX)).groupBy(*KEY).agg(F.min("received_at").alias("opened_at"))
-    requests = (_records(current, REQUEST_SUFFIX, "igoRequestId string").join(opened, KEY)
-                .select(F.col("record.igoRequestId").alias("igo_request_id"), "opened_at"))
-    states = _records(times, SAMPLE_SUFFIX, "igoComplete boolean").select(*KEY, F.struct("seq", "pos").alias("at"), "received_at",
-                                                                         F.coalesce("record.igoComplete", F.lit(False)).alias("complete"))
-    last = states.groupBy(*KEY).agg(F.max(F.when(~F.col("complete"), F.col("at"))).alias("incomplete"))
-    since = (states.join(last, KEY).where(F.col("incomplete").isNull() | (F.col("at") > F.col("incomplete")))
+    is_request = F.col("object_key").endswith(REQUEST_SUFFIX)
+    opened = states.where(is_request).groupBy(*KEY).agg(F.min("received_at").alias("opened_at"))
+    requests = current.where(is_request).join(opened, KEY).select("igo_request_id", "opened_at")
+    samples = states.where(~is_request).select(*KEY, F.struct("seq", "pos").alias("at"), "received_at", "complete")
+    last = samples.groupBy(*KEY).agg(F.max(F.when(~F.col("complete"), F.col("at"))).alias("incomplete"))
+    since = (samples.join(last, KEY).where(F.col("incomplete").isNull() | (F.col("at") > F.col("incomplete")))
              .groupBy(*KEY).agg(F.min("received_at").alias("since")))
-    samples = (_records(current, SAMPLE_SUFFIX, "additionalProperties struct<igoRequestId: string>").join(since, KEY, "left")
-               .groupBy(F.col("record.additionalProperties.igoRequestId").alias("request"))
-               .agg(F.count(F.lit(1)).alias("samples"), F.count("since").alias("complete"), F.max("since").alias("last")))
-    found = requests.join(samples, F.col("igo_request_id") == F.col("request"), "left")
+    totals = (current.where(~is_request).join(since, KEY, "left").groupBy(F.col("igo_request_id").alias("request"))
+              .agg(F.count(F.lit(1)).alias("samples"), F.count("since").alias("complete"), F.max("since").alias("last")))
+    found = requests.join(totals, F.col("igo_request_id") == F.col("request"), "left")
     completed = F.when(F.col("samples") == F.col("complete"), F.col("last"))
     return found.withColumn("completed_at", completed).select(
         "igo_request_id", "opened_at", F.coalesce("samples", F.lit(0)).alias("sample_count"), F.coalesce("complete", F.lit(0)).alias("complete_count"),

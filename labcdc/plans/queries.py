@@ -415,8 +415,8 @@ def tumor_normal_pairs(spark: SparkSession, d: str) -> DataFrame:
 
 def request_turnaround(spark: SparkSession, d: str) -> DataFrame:
     """Time from a request's first message until all its samples were complete."""
-    writes = _writes(spark, d, NEW_REQUEST, UPDATE_REQUEST, UPDATE_SAMPLE)
-    return AN.request_turnaround(writes, G.current_objects(writes))
+    states = materialized(AN.completion_states(_writes(spark, d, NEW_REQUEST, UPDATE_REQUEST, UPDATE_SAMPLE)))
+    return AN.request_turnaround(states, G.current_objects(states, ("igo_request_id",)))
 
 
 def data_access_periods(spark: SparkSession, d: str) -> DataFrame:
