@@ -88,15 +88,21 @@ def request_turnaround(states: DataFrame, current: DataFrame) -> DataFrame:
         "completed_at", F.expr("(unix_micros(completed_at) - unix_micros(opened_at)) div 1000000").alias("turnaround_seconds"))
 
 
+def access_lists(writes: DataFrame) -> DataFrame:
+    """Writes of requests as narrow rows, with ``igo_request_id`` and the list of ``emails`` entitled to the data."""
+    return _records(writes, REQUEST_SUFFIX, "igoRequestId string, dataAccessEmails string").select(
+        *KEY, "seq", "pos", "received_at", F.col("record.igoRequestId").alias("igo_request_id"), F.col("record.dataAccessEmails").alias("emails"))
+
+
 def data_access_periods(versions: DataFrame) -> DataFrame:
     """Longest unbroken periods in which the current version of a request named an address.
 
-    ``versions`` are those of :func:`labcdc.operators.timeline.version_history`;
-    those never current do not count.
+    ``versions`` are those of :func:`labcdc.operators.timeline.version_history`
+    for the writes of :func:`access_lists`; those never current do not count.
     """
-    held = _records(versions.where("valid_to IS NULL OR valid_to > valid_from"), REQUEST_SUFFIX, "igoRequestId string, dataAccessEmails string")
-    addresses = F.array_distinct(F.transform(F.split("record.dataAccessEmails", ","), lambda a: F.lower(F.trim(a, F.lit(" \t\r\n")))))
-    rows = held.select(F.explode(addresses).alias("email"), F.col("record.igoRequestId").alias("igo_request_id"), "valid_from", "valid_to").where("email <> ''")
+    held = versions.where("valid_to IS NULL OR valid_to > valid_from")
+    addresses = F.array_distinct(F.transform(F.split("emails", ","), lambda a: F.lower(F.trim(a, F.lit(" \t\r\n")))))
+    rows = held.select(F.explode(addresses).alias("email"), "igo_request_id", "valid_from", "valid_to").where("email <> ''")
     person = Window.partitionBy("email", "igo_request_id").orderBy("valid_from")
     # Versions of one object do not overlap, so a period goes on exactly where the version before ends.
     begins = ~F.coalesce(F.lag("valid_to").over(person) == F.col("valid_from"), F.lit(False))

@@ -421,7 +421,8 @@ def request_turnaround(spark: SparkSession, d: str) -> DataFrame:
 
 def data_access_periods(spark: SparkSession, d: str) -> DataFrame:
     """From when to when each person was entitled to each request's data."""
-    return AN.data_access_periods(object_version_history(spark, d))
+    lists = materialized(AN.access_lists(_writes(spark, d, NEW_REQUEST, UPDATE_REQUEST)))
+    return AN.data_access_periods(_history(spark, d, lists, "igo_request_id", "emails"))
 
 
 def quarantine_replay(spark: SparkSession, d: str) -> DataFrame:

@@ -205,7 +205,7 @@ def test_quarantine_replay(spark, case):
         (*at, t, dest, key, _text(rec), newest[dest, key] == at) for at, (dest, key, rec, t) in repaired.items() if case.reason[at[0]] == "bad_quoting")
 
 
-@pytest.mark.parametrize("job", [Q.stale_silver_rows, Q.request_turnaround])
+@pytest.mark.parametrize("job", [Q.stale_silver_rows, Q.request_turnaround, Q.data_access_periods])
 def test_messages_are_decoded_once(spark, scratch, job):
     """Jobs that look at the writes several times read stored rows, not the messages again."""
     d = write_tables(spark, scratch, [message(1, "request.new", quoted(request("RQ-1", [sample("S-1")])))])
