@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from labcdc.llm import gru
 from labcdc.llm.text import lower_ascii, own_exchange, words
-from labcdc.session import materialized
+from labcdc.session import materialized, shuffles_removed
 
 END = ""  # the end token; no word is empty
 COVERED = 0.8  # share of the training tokens whose words have an entry each in the recurrent model
@@ -123,8 +124,9 @@ def _averaged(train: DataFrame, index: Entries, classes: tuple[np.ndarray, np.nd
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(blocks), dtype=np.int32)), pa.array(blocks, pa.binary()),
                                               pa.array(np.full(len(blocks), float(trainer.tokens)))], ["at", "value", "tokens"])
 
-    mean = (train.select("text").mapInArrow(replica, "at int, value binary, tokens double").groupBy("at")
-            .applyInArrow(_mean, "at int, value binary").toArrow().sort_by("at"))
+    with shuffles_removed(train.sparkSession):
+        mean = (train.select("text").mapInArrow(replica, "at int, value binary, tokens double").groupBy("at")
+                .applyInArrow(_mean, "at int, value binary").toArrow().sort_by("at"))
     if not mean.num_rows:
         return start
     values = np.frombuffer(b"".join(mean["value"].to_pylist()), np.float32)
@@ -173,13 +175,13 @@ def score(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Da
     weights = _averaged(train, index, classes, _averaged(sample, index, classes, gru.new_weights(frequencies)))
     shared = docs.sparkSession.sparkContext.broadcast((index, top, classes, weights, rare_spread))
     schema = ("nth long, id long, held_out boolean, n_tokens long, n_known long, base double, rare double, model double, "
-              "unknown array<string>")
+              "unknown map<string, long>")
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own_index, known, own_classes, w, spreads = shared.value
         logs = {word: math.log10(c + 0.5) for word, c in known.items()}
-        names = [c.strip().split()[0] for c in schema.split(",")]
-        types = [pa.int64(), pa.int64(), pa.bool_(), *[pa.int64()] * 2, *[pa.float64()] * 3, pa.list_(pa.string())]
+        names = ["nth", "id", "held_out", "n_tokens", "n_known", "base", "rare", "model", "unknown"]
+        types = [pa.int64(), pa.int64(), pa.bool_(), *[pa.int64()] * 2, *[pa.float64()] * 3, pa.map_(pa.string(), pa.int64())]
         for heads, texts in _texts(batches):
             coded = [_indices(own_index, t) for t in texts]
             model = gru.log_likelihood(w, own_classes, coded, own_index[END]) / math.log(10)
@@ -190,12 +192,13 @@ def score(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Da
                 seen = sum(x is not None for x in there)
                 shares = code < own_index.groups
                 out.append((*head, len(text) + 1, seen + (END in known), found.sum() + logs.get(END, math.log10(0.5)),
-                            found[shares].sum() - spreads[code[shares]].sum(), value, [x for x, y in zip(text, there) if y is None]))
+                            found[shares].sum() - spreads[code[shares]].sum(), value,
+                            list(Counter(x for x, y in zip(text, there) if y is None).items())))
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], names)
 
     first = materialized(rows.select(F.monotonically_increasing_id().alias("nth"), "id", "held_out", "text").mapInArrow(scored, schema))
     # The counts of words outside the frequent ones, for all documents at once.
-    asked = first.select("nth", F.explode("unknown").alias("word")).groupBy("nth", "word").agg(F.count(F.lit(1)).alias("k"))
+    asked = first.select("nth", F.explode("unknown").alias("word", "k"))
     less = (asked.join(own_exchange(counts), "word", "left").groupBy("nth").agg(
         F.sum(F.when(F.col("c") > 0, F.col("k")).otherwise(0)).alias("more_known"),
         F.sum(F.col("k") * F.log10(F.coalesce("c", F.lit(0)) + 0.5)).alias("more")))

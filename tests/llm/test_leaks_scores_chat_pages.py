@@ -10,6 +10,7 @@ import itertools
 import math
 import pickle
 import random
+import time
 import zlib
 
 import numpy as np
@@ -138,6 +139,21 @@ def test_scores(spark):
     assert scoring.score(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_training_leaves_no_weights_on_disk(spark):
+    """The replicas' weights are deleted once they are averaged; they would stay beside all that is written later."""
+    def shuffled() -> set[str]:
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {name for k in range(files.size()) if (name := files.apply(k).getName()).startswith("shuffle_")}
+
+    before, frequencies = shuffled(), np.array([1.0, 8.0, 8.0, 8.0])
+    texts = spark.createDataFrame([("a b a b",)] * 8, "text string").repartition(2)
+    scoring._averaged(texts, scoring.Entries(["", "a", "b"], 1), gru.cut_classes(frequencies), gru.new_weights(frequencies))
+    until = time.monotonic() + 20  # deleted in the background
+    while shuffled() - before and time.monotonic() < until:
+        time.sleep(0.2)
+    assert not shuffled() - before
+
+
 def test_context_counts_for_words_beyond_the_most_frequent(spark):
     """Each of 3,000 equally frequent words is followed by one other; the recurrent model learns from their order."""
     rng = random.Random(5)
