@@ -1,14 +1,16 @@
 """A small gated recurrent language model in numpy.
 
-The next word is predicted as its class and then the word within the class.
-Classes hold equal sums of the square roots of their words' frequencies: frequent words
-share a class with few others, so most steps compute few values.  Documents
+The next word is predicted as its class and then by yes-or-no questions that
+halve the class until one word is left.  Classes hold about equal shares of the
+text, and so do the halves: a frequent word takes few questions or none, and the
+work for a word grows with the logarithm of the vocabulary.  Documents
 run in lanes beside each other; a lane's state is carried from window to window
 and cleared where a document begins.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,34 +21,55 @@ SCORED_STEPS = 64
 PREDICTED = 8192  # states that are turned into predictions at once
 # Training runs the pieces of a long text beside each other.  Each starts from the state after the words before it.
 PIECE, CONTEXT = 4096, 64
-RATE, CLIP = 0.08, 1.0
+RATE, CLIP = 0.2, 1.0
+REPEATS = 64  # keys with more rows are summed each on its own
+CLASSES = 64
 Weights = dict[str, np.ndarray]
+# Each entry's number when entries are sorted by class, where the classes begin and end, each number's questions
+# (one row for each turn) and how many they are.  A question is named by the first number on its upper side.
+Classes = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 
-def cut_classes(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each entry's number when entries are sorted by class, and where the classes begin and end."""
+def cut_classes(counts: np.ndarray) -> Classes:
+    """Classes of about equal mass, and the questions within them."""
     order = np.argsort(-counts, kind="stable")
-    mass = np.sqrt(counts[order] + 0.5)
-    classes = int(mass.sum() / np.sqrt(counts.sum() + 0.5 * len(counts))) + 1  # least work for a word on average
-    upto = np.cumsum(mass) - mass / 2
-    edges = np.searchsorted(upto, np.linspace(0, mass.sum(), classes + 1))
+    upto = np.concatenate([[0], np.cumsum(counts[order] + 0.5)])
     number = np.empty(len(counts), np.int32)
     number[order] = np.arange(len(counts))
-    return number, np.unique(np.concatenate([[0], edges[1:-1], [len(counts)]]))
+    edges, most = [0], min(CLASSES, math.isqrt(len(counts)) + 1)
+    while edges[-1] < len(counts):  # a word that fills a class leaves the others even shares of the rest
+        share = (upto[-1] - upto[edges[-1]]) / max(most - len(edges) + 1, 1)
+        edges.append(min(max(int(np.searchsorted(upto, upto[edges[-1]] + share * 1.0001, "right")) - 1, edges[-1] + 1), len(counts)))
+    edges = np.array(edges)
+    numbers = np.arange(len(counts))
+    group = np.searchsorted(edges, numbers, "right") - 1
+    low, high, turns = edges[group], edges[group + 1], []
+    while (open_ := high - low > 1).any():
+        middle = np.clip(np.searchsorted(upto, (upto[low] + upto[high]) / 2), low + 1, high - 1)
+        turns.append(np.where(open_, middle, 0).astype(np.int32))
+        upper = numbers >= middle
+        low, high = np.where(open_ & upper, middle, low), np.where(open_ & ~upper, middle, high)
+    questions = np.array(turns, np.int32).reshape(-1, len(counts))
+    return number, edges, questions, (questions > 0).sum(axis=0).astype(np.uint8)
 
 
 def new_weights(counts: np.ndarray, seed: int = 1) -> Weights:
     """Weights that start from the words' frequencies."""
-    number, edges = cut_classes(counts)
+    number, edges, questions, _ = cut_classes(counts)
     rng = np.random.default_rng(seed)
     shapes = {"words": (len(counts), 3 * HIDDEN), "state": (HIDDEN, 3 * HIDDEN), "class": (HIDDEN, len(edges) - 1),
-              "class_bias": (len(edges) - 1,), "member": (len(counts), HIDDEN), "member_bias": (len(counts),)}
-    weights = {k: (np.zeros(s) if "bias" in k else rng.normal(0, 0.1, s)).astype(np.float32) for k, s in shapes.items()}
+              "class_bias": (len(edges) - 1,), "question": (len(counts), HIDDEN), "question_bias": (len(counts),)}
+    weights = {k: (np.zeros(s) if "bias" in k or k == "question" else rng.normal(0, 0.1, s)).astype(np.float32) for k, s in shapes.items()}
     share = np.empty(len(counts))
     share[number] = counts + 0.5
     whole = np.add.reduceat(share, edges[:-1])
     weights["class_bias"][:] = np.log(whole / whole.max())
-    weights["member_bias"][:] = np.log(share / np.repeat(np.maximum.reduceat(share, edges[:-1]), np.diff(edges)))
+    sides = np.zeros((2, len(counts)))
+    for asked in questions:
+        upper = np.arange(len(counts)) >= asked
+        sides += [np.bincount(asked, share * side, len(counts)) for side in (~upper, upper)]
+    put = np.unique(questions[questions > 0])
+    weights["question_bias"][put] = np.log(sides[1, put] / sides[0, put])
     return weights
 
 
@@ -96,105 +119,151 @@ def lanes(texts: list[np.ndarray], end: int, count: int = LANES, steps: int = ST
         yield source[cut].T, target[cut].T, owner[cut].T, fresh[cut].T
 
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
-
-
-def _shares(x: np.ndarray, at: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Log-softmax at one place of each row, and the softmax, in place of ``x``.  Weights never make ``x`` large."""
-    found = x[at]
-    np.exp(x, out=x)
-    whole = x.sum(axis=1)
-    x /= whole[:, None]
-    return found - np.log(whole), x
-
-
-def recur(w: Weights, source: np.ndarray, fresh: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, list[tuple]]:
-    """The states of one window, and what its way back needs."""
-    states, kept = np.empty((*source.shape, HIDDEN), np.float32), []
+def _sums(rows: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The keys, once each, and the sum of the rows of each."""
+    order = np.argsort(keys)
+    ordered = keys[order]
+    first = np.flatnonzero(np.diff(ordered, prepend=-1))
+    size = np.diff(first, append=len(keys))
+    by_size = np.argsort(-size)
+    first, size = first[by_size], size[by_size]
+    total = rows.take(order[first], 0)
+    upto = np.searchsorted(-size, -np.arange(1, REPEATS + 1))  # the keys with more than one row, than two, and so on
+    many = int(upto[-1])
+    for k in range(many):
+        total[k] = rows.take(order[first[k]:first[k] + size[k]], 0).sum(axis=0)
+    for nth, end in enumerate(upto[:-1], 1):  # the keys' second rows together, then their third ones
+        if end <= many:
+            break
+        total[many:end] += rows.take(order[first[many:end] + nth], 0)
+    return ordered[first], total
+
+
+def recur(w: Weights, source: np.ndarray, fresh: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, tuple[np.ndarray, ...]]:
+    """The states of one window, and what its way back needs: the states before, both gates, the new part and its state's share."""
+    x = w["words"].take(source, 0)
+    states, before, new, part = np.empty((4, *source.shape, HIDDEN), x.dtype)
+    gates = np.empty((*source.shape, 2 * HIDDEN), x.dtype)
+    begins = fresh.any(axis=1)
     for t in range(len(source)):
-        h = np.where(fresh[t][:, None], np.float32(0), h)
-        x, u = w["words"][source[t]], h @ w["state"]
-        gates = _sigmoid(x[:, :2 * HIDDEN] + u[:, :2 * HIDDEN])
-        r, z = gates[:, :HIDDEN], gates[:, HIDDEN:]
-        n = np.tanh(x[:, 2 * HIDDEN:] + r * u[:, 2 * HIDDEN:])
-        kept.append((h, r, z, n, u[:, 2 * HIDDEN:]))
-        h = (1 - z) * n + z * h
-        states[t] = h
-    return states, kept
-
-
-def predict(w: Weights, classes: tuple[np.ndarray, np.ndarray], states: np.ndarray, target: np.ndarray,
-            grads: Weights | None = None) -> tuple[np.ndarray, np.ndarray | None]:
-    """Log-probability (natural) of each target; with ``grads`` also the loss gradient by state.  """
-    number, edges = classes
+        before[t] = h
+        if begins[t]:
+            before[t][fresh[t]] = 0
+        u, g, n, h = before[t] @ w["state"], gates[t], new[t], states[t]
+        np.add(x[t, :, :2 * HIDDEN], u[:, :2 * HIDDEN], out=g)
+        g *= 0.5  # the logistic function by way of tanh
+        np.tanh(g, out=g)
+        g *= 0.5
+        g += 0.5
+        part[t] = u[:, 2 * HIDDEN:]
+        np.multiply(g[:, :HIDDEN], part[t], out=n)
+        n += x[t, :, 2 * HIDDEN:]
+        np.tanh(n, out=n)
+        np.subtract(before[t], n, out=h)
+        h *= g[:, HIDDEN:]
+        h += n
+    return states, (before, gates, new, part)
+
+
+def predict(w: Weights, classes: Classes, states: np.ndarray, target: np.ndarray,
+            grads: Weights | None = None) -> tuple[np.ndarray, np.ndarray | None, np.ndarray | None]:
+    """Log-probability (natural) of each target; with ``grads`` also the loss gradient by state and the questions asked."""
+    number, edges, questions, depth = classes
     target = number[target]
-    order = np.argsort(target, kind="stable")
-    states, target = states[order], target[order]
+    order = np.argsort(~depth[target], kind="stable")  # those with the most questions first
+    states, target = states.take(order, 0), target[order]
     group = np.searchsorted(edges, target, "right") - 1
     rows = np.arange(len(target))
-    score, d = _shares(states @ w["class"] + w["class_bias"], (rows, group))
-    back = None
+    d = states @ w["class"]
+    d += w["class_bias"]
+    score = d[rows, group]
+    np.exp(d, out=d)  # weights never make it large
+    whole = d @ np.ones(d.shape[1], d.dtype)
+    score -= np.log(whole)
     if grads is not None:
+        d *= (1 / whole)[:, None]
         d[rows, group] -= 1
-        grads["class"], grads["class_bias"] = states.T @ d, d.sum(axis=0)
+        grads["class"][:], grads["class_bias"][:] = (d.T @ states).T, d.sum(axis=0)
         back = d @ w["class"].T
-    present, first = np.unique(group, return_index=True)
-    for c, a, b in zip(present, first, [*first[1:], len(group)]):
-        of_class = slice(edges[c], edges[c + 1])
-        if edges[c + 1] - edges[c] == 1:  # a word of its own class is certain
-            if grads is not None:
-                grads["member"][of_class], grads["member_bias"][of_class] = 0, 0
-            continue
-        at = rows[:b - a], target[a:b] - edges[c]
-        own, d = _shares(states[a:b] @ w["member"][of_class].T + w["member_bias"][of_class], at)
-        score[a:b] += own
+    upto = np.searchsorted(-depth[target].astype(int), -np.arange(len(questions)))
+    asked, steps, by = [], [], []
+    for turn, n in zip(questions, upto):
+        if not n:
+            break
+        at, s = turn[target[:n]], states[:n]
+        node = w["question"].take(at, 0)
+        upper = target[:n] >= at
+        x = np.einsum("ij,ij->i", s, node)
+        x += w["question_bias"][at]
+        sign = np.where(upper, x.dtype.type(-1), x.dtype.type(1))
+        x *= sign
+        np.minimum(x, 30, out=x)
+        np.exp(x, out=x)
+        x += 1
+        score[:n] -= np.log(x)
         if grads is not None:
-            d[at] -= 1
-            grads["member"][of_class], grads["member_bias"][of_class] = d.T @ states[a:b], d.sum(axis=0)
-            back[a:b] += d @ w["member"][of_class]
+            step = (1 - 1 / x) * sign
+            node *= step[:, None]
+            back[:n] += node
+            asked.append(at)
+            steps.append(step)
+            by.append(s * step[:, None])
     result = np.empty_like(score)
     result[order] = score
-    if grads is not None:
-        unsorted = np.empty_like(back)
-        unsorted[order] = back
-        back = unsorted
-        for c in np.setdiff1d(np.arange(len(edges) - 1), present):
-            grads["member"][edges[c]:edges[c + 1]], grads["member_bias"][edges[c]:edges[c + 1]] = 0, 0
-    return result, back
-
-
-def gradients(w: Weights, classes: tuple[np.ndarray, np.ndarray], source: np.ndarray, target: np.ndarray, owner: np.ndarray,
-              fresh: np.ndarray, h: np.ndarray, g: Weights | None = None) -> tuple[Weights, np.ndarray, float, np.ndarray]:
-    """Gradients over one window (not beyond it), its last state, its log-likelihood and the words it read.
-
-    A given ``g`` is written over, but for the rows of words that were not read.
+    if grads is None:
+        return result, None, None
+    unsorted = np.empty_like(back)
+    unsorted[order] = back
+    put = np.empty(0, np.int32)
+    if asked:
+        asked = np.concatenate(asked)
+        put, total = _sums(np.concatenate(by), asked)
+        grads["question"][put] = total
+        grads["question_bias"][put] = np.bincount(asked, np.concatenate(steps))[put]
+    return result, unsorted, put
+
+
+def gradients(w: Weights, classes: Classes, source: np.ndarray, target: np.ndarray, owner: np.ndarray,
+              fresh: np.ndarray, h: np.ndarray, g: Weights | None = None) -> tuple[Weights, np.ndarray, float, dict[str, np.ndarray]]:
+    """Gradients over one window (not beyond it), its last state, its log-likelihood and, by weight, the rows in use.
+
+    A given ``g`` is written over, but for the rows of words not read and questions not asked.
     """
     g = {k: np.zeros(v.shape, v.dtype) for k, v in w.items()} if g is None else g
-    g["state"][:] = 0
-    states, kept = recur(w, source, fresh, h)
+    states, (before, gates, n, part) = recur(w, source, fresh, h)
     live = owner.ravel() >= 0
-    score, back = predict(w, classes, states.reshape(-1, HIDDEN)[live], target.ravel()[live], g)
-    out = np.zeros((source.size, HIDDEN), np.float32)
+    score, back, put = predict(w, classes, states.reshape(-1, HIDDEN)[live], target.ravel()[live], g)
+    out = np.zeros((source.size, HIDDEN), states.dtype)
     out[live] = back
     out = out.reshape(states.shape)
-    by_word, carried = np.empty((*source.shape, 3 * HIDDEN), np.float32), np.zeros_like(h)
+    r, z = gates[..., :HIDDEN], gates[..., HIDDEN:]
+    kept, to_new, to_z, to_r = 1 - z, n * n, before - n, 1 - r
+    np.subtract(1, to_new, out=to_new)
+    to_new *= kept
+    kept *= z
+    to_z *= kept
+    to_r *= r
+    to_r *= part
+    by_word, through = np.empty((2, *source.shape, 3 * HIDDEN), states.dtype)
+    carried, begins, back_state = np.zeros_like(out[0]), fresh.any(axis=1), np.ascontiguousarray(w["state"].T)
     for t in reversed(range(len(source))):
-        h0, r, z, n, u = kept[t]
-        d = out[t] + carried
-        dn = d * (1 - z) * (1 - n * n)
-        dz = d * (h0 - n) * z * (1 - z)
-        dr = dn * u * r * (1 - r)
-        by_word[t] = np.concatenate([dr, dz, dn], axis=1)
-        through = np.concatenate([dr, dz, dn * r], axis=1)
-        g["state"] += h0.T @ through
-        carried = np.where(fresh[t][:, None], np.float32(0), d * z + through @ w["state"].T)
-    words = source.ravel()
-    order = np.argsort(words, kind="stable")
-    first = np.flatnonzero(np.diff(words[order], prepend=-1))
-    seen = words[order][first]
-    g["words"][seen] = np.add.reduceat(by_word.reshape(-1, 3 * HIDDEN)[order], first)
-    return g, states[-1], float(score.sum()), seen
+        d, b = out[t], through[t]
+        d += carried
+        dn = by_word[t, :, 2 * HIDDEN:]
+        np.multiply(d, to_new[t], out=dn)
+        np.multiply(dn, to_r[t], out=b[:, :HIDDEN])
+        np.multiply(d, to_z[t], out=b[:, HIDDEN:2 * HIDDEN])
+        np.multiply(dn, r[t], out=b[:, 2 * HIDDEN:])
+        carried = b @ back_state
+        d *= z[t]
+        carried += d
+        if begins[t]:
+            carried[fresh[t]] = 0
+    by_word[..., :2 * HIDDEN] = through[..., :2 * HIDDEN]
+    g["state"][:] = before.reshape(-1, HIDDEN).T @ through.reshape(-1, 3 * HIDDEN)
+    seen, total = _sums(by_word.reshape(-1, 3 * HIDDEN), source.ravel())
+    g["words"][seen] = total
+    return g, states[-1], float(score.sum()), {"words": seen, "question": put, "question_bias": put}
 
 
 def pieces(text: np.ndarray) -> list[tuple[np.ndarray, tuple[int, bool]]]:
@@ -206,7 +275,7 @@ def pieces(text: np.ndarray) -> list[tuple[np.ndarray, tuple[int, bool]]]:
 class Trainer:
     """Truncated backpropagation with a step size for each weight that falls with its past gradients."""
 
-    def __init__(self, weights: Weights, classes: tuple[np.ndarray, np.ndarray]):
+    def __init__(self, weights: Weights, classes: Classes):
         self.weights, self.classes = {k: v.copy() for k, v in weights.items()}, classes
         self.past = {k: np.full_like(v, 1e-4) for k, v in weights.items()}
         self.buffers = {k: np.zeros_like(v) for k, v in weights.items()}
@@ -220,24 +289,22 @@ class Trainer:
             if not n:
                 h = recur(self.weights, source, fresh, h[:source.shape[1]])[0][-1]
                 continue
-            g, h, _, read = gradients(self.weights, self.classes, source, target, owner, fresh, h[:source.shape[1]], self.buffers)
+            g, h, _, used = gradients(self.weights, self.classes, source, target, owner, fresh, h[:source.shape[1]], self.buffers)
             for k, w in self.weights.items():
-                part = k == "words"  # the other words have no gradient
-                step, past = (g[k][read], self.past[k][read]) if part else (g[k], self.past[k])
+                rows = used.get(k)  # the others have no gradient
+                step, past, now = (v if rows is None else v.take(rows, 0) for v in (g[k], self.past[k], w))
                 step *= np.float32(128 / n)
                 np.clip(step, -CLIP, CLIP, out=step)
                 past += step * step
                 step *= RATE
                 step /= np.sqrt(past)
-                if part:
-                    self.past[k][read] = past
-                    w[read] -= step
-                else:
-                    w -= step
+                now -= step
+                if rows is not None:
+                    self.past[k][rows], w[rows] = past, now
             self.tokens += n
 
 
-def log_likelihood(weights: Weights, classes: tuple[np.ndarray, np.ndarray], texts: list[np.ndarray], end: int) -> np.ndarray:
+def log_likelihood(weights: Weights, classes: Classes, texts: list[np.ndarray], end: int) -> np.ndarray:
     """Natural log-probability of each whole text and its end token."""
     total, h = np.zeros(len(texts)), np.zeros((LANES, HIDDEN), np.float32)
     waiting, held = [], 0

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import math
 import zlib
-from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,8 +23,7 @@ LEAST_MODELLED = 1022  # words that have one in any case
 BLOCK = 4096  # weights that travel together
 FREQUENT = 65_536  # words whose counts every task holds; the others' counts are joined
 WARM_UP = 2_000  # documents, about, that the replicas' common start is learnt from
-TEXTS = 2_000  # documents that run in lanes at once
-TOKENS = 400_000  # or so many words
+BYTES = 4 << 20  # text that is split into words, and scored in lanes, at once
 LEARNT = 2_000_000  # words, as numbers, that are learnt from in lanes at once
 
 
@@ -38,28 +38,42 @@ def word_counts(train: DataFrame) -> DataFrame:
     return train.select(F.explode(tokens).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("c"))
 
 
-def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[list[str]]]]:
-    """Rows and their words, as many as run in lanes together."""
-    rows, texts, tokens = [], [], 0
+class Block(NamedTuple):
+    """Rows, their distinct words, and each word of their texts: the row it stands in and its place among the distinct ones."""
+
+    rows: pa.RecordBatch
+    distinct: pa.Array
+    row: np.ndarray
+    word: np.ndarray
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
+    """The rows with the words of their last column, about ``BYTES`` of text together."""
     for batch in batches:
-        for row in zip(*(batch.column(i) for i in range(batch.num_columns))):
-            rows.append([v.as_py() for v in row[:-1]])
-            texts.append([w.decode() for w in (row[-1].as_py() or "").encode().lower().split()])
-            tokens += len(texts[-1])
-            if len(texts) >= TEXTS or tokens >= TOKENS:
-                yield rows, texts
-                rows, texts, tokens = [], [], 0
-    if texts:
-        yield rows, texts
+        texts = pc.fill_null(batch.column(batch.num_columns - 1), "")
+        size = pc.binary_length(texts).to_numpy().astype(np.int64)
+        starts = np.flatnonzero(np.diff((np.cumsum(size) - size) // BYTES, prepend=-1))
+        for at, end in zip(starts, [*starts[1:], batch.num_rows]):
+            split = pc.ascii_split_whitespace(pc.ascii_lower(texts.slice(at, end - at)))
+            found, row = split.flatten(), pc.list_parent_indices(split)
+            there = pc.not_equal(found, "")  # white space at either end leaves empty words
+            coded = found.filter(there).dictionary_encode()
+            yield Block(batch.slice(at, end - at), coded.dictionary, row.filter(there).to_numpy(), coded.indices.to_numpy())
+
+
+def _entries(index: "Entries", block: Block) -> list[np.ndarray]:
+    """Each text as entries of the recurrent model."""
+    entries = _indices(index, block.distinct.to_pylist())[block.word]
+    return np.split(entries, np.searchsorted(block.row, np.arange(1, block.rows.num_rows)))
 
 
 def _coded(batches: Iterator[pa.RecordBatch], index: "Entries") -> Iterator[list[np.ndarray]]:
     """Texts as entries of the recurrent model, ``LEARNT`` words together, so that lanes are long and even."""
     texts, tokens = [], 0
-    for batch in batches:
-        for text in batch.column(0):
-            texts.append(_indices(index, [w.decode() for w in (text.as_py() or "").encode().lower().split()]))
-            tokens += len(texts[-1]) + 1
+    for block in _blocks(batches):
+        for text in _entries(index, block):
+            texts.append(text)
+            tokens += len(text) + 1
             if tokens >= LEARNT:
                 yield texts
                 texts, tokens = [], 0
@@ -109,7 +123,7 @@ def start_sample(train: DataFrame, n: int) -> DataFrame:
     return train.where(F.pmod(F.xxhash64("id", F.lit("start")), F.lit(max(n // WARM_UP, 1))) == 0).repartition(1)
 
 
-def _averaged(train: DataFrame, index: Entries, classes: tuple[np.ndarray, np.ndarray], start: gru.Weights) -> gru.Weights:
+def _averaged(train: DataFrame, index: Entries, classes: gru.Classes, start: gru.Weights) -> gru.Weights:
     """The mean of replicas trained from one start, one on each partition, weighted by their tokens."""
     shared = train.sparkSession.sparkContext.broadcast((index, classes, start))
 
@@ -180,21 +194,25 @@ def score(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Da
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own_index, known, own_classes, w, spreads = shared.value
         logs = {word: math.log10(c + 0.5) for word, c in known.items()}
-        names = ["nth", "id", "held_out", "n_tokens", "n_known", "base", "rare", "model", "unknown"]
-        types = [pa.int64(), pa.int64(), pa.bool_(), *[pa.int64()] * 2, *[pa.float64()] * 3, pa.map_(pa.string(), pa.int64())]
-        for heads, texts in _texts(batches):
-            coded = [_indices(own_index, t) for t in texts]
-            model = gru.log_likelihood(w, own_classes, coded, own_index[END]) / math.log(10)
-            out = []
-            for head, text, code, value in zip(heads, texts, coded, model):
-                there = [logs.get(x) for x in text]
-                found = np.array([x or 0.0 for x in there])
-                seen = sum(x is not None for x in there)
-                shares = code < own_index.groups
-                out.append((*head, len(text) + 1, seen + (END in known), found.sum() + logs.get(END, math.log10(0.5)),
-                            found[shares].sum() - spreads[code[shares]].sum(), value,
-                            list(Counter(x for x, y in zip(text, there) if y is None).items())))
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], names)
+        names = ["n_tokens", "n_known", "base", "rare", "model", "unknown"]
+        for block in _blocks(batches):
+            n, row, texts = block.rows.num_rows, block.row, _entries(own_index, block)
+            log = np.array([logs.get(x, math.nan) for x in block.distinct.to_pylist()], float)[block.word]
+            seen = ~np.isnan(log)
+            log[~seen] = 0
+            entry = np.concatenate(texts)
+            shares = entry < own_index.groups
+            rare = log[shares] - spreads[entry[shares]]
+            # Words outside the frequent ones, counted within each document.
+            asked, times = np.unique(row[~seen] * np.int64(len(block.distinct)) + block.word[~seen], return_counts=True)
+            of_row, word = np.divmod(asked, max(len(block.distinct), 1))
+            unknown = pa.MapArray.from_arrays(pa.array(np.searchsorted(of_row, np.arange(n + 1)), pa.int32()),
+                                              block.distinct.take(pa.array(word)).cast(pa.string()), pa.array(times, pa.int64()))
+            model = gru.log_likelihood(w, own_classes, texts, own_index[END]) / math.log(10)
+            values = [np.bincount(row, minlength=n) + 1, np.bincount(row[seen], minlength=n) + (END in known),
+                      np.bincount(row, log, n) + logs.get(END, math.log10(0.5)), np.bincount(row[shares], rare, n).astype(float), model]
+            heads = block.rows.select(["nth", "id", "held_out"])
+            yield pa.RecordBatch.from_arrays([*heads.columns, *map(pa.array, values), unknown], [*heads.schema.names, *names])
 
     first = materialized(rows.select(F.monotonically_increasing_id().alias("nth"), "id", "held_out", "text").mapInArrow(scored, schema))
     # The counts of words outside the frequent ones, for all documents at once.

@@ -95,6 +95,19 @@ def test_gradients_match_differences():
         assert g[k][at] == pytest.approx((ends[1] - ends[0]) / 0.02, rel=1e-3)
 
 
+def test_frequent_words_take_little_work_and_probabilities_add_up():
+    """The questions for a word grow with the logarithm of the vocabulary, and all words together have probability one."""
+    for size in (1, 2, 300, 30_000):
+        counts = 1_000_000 // np.arange(1, size + 1)
+        classes = gru.cut_classes(counts)
+        depth = classes[3][classes[0]]
+        assert (depth * counts).sum() / counts.sum() <= np.log2(size + 1) / 2 and depth[0] == 0
+        w = gru.new_weights(counts)
+        w["question"] = np.random.default_rng(2).normal(0, 1, w["question"].shape).astype(np.float32)
+        states = np.repeat(np.linspace(-1, 1, gru.HIDDEN, dtype=np.float32)[None], size, axis=0)
+        assert np.exp(gru.predict(w, classes, states, np.arange(size))[0].astype(float)).sum() == pytest.approx(1, rel=1e-3)
+
+
 def test_state_is_carried_over_whole_texts():
     """A text scores the same alone and beside others, however many windows it takes."""
     rng = np.random.default_rng(1)
